@@ -1,0 +1,75 @@
+"""The ledger fold over one document's events, for keyed streaming state.
+
+Events are (ts, seq, kind, n, error) with ts in epoch microseconds. They are
+ordered by (ts, seq), repeats of a seq count once, unknown kinds are ignored
+and nothing after the first done applies. The state keeps the applied events
+only, so events after a done are dropped for good.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+KINDS = ("start", "page", "done", "fail")
+ERROR_CHARS = 1024
+
+
+def merge_events(old: tuple, new: tuple) -> tuple:
+    """Merge two event lists (columns ts, seq, kind, n, error) into the applied list."""
+    ts = list(old[0]) + list(new[0])
+    seq = list(old[1]) + list(new[1])
+    kind = list(old[2]) + list(new[2])
+    n = list(old[3]) + list(new[3])
+    err = list(old[4]) + list(new[4])
+    seen: set = set()
+    rows = []
+    for i in np.lexsort((np.asarray(seq, dtype=np.int64), np.asarray(ts, dtype=np.int64))):
+        if seq[i] in seen or kind[i] not in KINDS:
+            continue
+        seen.add(seq[i])
+        rows.append((ts[i], seq[i], kind[i], n[i], err[i]))
+        if kind[i] == "done":
+            break
+    return tuple(list(c) for c in zip(*rows)) if rows else ([], [], [], [], [])
+
+
+def fold(events: tuple) -> dict:
+    """The ledger row of one document from its applied events."""
+    status = None
+    attempts = 0
+    pages = 0
+    total = None
+    last_error = None
+    last_ts = None
+    for ts, _seq, kind, n, err in zip(*events):
+        last_ts = ts
+        if kind == "start":
+            status = "processing"
+        elif kind == "page":
+            pages += 0 if n is None else int(n)
+        elif kind == "done":
+            status = "done"
+            total = None if n is None else int(n)
+        elif kind == "fail":
+            attempts += 1
+            status = "failed"
+            last_error = None if err is None else err[:ERROR_CHARS]
+    return {
+        "status": status,
+        "attempts": attempts,
+        "pages_processed": pages,
+        "total_pages": total,
+        "last_error": last_error,
+        "last_updated": last_ts,
+    }
+
+
+def page_progress(events: tuple) -> tuple[int, int]:
+    """(pages, page events) up to and including the first done."""
+    pages = 0
+    count = 0
+    for _ts, _seq, kind, n, _err in zip(*events):
+        if kind == "page":
+            pages += 0 if n is None else int(n)
+            count += 1
+    return pages, count

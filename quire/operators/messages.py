@@ -38,7 +38,7 @@ def resolve_keys(messages: DataFrame) -> DataFrame:
     return bodies.select("message_id", r.getField("keys").alias("keys"), r.getField("valid").alias("valid"))
 
 
-def _resolved_bodies(messages: DataFrame) -> DataFrame:
+def resolved_bodies(messages: DataFrame) -> DataFrame:
     bodies = message_bodies(messages)
     r = mf.resolved(F.col("body"))
     return bodies.select(
@@ -52,7 +52,7 @@ def _resolved_bodies(messages: DataFrame) -> DataFrame:
 
 def explode_keys(messages: DataFrame) -> DataFrame:
     """One work row per (message_id, pos) of each valid message; duplicates kept."""
-    rb = _resolved_bodies(messages).where(F.col("valid"))
+    rb = resolved_bodies(messages).where(F.col("valid"))
     return rb.select("message_id", F.posexplode("keys").alias("pos", "s3_key")).select(
         "message_id", F.col("pos").cast("int").alias("pos"), "s3_key"
     )
@@ -60,7 +60,7 @@ def explode_keys(messages: DataFrame) -> DataFrame:
 
 def explode_keys_with_time(messages: DataFrame) -> DataFrame:
     """explode_keys plus the message's earliest delivery time."""
-    rb = _resolved_bodies(messages).where(F.col("valid"))
+    rb = resolved_bodies(messages).where(F.col("valid"))
     return rb.select(
         "message_id", "first_received", F.posexplode("keys").alias("pos", "s3_key")
     ).select("message_id", F.col("pos").cast("int").alias("pos"), "s3_key", "first_received")
@@ -73,7 +73,7 @@ def requested_keys(messages: DataFrame) -> DataFrame:
 
 def quarantine_invalid_messages(messages: DataFrame) -> DataFrame:
     """Dead-letter rows for undecodable messages: no keys, reason invalid_message."""
-    rb = _resolved_bodies(messages).where(~F.col("valid"))
+    rb = resolved_bodies(messages).where(~F.col("valid"))
     return rb.select(
         "message_id",
         F.array().cast("array<string>").alias("failed_keys"),

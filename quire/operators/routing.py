@@ -19,7 +19,7 @@ BACKOFF_SECONDS = 30
 DEAD_REASON = "worker_processing_failed"
 
 
-def _count() -> Column:
+def delivery_count() -> Column:
     return F.coalesce(F.col("receive_count"), F.lit(1)).cast("int")
 
 
@@ -29,7 +29,7 @@ def _failed() -> Column:
 
 def key_results(reports: DataFrame) -> DataFrame:
     """Reports with repeated rows once and the delivery count filled in."""
-    return reports.dropDuplicates().withColumn("receive_count", _count())
+    return reports.dropDuplicates().withColumn("receive_count", delivery_count())
 
 
 def route_failures(reports: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:

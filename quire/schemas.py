@@ -129,3 +129,8 @@ TABLES = {
     "page_texts": PAGE_TEXTS,
     "redrive_policies": REDRIVE_POLICIES,
 }
+
+
+def ddl(schema: StructType) -> str:
+    """A schema as a DDL column list, e.g. 's3_key string, n bigint'."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

@@ -31,9 +31,8 @@ def _order() -> Column:
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """Known kinds only, one row per (s3_key, seq)."""
-    e = events.where(F.col("kind").isin(*KINDS))
-    return e.dropDuplicates(["s3_key", "seq"])
+    """One row per (s3_key, seq): rows repeating a seq are copies."""
+    return events.dropDuplicates(["s3_key", "seq"])
 
 
 def _truncate(err: Column) -> Column:
@@ -41,7 +40,7 @@ def _truncate(err: Column) -> Column:
 
 
 def _updates(events: DataFrame, kind: str) -> DataFrame:
-    return dedupe_events(events).where(F.col("kind") == kind)
+    return dedupe_events(events.where(F.col("kind") == kind))
 
 
 def _merge(snapshot: DataFrame, agg: DataFrame, cols: dict) -> DataFrame:
@@ -125,7 +124,7 @@ def _applied_events(events: DataFrame, blocked: DataFrame | None) -> DataFrame:
     apply. The cut-off per key comes from a partial aggregation and is joined
     back; adaptive execution splits the hot key's partition in that join.
     """
-    e = dedupe_events(events)
+    e = dedupe_events(events).withColumn("known", F.col("kind").isin(*KINDS))
     first_done = (
         e.where(F.col("kind") == "done")
         .groupBy("s3_key")
@@ -152,7 +151,7 @@ def _fold_aggregates(applied: DataFrame) -> DataFrame:
         F.max_by(F.col("n"), F.when(is_("done"), _order())).alias("e_total"),
         F.max(is_("fail")).alias("e_has_fail"),
         F.max_by(F.col("error"), F.when(is_("fail"), _order())).alias("e_error"),
-        F.max("ts").alias("e_ts"),
+        F.max(F.when(F.col("known"), F.col("ts"))).alias("e_ts"),
     )
 
 
@@ -171,7 +170,7 @@ def fold_ledger(events: DataFrame) -> DataFrame:
     return agg.select(
         "s3_key",
         _status_of_kind().alias("status"),
-        F.col("e_fails").cast("bigint").alias("attempts"),
+        F.coalesce(F.col("e_fails"), F.lit(0)).cast("bigint").alias("attempts"),
         F.coalesce(F.col("e_pages"), F.lit(0)).cast("bigint").alias("pages_processed"),
         F.when(F.col("e_done"), F.col("e_total")).cast("bigint").alias("total_pages"),
         F.when(F.col("e_has_fail"), _truncate(F.col("e_error"))).alias("last_error"),

@@ -205,3 +205,7 @@ def write_page_text(spark: SparkSession, root: str, out_uri: str | None = None)
     target = out_uri or join_path(run_folder(spark, "page_text"), "page_texts.parquet")
     texts.write.mode("overwrite").parquet(target)
     return spark.read.schema(schemas.PAGE_TEXTS).parquet(target)
+
+
+# Reference SQL (DuckDB): what write_page_text returns; tests compare the job with it.
+WRITE_PAGE_TEXT_SQL = "SELECT s3_key, page_num, text FROM page_texts"

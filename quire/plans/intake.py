@@ -82,3 +82,27 @@ def skip_done(spark: SparkSession, root: str) -> DataFrame:
     """Requested keys split into those to process and those already done."""
     keys = ops.explode_keys(sources.read_messages(spark, root))
     return led.skip_done(keys, sources.read_ledger_snapshot(spark, root))
+
+
+# Reference SQL (DuckDB) for the jobs over plain columns; tests compare the jobs with it.
+READ_MESSAGES_SQL = "SELECT message_id, queue, body, receive_count, sent_at, received_at FROM work_messages"
+
+READ_INVENTORY_SQL = "SELECT bucket, key, size_bytes, last_modified, etag, storage_class FROM inventory"
+
+LISTING_GAPS_SQL = """
+WITH listed AS (SELECT key, count(*) AS listings FROM inventory GROUP BY key),
+stored AS (SELECT DISTINCT s3_key AS key FROM source_objects)
+SELECT l.key, 'listed_only' AS gap, CAST(l.listings AS BIGINT) AS listings FROM listed l
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.key = l.key)
+UNION ALL
+SELECT s.key, 'stored_only' AS gap, CAST(0 AS BIGINT) AS listings FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM listed l WHERE l.key = s.key)
+"""
+
+SOURCE_URIS_SQL = """
+WITH p AS (SELECT bucket, s3_key AS key FROM source_objects UNION SELECT bucket, key FROM inventory)
+SELECT bucket, key,
+       's3://' || CASE WHEN starts_with(bucket, 's3://') THEN replace(bucket, 's3://', '') ELSE bucket END
+       || '/' || key AS s3_source
+FROM p
+"""

@@ -36,3 +36,14 @@ def publish(part_keys: DataFrame, registry: DataFrame, run_ts, out_dir: str) ->
 def run_time(ts: str | None):
     """A run-time column: the given ISO time, or now."""
     return F.current_timestamp() if ts is None else F.to_timestamp(F.lit(ts))
+
+
+# Reference SQL (DuckDB) stating what the registry views return; tests compare the jobs with it.
+FLAG_ENQUEUED_SQL = """
+SELECT s3_key, coalesce(status IN ('enqueued', 'processing'), false) AS enqueued FROM part_registry
+"""
+
+REGISTRY_STATUS_SUMMARY_SQL = """
+SELECT status, count(*) AS parts, min("timestamp") AS oldest, max("timestamp") AS newest
+FROM part_registry GROUP BY status
+"""

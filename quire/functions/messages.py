@@ -8,7 +8,7 @@ these aliases, taking the first truthy one (Python truthiness: null, "", [],
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Key aliases of a message body, in precedence order.
@@ -39,65 +39,101 @@ def body_kind(body: Column) -> Column:
     )
 
 
-def _alias_type(v: Column, alias: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{alias}", "variant"))
+def _alias_columns(v: Column, alias: str) -> tuple[Column, Column]:
+    """The alias value as a VARIANT and its type name (VOID for JSON null)."""
+    sub = F.try_variant_get(v, f"$.{alias}", "variant")
+    return sub, F.schema_of_variant(sub)
 
 
-def _alias_state(v: Column, alias: str) -> Column:
-    """Classify one alias: 'absent' (missing or falsy), 'keys' or 'bad'."""
-    sub = F.try_variant_get(v, f"$.{alias}", "variant")
-    typ = _alias_type(v, alias)
-    as_str = F.try_variant_get(v, f"$.{alias}", "string")
-    as_arr = F.try_variant_get(v, f"$.{alias}", "array<variant>")
-    as_map = F.try_variant_get(v, f"$.{alias}", "map<string,variant>")
-    as_num = F.try_variant_get(v, f"$.{alias}", "double")
-    as_bool = F.try_variant_get(v, f"$.{alias}", "boolean")
-    str_list = F.try_variant_get(v, f"$.{alias}", "array<string>")
+def alias_state(sub: Column, typ: Column) -> Column:
+    """Classify one alias value: 'absent' (missing or falsy), 'keys' or 'bad'."""
+    as_str = F.try_variant_get(sub, "$", "string")
+    as_arr = F.try_variant_get(sub, "$", "array<variant>")
+    as_map = F.try_variant_get(sub, "$", "map<string,variant>")
+    as_num = F.try_variant_get(sub, "$", "double")
+    as_bool = F.try_variant_get(sub, "$", "boolean")
+    str_list = F.try_variant_get(sub, "$", "array<string>")
     return (
         F.when(sub.isNull() | (typ == "VOID"), F.lit("absent"))
         .when(typ == "STRING", F.when(F.length(as_str) > 0, F.lit("keys")).otherwise(F.lit("absent")))
         .when(
             typ.startswith("ARRAY"),
             F.when(F.size(as_arr) == 0, F.lit("absent"))
-            .when(
-                (typ == "ARRAY<STRING>") & ~F.exists(str_list, lambda x: x.isNull()),
-                F.lit("keys"),
-            )
+            .when((typ == "ARRAY<STRING>") & ~F.exists(str_list, lambda x: x.isNull()), F.lit("keys"))
             .otherwise(F.lit("bad")),
         )
-        .when(
-            typ.startswith("OBJECT"),
-            F.when(F.size(as_map) == 0, F.lit("absent")).otherwise(F.lit("bad")),
-        )
+        .when(typ.startswith("OBJECT"), F.when(F.size(as_map) == 0, F.lit("absent")).otherwise(F.lit("bad")))
         .when(typ == "BOOLEAN", F.when(as_bool, F.lit("bad")).otherwise(F.lit("absent")))
         .when(as_num.isNotNull(), F.when(as_num == 0, F.lit("absent")).otherwise(F.lit("bad")))
         .otherwise(F.lit("bad"))
     )
 
 
-def _alias_keys(v: Column, alias: str) -> Column:
-    typ = _alias_type(v, alias)
-    return F.when(
-        typ == "STRING", F.array(F.try_variant_get(v, f"$.{alias}", "string"))
-    ).otherwise(F.try_variant_get(v, f"$.{alias}", "array<string>"))
+def alias_keys(sub: Column, typ: Column) -> Column:
+    """The key list an alias value gives when it is a string or a list of strings."""
+    return F.when(typ == "STRING", F.array(F.try_variant_get(sub, "$", "string"))).otherwise(
+        F.try_variant_get(sub, "$", "array<string>")
+    )
 
 
-def resolved(body: Column) -> Column:
-    """A struct (keys array<string>, valid boolean) for a body string.
+def with_resolved(df: DataFrame, body: str = "body") -> DataFrame:
+    """df plus ``keys`` (array<string>) and ``valid`` (boolean) for its body column.
 
     Raw text is one key, unchanged. For an object the first truthy alias wins:
     a string is a one-element list, a list of strings is kept in order with its
     duplicates, any other truthy value makes the message invalid. With no truthy
     alias the whole body is the key. Empty bodies and non-object JSON are invalid.
+
+    The work is split into successive projections so each alias is extracted
+    from the parsed body once.
     """
+    cols = df.columns
+    b = F.col(body)
+    step1 = df.select(*cols, parsed(b).alias("_v"))
+    step2 = step1.select(
+        *cols,
+        F.when(b == "", F.lit(KIND_INVALID))
+        .when(F.col("_v").isNull(), F.lit(KIND_RAW))
+        .when(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(KIND_OBJECT))
+        .otherwise(F.lit(KIND_INVALID))
+        .alias("_kind"),
+        *[c.alias(f"_{n}_{i}") for i, a in enumerate(KEY_ALIASES) for c, n in zip(_alias_columns(F.col("_v"), a), ("sub", "typ"))],
+    )
+    step3 = step2.select(
+        *cols,
+        "_kind",
+        *[F.col(f"_typ_{i}") for i in range(len(KEY_ALIASES))],
+        *[F.col(f"_sub_{i}") for i in range(len(KEY_ALIASES))],
+        *[alias_state(F.col(f"_sub_{i}"), F.col(f"_typ_{i}")).alias(f"_st_{i}") for i in range(len(KEY_ALIASES))],
+    )
+    keys = F.array(b)
+    valid = F.lit(True)
+    for i in reversed(range(len(KEY_ALIASES))):
+        st = F.col(f"_st_{i}")
+        keys = F.when(st == "keys", alias_keys(F.col(f"_sub_{i}"), F.col(f"_typ_{i}"))).when(
+            st == "bad", F.lit(None)
+        ).otherwise(keys)
+        valid = F.when(st == "keys", F.lit(True)).when(st == "bad", F.lit(False)).otherwise(valid)
+    kind = F.col("_kind")
+    keys = (
+        F.when(kind == KIND_RAW, F.array(b))
+        .when(kind == KIND_INVALID, F.lit(None).cast("array<string>"))
+        .otherwise(keys)
+    )
+    valid = F.when(kind == KIND_RAW, F.lit(True)).when(kind == KIND_INVALID, F.lit(False)).otherwise(valid)
+    return step3.select(*cols, keys.alias("keys"), valid.alias("valid"))
+
+
+def resolved(body: Column) -> Column:
+    """A struct (keys, valid) for a body, as one expression (see ``with_resolved``)."""
     v = parsed(body)
     kind = body_kind(body)
-    states = [(_alias_state(v, a), _alias_keys(v, a)) for a in KEY_ALIASES]
     keys = F.array(body)
     valid = F.lit(True)
-    # Build the precedence chain from the last alias to the first.
-    for state, alias_keys in reversed(states):
-        keys = F.when(state == "keys", alias_keys).when(state == "bad", F.lit(None)).otherwise(keys)
+    for alias in reversed(KEY_ALIASES):
+        sub, typ = _alias_columns(v, alias)
+        state = alias_state(sub, typ)
+        keys = F.when(state == "keys", alias_keys(sub, typ)).when(state == "bad", F.lit(None)).otherwise(keys)
         valid = F.when(state == "keys", F.lit(True)).when(state == "bad", F.lit(False)).otherwise(valid)
     keys = (
         F.when(kind == KIND_RAW, F.array(body))

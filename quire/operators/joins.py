@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.session import checkpoint_root
+
 # Largest row count we broadcast for a key list (keys are short strings).
 MAX_BROADCAST_ROWS = 500_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint df to the shared checkpoint folder: computed once, lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def has_at_most(df: DataFrame, rows: int) -> bool:
     """True when df has no more than ``rows`` rows (reads at most rows + 1)."""
     return df.limit(rows + 1).count() <= rows
@@ -21,7 +29,7 @@ def restrict(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROAD
     ``big`` (object bytes) are filtered in the scan stage and never shuffled.
     Otherwise both sides are shuffled on the key.
     """
-    k = keys.select(on).distinct()
+    k = materialize(keys.select(on).distinct())
     if has_at_most(k, max_rows):
         return big.join(F.broadcast(k), on, "left_semi")
     return big.join(k, on, "left_semi")
@@ -29,7 +37,7 @@ def restrict(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROAD
 
 def exclude(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Rows of ``big`` whose ``on`` value is not among ``keys`` (size-checked broadcast)."""
-    k = keys.select(on).distinct()
+    k = materialize(keys.select(on).distinct())
     if has_at_most(k, max_rows):
         return big.join(F.broadcast(k), on, "left_anti")
     return big.join(k, on, "left_anti")

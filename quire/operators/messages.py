@@ -33,21 +33,12 @@ def message_bodies(messages: DataFrame) -> DataFrame:
 
 def resolve_keys(messages: DataFrame) -> DataFrame:
     """One row per message_id with its resolved key list and validity."""
-    bodies = message_bodies(messages)
-    r = mf.resolved(F.col("body"))
-    return bodies.select("message_id", r.getField("keys").alias("keys"), r.getField("valid").alias("valid"))
+    return resolved_bodies(messages).select("message_id", "keys", "valid")
 
 
 def resolved_bodies(messages: DataFrame) -> DataFrame:
-    bodies = message_bodies(messages)
-    r = mf.resolved(F.col("body"))
-    return bodies.select(
-        "message_id",
-        "body",
-        "first_received",
-        r.getField("keys").alias("keys"),
-        r.getField("valid").alias("valid"),
-    )
+    """One row per message_id: body, first delivery time, keys and validity."""
+    return mf.with_resolved(message_bodies(messages))
 
 
 def explode_keys(messages: DataFrame) -> DataFrame:
@@ -73,7 +64,12 @@ def requested_keys(messages: DataFrame) -> DataFrame:
 
 def quarantine_invalid_messages(messages: DataFrame) -> DataFrame:
     """Dead-letter rows for undecodable messages: no keys, reason invalid_message."""
-    rb = resolved_bodies(messages).where(~F.col("valid"))
+    return quarantine_rows(resolved_bodies(messages))
+
+
+def quarantine_rows(resolved: DataFrame) -> DataFrame:
+    """Dead-letter rows of the invalid messages among resolved bodies."""
+    rb = resolved.where(~F.col("valid"))
     return rb.select(
         "message_id",
         F.array().cast("array<string>").alias("failed_keys"),

@@ -134,11 +134,26 @@ def assign_parts(
         F.coalesce(F.sum("total").over(w), F.lit(0)).cast("bigint").alias("offset"),
     )
     offsets = _checkpoint(offsets)
-    agg = totals.agg(F.max("largest").alias("largest")).collect()[0]
+    agg = totals.agg(F.max("largest").alias("largest"), F.sum("total").alias("total")).collect()[0]
     largest = int(agg["largest"] or 0)
     lane_totals = totals.groupBy("lane").agg(F.sum("total").cast("bigint").alias("lane_total"))
+    biggest_lane = lane_totals.agg(F.max("lane_total")).collect()[0][0] or 0
 
     width = max(block_bytes or BLOCK_FACTOR * limit_bytes, limit_bytes + largest)
+    limit = int(limit_bytes)
+    if biggest_lane < width:
+        # Every lane fits in one block: no carries to resolve.
+        single = local.join(F.broadcast(offsets), ["lane", "pid"]).select(
+            "lane",
+            "doc_id",
+            "page_number",
+            "est_bytes",
+            (F.col("offset") + F.col("local_start")).alias("start"),
+            F.lit(0).cast("bigint").alias("block"),
+            F.lit(0).cast("bigint").alias("closes_before"),
+            F.lit(0).cast("bigint").alias("carry_in"),
+        )
+        return _assign_blocks(single, limit)
     rows = local.join(F.broadcast(offsets), ["lane", "pid"]).select(
         "lane",
         "doc_id",
@@ -149,8 +164,6 @@ def assign_parts(
     )
     rows = _checkpoint(rows)
 
-    limit = int(limit_bytes)
-
     def pieces_of_block(key, pdf):
         pdf = pdf.sort_values("start")
         sizes_np = pdf["est_bytes"].to_numpy(dtype=np.int64)
@@ -268,6 +281,11 @@ def assign_parts(
     if has_at_most(starts, MAX_BROADCAST_BLOCKS):
         starts = F.broadcast(starts)
     keyed = rows.join(starts, ["lane", "block"], "left")
+    return _assign_blocks(keyed, limit)
+
+
+def _assign_blocks(keyed: DataFrame, limit: int) -> DataFrame:
+    """Part numbers within each block, given its carry and the parts closed before it."""
 
     def assign(pdf):
         if pdf["carry_in"].isna().any():

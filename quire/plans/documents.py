@@ -12,7 +12,7 @@ from quire.operators import ledger as led
 from quire.operators import messages as msg
 from quire.operators import packing as pk
 from quire.operators import pages as pg
-from quire.operators.joins import MAX_BROADCAST_ROWS, has_at_most, restrict
+from quire.operators.joins import MAX_BROADCAST_ROWS, has_at_most, materialize, restrict
 from quire.session import join_path, run_folder
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
@@ -104,7 +104,7 @@ def pages_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 def document_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """One outcome per requested key: skipped, failed or success with its page count."""
-    keys = msg.requested_keys(sources.read_messages(spark, root))
+    keys = materialize(msg.requested_keys(sources.read_messages(spark, root)))
     ledger = sources.read_ledger_snapshot(spark, root)
     done = restrict(led.done_keys(ledger), keys, "s3_key")
     todo = keys.join(done, "s3_key", "left_anti")

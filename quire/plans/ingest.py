@@ -146,7 +146,7 @@ def ingest_messages(
     the retries due for the other failed deliveries.
     """
     ts = run_ts if run_ts is not None else run_time()
-    resolved = msg.resolved_bodies(messages)
+    resolved = _write(msg.resolved_bodies(messages), out_root, "resolved", batch_id)
     work = resolved.where(F.col("valid")).select("message_id", F.posexplode("keys").alias("pos", "s3_key"))
     outcomes = ingest_keys(
         spark, work.select("s3_key"), objects, snapshot, registry, out_root, batch_id, limit_bytes, lanes, ts
@@ -169,7 +169,7 @@ def ingest_messages(
             "body",
         )
     )
-    invalid = msg.quarantine_invalid_messages(messages)
+    invalid = msg.quarantine_rows(resolved)
     _write(invalid.unionByName(dead), out_root, "dead_letters", batch_id)
     retries = per_delivery.where(F.col("receive_count") < max_retries).select(
         "message_id",

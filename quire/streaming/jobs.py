@@ -165,9 +165,8 @@ def stream_page_progress_view(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- messages --------------------------------------------------------------
 def stream_quarantine_messages(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Dead-letter undecodable messages as they arrive, once per message id."""
-    r = mf.resolved(F.col("body"))
     invalid = (
-        messages.select("message_id", "body", r.getField("valid").alias("valid"))
+        mf.with_resolved(messages.select("message_id", "body"))
         .where(~F.col("valid"))
         .dropDuplicates(["message_id"])
         .select(
@@ -194,10 +193,7 @@ def stream_skip_redelivered(
     messages: DataFrame, snapshot: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
 ):
     """Per key already done, how many deliveries named it again (and were skipped)."""
-    r = mf.resolved(F.col("body"))
-    work = messages.select(r.getField("keys").alias("keys"), r.getField("valid").alias("valid")).where(
-        F.col("valid")
-    ).select(F.explode("keys").alias("s3_key"))
+    work = mf.with_resolved(messages.select("body")).where(F.col("valid")).select(F.explode("keys").alias("s3_key"))
     done = led.done_keys(snapshot).distinct()
     if has_at_most(done, MAX_BROADCAST_ROWS):
         done = F.broadcast(done)

@@ -27,9 +27,10 @@ def restrict(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROAD
 
     When the key list is small enough it is broadcast, so the wide rows of
     ``big`` (object bytes) are filtered in the scan stage and never shuffled.
-    Otherwise both sides are shuffled on the key.
+    Otherwise both sides are shuffled on the key. The key list is evaluated
+    twice (size check, join); callers materialise it first when it is costly.
     """
-    k = materialize(keys.select(on).distinct())
+    k = keys.select(on).distinct()
     if has_at_most(k, max_rows):
         return big.join(F.broadcast(k), on, "left_semi")
     return big.join(k, on, "left_semi")
@@ -37,7 +38,7 @@ def restrict(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROAD
 
 def exclude(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Rows of ``big`` whose ``on`` value is not among ``keys`` (size-checked broadcast)."""
-    k = materialize(keys.select(on).distinct())
+    k = keys.select(on).distinct()
     if has_at_most(k, max_rows):
         return big.join(F.broadcast(k), on, "left_anti")
     return big.join(k, on, "left_anti")

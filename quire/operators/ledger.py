@@ -31,8 +31,9 @@ def _order() -> Column:
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """One row per (s3_key, seq): rows repeating a seq are copies."""
-    return events.dropDuplicates(["s3_key", "seq"])
+    """Each event once: rows repeating a seq are exact copies, so a plain distinct
+    (a hash aggregate keyed on all columns, which spreads a hot key) removes them."""
+    return events.select(*[f.name for f in schemas.LEDGER_EVENTS]).distinct()
 
 
 def _truncate(err: Column) -> Column:
@@ -125,8 +126,9 @@ def _applied_events(events: DataFrame, blocked: DataFrame | None) -> DataFrame:
     back; adaptive execution splits the hot key's partition in that join.
     """
     e = dedupe_events(events).withColumn("known", F.col("kind").isin(*KINDS))
+    # The cut is a minimum, so repeated rows need no deduplication here.
     first_done = (
-        e.where(F.col("kind") == "done")
+        events.where(F.col("kind") == "done")
         .groupBy("s3_key")
         .agg(F.min(_order()).alias("cut"))
     )

@@ -16,7 +16,7 @@ exactly, without sending a lane's rows through one task:
    block, the carry it receives and the number of parts closed before it.
 4. Each block assigns its rows' part numbers independently.
 
-Only per-partition totals (one row per partition) and one scalar reach the
+Only per-partition totals (one row per range partition and lane) reach the
 driver. Every intermediate table is checkpointed to the shared checkpoint
 folder, so lineage stays short and lost executors recompute little.
 """
@@ -124,20 +124,25 @@ def assign_parts(
     )
     local = _checkpoint(local)
 
-    totals = local.groupBy("lane", "pid").agg(
-        F.sum("est_bytes").alias("total"), F.max("est_bytes").alias("largest")
+    # One row per (lane, partition): small and bounded by the partition count,
+    # so the running offsets are computed on the driver.
+    totals = (
+        local.groupBy("lane", "pid")
+        .agg(F.sum("est_bytes").alias("total"), F.max("est_bytes").alias("largest"))
+        .collect()
     )
-    w = Window.partitionBy("lane").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "lane",
-        "pid",
-        F.coalesce(F.sum("total").over(w), F.lit(0)).cast("bigint").alias("offset"),
-    )
-    offsets = _checkpoint(offsets)
-    agg = totals.agg(F.max("largest").alias("largest"), F.sum("total").alias("total")).collect()[0]
-    largest = int(agg["largest"] or 0)
-    lane_totals = totals.groupBy("lane").agg(F.sum("total").cast("bigint").alias("lane_total"))
-    biggest_lane = lane_totals.agg(F.max("lane_total")).collect()[0][0] or 0
+    running: dict[int, int] = {}
+    offset_rows = []
+    lane_total: dict[int, int] = {}
+    for r in sorted(totals, key=lambda r: (r["lane"], r["pid"])):
+        start = running.get(r["lane"], 0)
+        offset_rows.append((r["lane"], r["pid"], start))
+        running[r["lane"]] = start + int(r["total"])
+    lane_total = dict(running)
+    largest = max((int(r["largest"]) for r in totals), default=0)
+    biggest_lane = max(lane_total.values(), default=0)
+    offsets = spark.createDataFrame(offset_rows, "lane int, pid int, offset bigint")
+    lane_totals = spark.createDataFrame(list(lane_total.items()), "lane int, lane_total bigint")
 
     width = max(block_bytes or BLOCK_FACTOR * limit_bytes, limit_bytes + largest)
     limit = int(limit_bytes)

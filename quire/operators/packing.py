@@ -12,8 +12,10 @@ exactly, without sending a lane's rows through one task:
    start) how many parts close inside it and what carry it hands on. A block
    is at least limit + largest row wide, so every block but the last closes a
    part and its pieces cover all carries.
-3. Pointer doubling over the pieces (log2(blocks) joins) finds, for every
-   block, the carry it receives and the number of parts closed before it.
+3. The carry each block receives and the parts closed before it follow from
+   the pieces: a small pieces table (checked row count) is walked in order on
+   the driver; a larger one is resolved by pointer doubling, log2(blocks)
+   joins, so the work stays distributed.
 4. Each block assigns its rows' part numbers independently.
 
 Only per-partition totals (one row per range partition and lane) reach the
@@ -42,6 +44,8 @@ DEFAULT_LIMIT = 128 * MIB
 ROW_FIXED_BYTES = 8
 BLOCK_FACTOR = 16
 MAX_BROADCAST_BLOCKS = 200_000
+# Largest pieces table resolved by a walk on the driver; beyond it, pointer doubling.
+MAX_DRIVER_PIECES = 100_000
 
 
 def estimate_sizes(records: DataFrame, row_overhead: int = 0) -> DataFrame:
@@ -100,6 +104,7 @@ def assign_parts(
     lanes: int = 1,
     block_bytes: int | None = None,
     partitions: int | None = None,
+    driver_pieces: int = MAX_DRIVER_PIECES,
 ) -> DataFrame:
     """Greedy size-bounded packing: (doc_id, page_number, lane, part_seq).
 
@@ -196,6 +201,11 @@ def assign_parts(
     )
     pieces = _checkpoint(pieces)
 
+    if has_at_most(pieces, driver_pieces):
+        starts = _walk_small(spark, pieces)
+        keyed = rows.join(F.broadcast(starts), ["lane", "block"], "left")
+        return _assign_blocks(keyed, limit)
+
     # Successor of each piece: the piece of the next block holding its carry.
     queries = pieces.where(F.col("next_block").isNotNull() & (F.col("out_carry") >= 0)).select(
         "lane",
@@ -289,6 +299,24 @@ def assign_parts(
     return _assign_blocks(keyed, limit)
 
 
+def _walk_small(spark, pieces: DataFrame) -> DataFrame:
+    """Resolve block carries by walking a small pieces table in order on the driver."""
+    by_block: dict = {}
+    for r in pieces.select("lane", "block", "lo", "hi", "closes", "out_carry").collect():
+        by_block.setdefault((r["lane"], r["block"]), []).append((r["lo"], r["hi"], r["closes"], r["out_carry"]))
+    starts = []
+    lane_state: dict = {}
+    for lane, block in sorted(by_block):
+        carry, closes = lane_state.get(lane, (0, 0))
+        starts.append((lane, block, closes, carry))
+        hit = [p for p in by_block[(lane, block)] if p[0] <= carry < p[1]]
+        if len(hit) != 1:
+            raise RuntimeError("packing: block pieces do not cover the carry")
+        _, _, n, out = hit[0]
+        lane_state[lane] = (out, closes + n)
+    return spark.createDataFrame(starts, "lane int, block bigint, closes_before bigint, carry_in bigint")
+
+
 def _assign_blocks(keyed: DataFrame, limit: int) -> DataFrame:
     """Part numbers within each block, given its carry and the parts closed before it."""
 

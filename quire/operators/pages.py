@@ -38,6 +38,20 @@ def _extra(objects: DataFrame, names: list[str]) -> list[tuple[str, pa.DataType]
     return out
 
 
+def spread(objects: DataFrame) -> DataFrame:
+    """Give the PDF tasks at least one partition per core.
+
+    A large input already has many file splits and is left as it is, so
+    object bytes are not shuffled; only an input with fewer partitions than
+    the cluster has cores (one small file, a narrow key list) is spread by
+    key hash first.
+    """
+    cores = objects.sparkSession.sparkContext.defaultParallelism
+    if objects.rdd.getNumPartitions() >= cores:
+        return objects
+    return objects.repartition(cores, "s3_key")
+
+
 def count_pages(objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """(s3_key, *keep, total_pages, error) for every row of objects.
 
@@ -47,7 +61,7 @@ def count_pages(objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     extra = _extra(objects, list(keep))
     run, schema = kernels.count_kernel(extra)
     cols = ["s3_key", "content", *keep]
-    return objects.select(*cols).mapInArrow(run, _ddl(schema))
+    return spread(objects.select(*cols)).mapInArrow(run, _ddl(schema))
 
 
 def split_rows(objects: DataFrame, keep: tuple[str, ...] = (), compress: bool = True) -> DataFrame:
@@ -59,7 +73,7 @@ def split_rows(objects: DataFrame, keep: tuple[str, ...] = (), compress: bool =
     extra = _extra(objects, list(keep))
     run, schema = kernels.split_kernel(extra, compress=compress)
     cols = ["s3_key", "content", *keep]
-    return objects.select(*cols).mapInArrow(run, _ddl(schema))
+    return spread(objects.select(*cols)).mapInArrow(run, _ddl(schema))
 
 
 def pages_of(rows: DataFrame) -> DataFrame:

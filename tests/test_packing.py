@@ -43,17 +43,19 @@ def sizes_frame(spark, n, seed):
 
 
 @pytest.mark.parametrize("limit,block", [(1000, None), (1000, 1500), (700, 1200), (10**9, None)])
-def test_distributed_packing_is_exact(spark, limit, block):
+@pytest.mark.parametrize("driver_pieces", [0, 100_000])
+def test_distributed_packing_is_exact(spark, limit, block, driver_pieces):
     rows, df = sizes_frame(spark, 120, limit)
     ordered = sorted(rows, key=lambda r: (r[0].encode("utf-8"), r[1]))
     expected = dict(zip([(r[0], r[1]) for r in ordered], kern.assign_sequential([r[2] for r in ordered], limit)))
-    got = {(r["doc_id"], r["page_number"]): r["part_seq"] for r in pk.assign_parts(df, limit, block_bytes=block, partitions=5).collect()}
+    parts = pk.assign_parts(df, limit, block_bytes=block, partitions=5, driver_pieces=driver_pieces)
+    got = {(r["doc_id"], r["page_number"]): r["part_seq"] for r in parts.collect()}
     assert got == expected
 
 
 def test_lanes_pack_independently(spark):
     rows, df = sizes_frame(spark, 60, 3)
-    got = pk.assign_parts(df, 900, lanes=3, block_bytes=1400, partitions=4).collect()
+    got = pk.assign_parts(df, 900, lanes=3, block_bytes=1400, partitions=4, driver_pieces=0).collect()
     by_lane = {}
     for r in got:
         by_lane.setdefault(r["lane"], []).append(r)

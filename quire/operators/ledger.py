@@ -291,3 +291,33 @@ def events_from_outcomes(outcomes: DataFrame, ts: Column) -> DataFrame:
         F.col("e.error").alias("error"),
         ts.alias("ts"),
     )
+
+
+def error_class(err: Column) -> Column:
+    """A failure's class: its first line, trimmed, digits and hex runs masked, at most 200 chars."""
+    first = F.trim(F.substring_index(F.replace(err, F.lit("\r"), F.lit("")), "\n", 1))
+    hex_masked = F.regexp_replace(first, r"0x[0-9A-Fa-f]+", "0x@")
+    masked = F.replace(F.regexp_replace(hex_masked, r"[0-9]+", "#"), F.lit("#x@"), F.lit("0x#"))
+    return F.substring(masked, 1, 200)
+
+
+def error_classes(ledger: DataFrame) -> DataFrame:
+    """Failed documents grouped by error class, with attempts and one example key."""
+    failed = ledger.where(F.col("status") == "failed")
+    return failed.groupBy(error_class(F.coalesce(F.col("last_error"), F.lit(""))).alias("error_class")).agg(
+        F.count("*").alias("documents"),
+        F.sum("attempts").cast("bigint").alias("attempts"),
+        F.min("s3_key").alias("example_key"),
+    )
+
+
+def daily_throughput(events: DataFrame) -> DataFrame:
+    """Per UTC day of the event log: starts, pages added, documents finished and failures."""
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+    e = dedupe_events(events).withColumn("day", utc_day)
+    return e.groupBy("day").agg(
+        F.count_if(F.col("kind") == "start").alias("starts"),
+        F.coalesce(F.sum(F.when(F.col("kind") == "page", F.coalesce(F.col("n"), F.lit(0)))), F.lit(0)).cast("bigint").alias("pages"),
+        F.count_distinct(F.when(F.col("kind") == "done", F.col("s3_key"))).alias("documents_done"),
+        F.count_if(F.col("kind") == "fail").alias("failures"),
+    )

@@ -50,3 +50,20 @@ def registry_status_summary(registry: DataFrame) -> DataFrame:
     return registry.groupBy("status").agg(
         F.count("*").alias("parts"), F.min("timestamp").alias("oldest"), F.max("timestamp").alias("newest")
     )
+
+
+# Age buckets of the part backlog: upper bound in seconds (exclusive) and label.
+AGE_BUCKETS = ((3600, "<1h"), (86400, "1h-1d"), (7 * 86400, "1d-7d"))
+
+
+def part_backlog_age(registry: DataFrame, run_ts: Column) -> DataFrame:
+    """Parts still enqueued or processing, by status and age at ``run_ts``."""
+    active = registry.where(F.col("status").isin(*ACTIVE_STATUSES))
+    age = F.unix_timestamp(run_ts) - F.col("timestamp")
+    bucket = F.when(F.col("timestamp").isNull(), F.lit("unknown"))
+    for bound, label in AGE_BUCKETS:
+        bucket = bucket.when(age < bound, F.lit(label))
+    bucket = bucket.otherwise(F.lit(">7d"))
+    return active.groupBy("status", bucket.alias("age")).agg(
+        F.count("*").alias("parts"), F.min("timestamp").alias("oldest")
+    )

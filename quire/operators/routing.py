@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.operators.joins import MAX_BROADCAST_ROWS, has_at_most
 from quire.operators.messages import message_bodies
 
 MAX_RETRIES = 3
@@ -125,7 +126,8 @@ def redrive_messages(messages: DataFrame, reports: DataFrame, policies: DataFram
     """Whole messages still unacknowledged after their queue's maximum deliveries.
 
     ``policies`` (queue, dead_letter_queue, max_receive_count) has one row per
-    queue and is broadcast; queues without a policy never redrive.
+    queue and is broadcast after a size check; queues without a policy never
+    redrive.
     """
     per_msg = messages.groupBy("message_id").agg(
         F.max("receive_count").alias("receive_count"),
@@ -135,7 +137,10 @@ def redrive_messages(messages: DataFrame, reports: DataFrame, policies: DataFram
         "message_id", "receive_count", F.col("_first.queue").alias("queue"), F.col("_first.body").alias("body")
     )
     acked = _acked_deliveries(reports)
-    j = per_msg.join(acked, ["message_id", "receive_count"], "left").join(F.broadcast(policies), "queue")
+    pol = policies.select("queue", "dead_letter_queue", "max_receive_count")
+    if has_at_most(pol, MAX_BROADCAST_ROWS):
+        pol = F.broadcast(pol)
+    j = per_msg.join(acked, ["message_id", "receive_count"], "left").join(pol, "queue")
     keep = ~F.coalesce(F.col("acked"), F.lit(False)) & (F.col("receive_count") >= F.col("max_receive_count"))
     return j.where(keep).select("message_id", "queue", "dead_letter_queue", "receive_count", "body")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quire import sources
 from quire.operators import registry as reg
+from quire.plans.ingest import run_time
 from quire.session import join_path
 
 
@@ -47,3 +48,8 @@ REGISTRY_STATUS_SUMMARY_SQL = """
 SELECT status, count(*) AS parts, min("timestamp") AS oldest, max("timestamp") AS newest
 FROM part_registry GROUP BY status
 """
+
+
+def part_backlog_age(spark: SparkSession, root: str, run_ts: str | None = None) -> DataFrame:
+    """Registered parts still enqueued or processing, by status and age at the run time."""
+    return reg.part_backlog_age(sources.read_part_registry(spark, root), run_time(run_ts))

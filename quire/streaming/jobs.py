@@ -91,8 +91,14 @@ def _event_columns(pdf: pd.DataFrame) -> tuple:
 
 
 def _keyed_events(events: DataFrame) -> DataFrame:
+    """Events as kept in keyed state: time in microseconds, error cut to what the ledger keeps."""
     return events.select(
-        "s3_key", F.unix_micros("ts").alias("ts_us"), "seq", "kind", "n", "error"
+        "s3_key",
+        F.unix_micros("ts").alias("ts_us"),
+        "seq",
+        "kind",
+        "n",
+        F.substring("error", 1, ledger_fold.ERROR_CHARS).alias("error"),
     )
 
 

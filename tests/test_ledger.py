@@ -100,3 +100,22 @@ def test_events_from_outcomes(spark):
         ("b", 0, "start", None, None), ("b", 1, "fail", None, "bad"),
         ("z", 0, "start", None, None), ("z", 1, "done", 0, None),
     ]
+
+
+def test_error_classes_mask_numbers(spark):
+    ledger_df = spark.createDataFrame(
+        [
+            ("a", "failed", 2, "Timeout after 30s at 0x7f3a\nTraceback ...", None),
+            ("b", "failed", 1, "  Timeout after 45s at 0x11 ", None),
+            ("c", "failed", 1, None, None),
+            ("d", "done", 1, "Timeout after 1s", None),
+        ],
+        "s3_key string, status string, attempts bigint, last_error string, total_pages bigint",
+    )
+    got = sorted(map(tuple, led.error_classes(ledger_df).collect()))
+    assert got == [("", 1, 1, "c"), ("Timeout after #s at 0x#", 2, 3, "a")]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_daily_throughput_matches_sql(spark, name):
+    assert_same(ledger.daily_throughput(spark, sf(name)), sf(name), ledger.DAILY_THROUGHPUT_SQL)

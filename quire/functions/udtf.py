@@ -1,0 +1,34 @@
+"""The page splitter as a SQL table function, for ad-hoc use with LATERAL.
+
+    SELECT o.s3_key, p.page_number, p.page_bytes
+    FROM source_objects o, LATERAL pdf_pages(o.content) p
+
+Row-at-a-time Python: convenient for exploration. Jobs use the Arrow-batched
+kernels in quire.operators.pages instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql.functions import udtf
+
+from quire.functions import pdf
+from quire.functions.pages import gzip_bytes
+
+
+@udtf(returnType="page_number bigint, page_bytes binary")
+class PdfPages:
+    def eval(self, content: bytes, compress: bool = True):
+        if content is None:
+            return
+        try:
+            pages = pdf.split_pages(bytes(content))
+        except pdf.PdfError:
+            return
+        for i, page in enumerate(pages):
+            yield i, gzip_bytes(page) if compress else page
+
+
+def register(spark: SparkSession, name: str = "pdf_pages") -> None:
+    """Register the splitter under ``name`` in the session."""
+    spark.udtf.register(name, PdfPages)

@@ -1,8 +1,6 @@
 import gzip
 import os
 
-
-
 from quire.functions import pdf, udtf
 from quire.sources import read_inventory
 from quire.sources.objects import fetch_from_folder, read_object_folder

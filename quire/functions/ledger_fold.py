@@ -2,8 +2,14 @@
 
 Events are (ts, seq, kind, n, error) with ts in epoch microseconds. They are
 ordered by (ts, seq), repeats of a seq count once, unknown kinds are ignored
-and nothing after the first done applies. The state keeps the applied events
-only, so events after a done are dropped for good.
+and nothing after the first done applies.
+
+State is bounded: events older than a settle horizon (measured back from the
+newest event seen for the key) are folded into a fixed-size prefix summary and
+dropped; only recent events are kept raw, so a late event still lands in its
+(ts, seq) place. An event older than the prefix boundary arrives too late to be
+placed exactly (or is a copy of a folded event); it is not applied and the key
+is flagged, so a batch fold of the event log can settle it.
 """
 
 from __future__ import annotations
@@ -12,6 +18,21 @@ import numpy as np
 
 KINDS = ("start", "page", "done", "fail")
 ERROR_CHARS = 1024
+EMPTY = ([], [], [], [], [])
+
+# Fields of the prefix summary, in state order.
+PREFIX = ("p_set", "p_status", "p_attempts", "p_pages", "p_page_events", "p_done", "p_total", "p_has_fail",
+          "p_error", "p_last_ts", "p_boundary")
+STATE_DDL = (
+    "p_set boolean, p_status string, p_attempts bigint, p_pages bigint, p_page_events bigint, p_done boolean, "
+    "p_total bigint, p_has_fail boolean, p_error string, p_last_ts bigint, p_boundary bigint, "
+    "ts array<bigint>, seq array<bigint>, kind array<string>, n array<bigint>, error array<string>"
+)
+
+
+def empty_prefix() -> dict:
+    return {"p_set": False, "p_status": None, "p_attempts": 0, "p_pages": 0, "p_page_events": 0, "p_done": False,
+            "p_total": None, "p_has_fail": False, "p_error": None, "p_last_ts": None, "p_boundary": None}
 
 
 def merge_events(old: tuple, new: tuple) -> tuple:
@@ -30,46 +51,65 @@ def merge_events(old: tuple, new: tuple) -> tuple:
         rows.append((ts[i], seq[i], kind[i], n[i], err[i]))
         if kind[i] == "done":
             break
-    return tuple(list(c) for c in zip(*rows)) if rows else ([], [], [], [], [])
+    return tuple(list(c) for c in zip(*rows)) if rows else EMPTY
 
 
-def fold(events: tuple) -> dict:
-    """The ledger row of one document from its applied events."""
-    status = None
-    attempts = 0
-    pages = 0
-    total = None
-    last_error = None
-    last_ts = None
+def _apply(p: dict, events: tuple) -> dict:
+    """Apply events in order onto a prefix summary (stops at done)."""
+    p = dict(p)
     for ts, _seq, kind, n, err in zip(*events):
-        last_ts = ts
+        if p["p_done"]:
+            break
+        p["p_last_ts"] = ts
         if kind == "start":
-            status = "processing"
+            p["p_status"] = "processing"
         elif kind == "page":
-            pages += 0 if n is None else int(n)
+            p["p_pages"] += 0 if n is None else int(n)
+            p["p_page_events"] += 1
         elif kind == "done":
-            status = "done"
-            total = None if n is None else int(n)
+            p["p_status"] = "done"
+            p["p_total"] = None if n is None else int(n)
+            p["p_done"] = True
         elif kind == "fail":
-            attempts += 1
-            status = "failed"
-            last_error = None if err is None else err[:ERROR_CHARS]
-    return {
-        "status": status,
-        "attempts": attempts,
-        "pages_processed": pages,
-        "total_pages": total,
-        "last_error": last_error,
-        "last_updated": last_ts,
-    }
+            p["p_attempts"] += 1
+            p["p_status"] = "failed"
+            p["p_has_fail"] = True
+            p["p_error"] = None if err is None else err[:ERROR_CHARS]
+    return p
+
+
+def step(prefix: dict, raw: tuple, new: tuple, settle_us: int | None) -> tuple[dict, tuple, bool]:
+    """Add new events to a key's state; returns (prefix, raw events, late flag)."""
+    boundary = prefix["p_boundary"]
+    late = False
+    if boundary is not None:
+        keep = [i for i, t in enumerate(new[0]) if t >= boundary]
+        late = len(keep) < len(new[0])
+        new = tuple([col[i] for i in keep] for col in new)
+    if prefix["p_done"]:
+        return prefix, EMPTY, late
+    applied = merge_events(raw, new)
+    if settle_us is not None and applied[0]:
+        cut = max(applied[0]) - settle_us
+        if boundary is None or cut > boundary:
+            old = [i for i, t in enumerate(applied[0]) if t < cut]
+            if old:
+                prefix = _apply(prefix, tuple([col[i] for i in old] for col in applied))
+                prefix["p_set"] = True
+                applied = tuple([col[i] for i in range(len(applied[0])) if applied[0][i] >= cut] for col in applied)
+            prefix["p_boundary"] = cut
+    return prefix, applied, late
 
 
-def page_progress(events: tuple) -> tuple[int, int]:
-    """(pages, page events) up to and including the first done."""
-    pages = 0
-    count = 0
-    for _ts, _seq, kind, n, _err in zip(*events):
-        if kind == "page":
-            pages += 0 if n is None else int(n)
-            count += 1
-    return pages, count
+def fold(prefix: dict, events: tuple) -> dict:
+    """The ledger row of one document: its prefix summary with its raw events applied."""
+    p = _apply(prefix, events)
+    return {
+        "status": p["p_status"],
+        "attempts": p["p_attempts"],
+        "pages_processed": p["p_pages"],
+        "total_pages": p["p_total"],
+        "last_error": p["p_error"] if p["p_has_fail"] else None,
+        "last_updated": p["p_last_ts"],
+        "page_events": p["p_page_events"],
+    }

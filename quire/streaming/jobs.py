@@ -76,13 +76,13 @@ def ingest_stream_view(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 # -- ledger state ----------------------------------------------------------
-_EVENT_STATE = "ts array<bigint>, seq array<bigint>, kind array<string>, n array<bigint>, error array<string>"
+# Keyed state settles events this long before a key's newest event into a summary.
+SETTLE_SECONDS = 30 * 86400
 
 
 def _event_columns(pdf: pd.DataFrame) -> tuple:
-    ts = pdf["ts_us"].tolist()
     return (
-        ts,
+        pdf["ts_us"].tolist(),
         pdf["seq"].tolist(),
         pdf["kind"].tolist(),
         [None if pd.isna(v) else int(v) for v in pdf["n"]],
@@ -102,61 +102,89 @@ def _keyed_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _fold_state(key, pdfs, state):
-    old = state.get if state.exists else ([], [], [], [], [])
+def _advance(key, pdfs, state, settle_us):
+    """Fold a micro-batch's events into the key's state; returns the folded row."""
+    if state.exists:
+        saved = state.get
+        k = len(ledger_fold.PREFIX)
+        prefix = dict(zip(ledger_fold.PREFIX, saved[:k]))
+        raw = tuple(list(c) for c in saved[k:])
+    else:
+        prefix, raw = ledger_fold.empty_prefix(), ledger_fold.EMPTY
     new = ([], [], [], [], [])
     for pdf in pdfs:
-        cols = _event_columns(pdf)
-        new = tuple(a + b for a, b in zip(new, cols))
-    applied = ledger_fold.merge_events(old, new)
-    state.update(applied)
-    row = ledger_fold.fold(applied)
+        new = tuple(a + b for a, b in zip(new, _event_columns(pdf)))
+    prefix, raw, late = ledger_fold.step(prefix, raw, new, settle_us)
+    state.update(tuple(prefix[f] for f in ledger_fold.PREFIX) + tuple(raw))
+    row = ledger_fold.fold(prefix, raw)
     row["s3_key"] = key[0]
-    out = pd.DataFrame([row])
-    out["last_updated"] = pd.to_datetime(out["last_updated"], unit="us", utc=True)
-    yield out[["s3_key", "status", "attempts", "pages_processed", "total_pages", "last_error", "last_updated"]]
+    row["late"] = late
+    return row
+
 
+_LEDGER_OUT = (
+    "s3_key string, status string, attempts bigint, pages_processed bigint, total_pages bigint, "
+    "last_error string, last_updated timestamp, late boolean"
+)
 
-def stream_ledger(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
-    """Live ledger from the event stream: keyed state that never expires.
 
-    Each key's state holds its applied events, so a late event lands in its
-    (ts, seq) place and a late done cuts what follows it.
+def stream_ledger(
+    events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
+    settle_seconds: int | None = SETTLE_SECONDS,
+):
+    """Live ledger from the event stream, in keyed state that never expires.
+
+    A late event lands in its (ts, seq) place and a late done cuts what follows
+    it. Events more than ``settle_seconds`` older than a key's newest event are
+    folded into a summary, which bounds the state of even the hottest key; an
+    event arriving after its place was folded is not applied and its key is
+    listed by ``stream_ledger_late_keys`` for a batch re-fold. ``None`` keeps
+    every event (exact under any lateness, state grows with history).
     """
+    settle_us = None if settle_seconds is None else settle_seconds * 1_000_000
+
+    def fold_state(key, pdfs, state):
+        row = _advance(key, pdfs, state, settle_us)
+        out = pd.DataFrame([row])
+        out["last_updated"] = pd.to_datetime(out["last_updated"], unit="us", utc=True)
+        yield out[["s3_key", "status", "attempts", "pages_processed", "total_pages", "last_error", "last_updated", "late"]]
+
     folded = _keyed_events(events).groupBy("s3_key").applyInPandasWithState(
-        _fold_state,
-        "s3_key string, status string, attempts bigint, pages_processed bigint, total_pages bigint, "
-        "last_error string, last_updated timestamp",
-        _EVENT_STATE,
-        "update",
-        GroupStateTimeout.NoTimeout,
+        fold_state, _LEDGER_OUT, ledger_fold.STATE_DDL, "update", GroupStateTimeout.NoTimeout
     )
     return _start(folded, checkpoint, lambda df, epoch: sinks.write_epoch(df, out_dir, epoch), trigger, "update")
 
 
 def stream_ledger_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = sinks.read_log(spark, out_dir, schemas.ddl(schemas.LEDGER))
-    return sinks.latest(log, ["s3_key"])
+    log = sinks.read_log(spark, out_dir, schemas.ddl(schemas.LEDGER) + ", late boolean")
+    return sinks.latest(log, ["s3_key"]).drop("late")
 
 
-def _progress_state(key, pdfs, state):
-    old = state.get if state.exists else ([], [], [], [], [])
-    new = ([], [], [], [], [])
-    for pdf in pdfs:
-        new = tuple(a + b for a, b in zip(new, _event_columns(pdf)))
-    applied = ledger_fold.merge_events(old, new)
-    state.update(applied)
-    pages, count = ledger_fold.page_progress(applied)
-    yield pd.DataFrame({"s3_key": [key[0]], "pages_processed": [pages], "page_events": [count]})
+def stream_ledger_late_keys(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Keys that received an event after its place was settled; re-fold them in batch."""
+    log = sinks.read_log(spark, out_dir, schemas.ddl(schemas.LEDGER) + ", late boolean")
+    return log.where(F.col("late")).select("s3_key").distinct()
 
 
-def stream_page_progress(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+def stream_page_progress(
+    events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
+    settle_seconds: int | None = SETTLE_SECONDS,
+):
     """Live pages processed per document, counting up to the first done in (ts, seq) order."""
+    settle_us = None if settle_seconds is None else settle_seconds * 1_000_000
     relevant = events.where(F.col("kind").isin("page", "done"))
+
+    def progress_state(key, pdfs, state):
+        row = _advance(key, pdfs, state, settle_us)
+        yield pd.DataFrame(
+            {"s3_key": [row["s3_key"]], "pages_processed": [row["pages_processed"]],
+             "page_events": [row["page_events"]], "late": [row["late"]]}
+        )
+
     progress = _keyed_events(relevant).groupBy("s3_key").applyInPandasWithState(
-        _progress_state,
-        "s3_key string, pages_processed bigint, page_events bigint",
-        _EVENT_STATE,
+        progress_state,
+        "s3_key string, pages_processed bigint, page_events bigint, late boolean",
+        ledger_fold.STATE_DDL,
         "update",
         GroupStateTimeout.NoTimeout,
     )
@@ -164,8 +192,8 @@ def stream_page_progress(events: DataFrame, out_dir: str, checkpoint: str, trigg
 
 
 def stream_page_progress_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = sinks.read_log(spark, out_dir, "s3_key string, pages_processed bigint, page_events bigint")
-    return sinks.latest(log, ["s3_key"])
+    log = sinks.read_log(spark, out_dir, "s3_key string, pages_processed bigint, page_events bigint, late boolean")
+    return sinks.latest(log, ["s3_key"]).drop("late")
 
 
 # -- messages --------------------------------------------------------------

@@ -62,3 +62,28 @@ def test_stream_dead_letters_equal_batch(spark, workdir):
 
     batch = rt.dead_letters(spark.read.schema(schemas.WORKER_REPORTS).parquet(f"{root}/worker_reports.parquet"), msgs)
     assert sorted(map(tuple, jobs.stream_dead_letters_view(spark, out).collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_settled_state_stays_exact_and_flags_too_late_events():
+    from quire.functions import ledger_fold as lf
+
+    day = 86_400_000_000
+    events = [
+        (0 * day, 1, "start", None, None),
+        (1 * day, 2, "page", 2, None),
+        (40 * day, 3, "page", 1, None),
+        (41 * day, 4, "fail", None, "boom"),
+        (39 * day, 5, "page", 4, None),  # logged late, still within the 3-day horizon
+        (45 * day, 6, "done", 7, None),
+        (0 * day, 7, "page", 9, None),  # far too late: its place was settled
+    ]
+    prefix, raw = lf.empty_prefix(), lf.EMPTY
+    flags = []
+    for e in events:
+        prefix, raw, late = lf.step(prefix, raw, tuple([v] for v in e), 3 * day)
+        flags.append(late)
+    row = lf.fold(prefix, raw)
+    # exact fold of the first six events; the seventh is flagged, not applied
+    assert (row["status"], row["attempts"], row["pages_processed"], row["total_pages"]) == ("done", 1, 7, 7)
+    assert flags == [False, False, False, False, False, False, True]
+    assert len(raw[0]) <= 3

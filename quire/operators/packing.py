@@ -344,18 +344,70 @@ def _assign_blocks(keyed: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def write_parts(parts: DataFrame, out_dir: str, batch_id: int = 0) -> str:
+MAX_WRITE_TASKS = 100_000
+# Largest number of parts whose start keys are shipped to tasks to label rows.
+MAX_SHIPPED_PARTS = 2_000_000
+
+
+def attach_parts(records: DataFrame, assigned: DataFrame, lanes: int = 1) -> DataFrame:
+    """Page records with lane and part_seq from an assignment.
+
+    A part is a contiguous run of (doc_id, page_number) within its lane, so
+    its first key identifies it. When the parts are few enough (one row each,
+    size-checked) their first keys are shipped to the tasks and each record
+    finds its part by binary search where it is read, so the payload is
+    shuffled only once, by the writer. Otherwise the assignment is joined.
+    """
+    firsts = assigned.groupBy("lane", "part_seq").agg(F.min(F.struct("doc_id", "page_number")).alias("first"))
+    if not has_at_most(firsts, MAX_SHIPPED_PARTS):
+        return records.join(assigned, ["doc_id", "page_number"])
+    table: dict[int, tuple[list, list]] = {}
+    for r in sorted(firsts.collect(), key=lambda r: (r["lane"], r["part_seq"])):
+        keys, seqs = table.setdefault(r["lane"], ([], []))
+        keys.append((r["first"]["doc_id"], r["first"]["page_number"]))
+        seqs.append(r["part_seq"])
+    shipped = records.sparkSession.sparkContext.broadcast(table)
+    out_schema = StructType(list(records.schema.fields)).add("lane", IntegerType()).add("part_seq", LongType())
+
+    def label(batches):
+        import bisect
+
+        parts = shipped.value
+        for pdf in batches:
+            lane_ids = pdf["_lane"].to_numpy()
+            seqs = np.empty(len(pdf), dtype=np.int64)
+            for i, (doc, page, lane) in enumerate(zip(pdf["doc_id"], pdf["page_number"], lane_ids)):
+                keys, nums = parts[int(lane)]
+                seqs[i] = nums[bisect.bisect_right(keys, (doc, int(page))) - 1]
+            yield pdf.drop(columns=["_lane"]).assign(lane=lane_ids.astype(np.int32), part_seq=seqs)
+
+    with_lane = records.withColumn("_lane", lane_of(F.col("doc_id"), lanes))
+    return with_lane.mapInPandas(label, out_schema)
+
+
+def part_count(assigned: DataFrame) -> int:
+    """Number of parts an assignment produced (one small aggregation)."""
+    row = assigned.groupBy("lane").agg(F.max("part_seq").alias("m")).agg(F.sum(F.col("m") + 1)).collect()[0][0]
+    return int(row or 0)
+
+
+def write_parts(parts: DataFrame, out_dir: str, batch_id: int = 0, num_parts: int | None = None) -> str:
     """Write each (lane, part_seq) as one Snappy Parquet file of the four page columns.
 
     ``parts`` holds page records plus lane and part_seq. Files land under
     ``{out_dir}/batch_id={batch_id}/lane=L/part_seq=S/``, so names are fixed
     by batch, lane and sequence; rewriting a batch replaces only that batch's
-    folder. Empty input writes no part. Returns the batch folder.
+    folder. Empty input writes no part. ``num_parts`` (see ``part_count``)
+    sizes the shuffle so each write task holds about one part. Returns the
+    batch folder.
     """
     path = join_path(out_dir, f"batch_id={batch_id}")
+    rows = parts.select("doc_id", "page_number", "s3_source", "page_bytes", "lane", "part_seq")
+    # About one part per write task: every row of a part lands in one task.
+    tasks = min(max(num_parts or 0, 1), MAX_WRITE_TASKS) if num_parts else None
+    shuffled = rows.repartition(tasks, "lane", "part_seq") if tasks else rows.repartition("lane", "part_seq")
     (
-        parts.select("doc_id", "page_number", "s3_source", "page_bytes", "lane", "part_seq")
-        .repartition("lane", "part_seq")
+        shuffled
         .sortWithinPartitions("lane", "part_seq", "doc_id", "page_number")
         .write.mode("overwrite")
         .option("compression", "snappy")

@@ -137,9 +137,9 @@ def pack(
     row_overhead: int = 0,
 ) -> str:
     """Assign parts to page records and write one file per part; returns the batch folder."""
-    parts = pk.assign_parts(pk.estimate_sizes(records, row_overhead), limit_bytes, lanes)
-    joined = records.join(parts, ["doc_id", "page_number"])
-    return pk.write_parts(joined, join_path(out_dir, "parts"), batch_id)
+    parts = materialize(pk.assign_parts(pk.estimate_sizes(records, row_overhead), limit_bytes, lanes))
+    labelled = pk.attach_parts(records, parts, lanes)
+    return pk.write_parts(labelled, join_path(out_dir, "parts"), batch_id, pk.part_count(parts))
 
 
 def write_parts(

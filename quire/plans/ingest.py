@@ -32,7 +32,7 @@ from quire.operators import packing as pk
 from quire.operators import pages as pg
 from quire.operators import registry as reg
 from quire.operators import routing as rt
-from quire.operators.joins import restrict
+from quire.operators.joins import materialize, restrict
 from quire.plans.documents import materialize_split
 from quire.session import join_path, run_folder
 
@@ -97,8 +97,10 @@ def ingest_keys(
     outcomes = _write(pg.outcomes_from_counts(k, skipped, statuses), out_root, "outcomes", batch_id)
 
     records = pg.page_records(pg.pages_of(rows))
-    parts = pk.assign_parts(pk.estimate_sizes(records), limit_bytes, lanes)
-    parts_dir = pk.write_parts(records.join(parts, ["doc_id", "page_number"]), join_path(out_root, "parts"), batch_id)
+    parts = materialize(pk.assign_parts(pk.estimate_sizes(records), limit_bytes, lanes))
+    parts_dir = pk.write_parts(
+        pk.attach_parts(records, parts, lanes), join_path(out_root, "parts"), batch_id, pk.part_count(parts)
+    )
     part_keys = _part_keys(spark, parts_dir)
 
     own_registry = earlier(spark, out_root, "registry", batch_id, _REGISTRY_SCHEMA)

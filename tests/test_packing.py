@@ -65,3 +65,13 @@ def test_lanes_pack_independently(spark):
         expected = kern.assign_sequential([sizes[(r["doc_id"], r["page_number"])] for r in rs], 900)
         assert [r["part_seq"] for r in rs] == expected
         assert len({r["doc_id"] for r in rs} & {r["doc_id"] for l2, x in by_lane.items() if l2 != lane for r in x}) == 0
+
+
+@pytest.mark.parametrize("lanes", [1, 3])
+def test_attach_parts_matches_join(spark, lanes):
+    rows, df = sizes_frame(spark, 80, 11)
+    records = df.withColumn("s3_source", df.doc_id).withColumn("page_bytes", df.doc_id.cast("binary"))
+    assigned = pk.assign_parts(df, 900, lanes=lanes, partitions=3)
+    want = sorted((r["doc_id"], r["page_number"], r["lane"], r["part_seq"]) for r in assigned.collect())
+    got = sorted((r["doc_id"], r["page_number"], r["lane"], r["part_seq"]) for r in pk.attach_parts(records, assigned, lanes).collect())
+    assert got == want

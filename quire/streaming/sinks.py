@@ -31,9 +31,3 @@ def latest(log: DataFrame, keys: list[str]) -> DataFrame:
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = F.max_by(F.struct(*cols), "batch_id")
     return log.groupBy(*keys).agg(newest.alias("_row")).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
-
-
-def exclude_earlier(log: DataFrame, keys: list[str], before: int) -> DataFrame:
-    """Rows of the log written by batches before ``before`` (for dedupe against history)."""
-    return log.where(F.col("batch_id") < before).select(*keys)
-

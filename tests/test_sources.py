@@ -49,3 +49,18 @@ def test_pdf_pages_table_function(spark):
     rows = spark.sql("SELECT o.s3_key, p.page_number, p.page_bytes FROM objs o, LATERAL pdf_pages(o.content) p").collect()
     assert [(r["s3_key"], r["page_number"]) for r in sorted(rows)] == [("k", 0), ("k", 1)]
     assert pdf.count_pages(gzip.decompress(rows[0]["page_bytes"])) == 1
+
+
+def test_fetch_objects_reads_only_requested_keys(spark, workdir):
+    from quire.sources.objects import fetch_objects
+
+    # made-up documents for the test
+    files = {"x/one.pdf": pdfs.simple(["one"]), "x/_under.pdf": pdfs.simple(["u"]), "x/empty.pdf": b"", "y z/é.pdf": b"%PDF-"}
+    for rel, data in files.items():
+        path = os.path.join(workdir, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(data)
+    keys = spark.createDataFrame([(k,) for k in [*files, "x/missing.pdf", "x/one.pdf"]], "s3_key string")
+    got = {r["s3_key"]: (r["found"], r["content"]) for r in fetch_objects(keys, workdir).collect()}
+    assert got == {**{k: (True, v) for k, v in files.items()}, "x/missing.pdf": (False, None)}

@@ -96,7 +96,7 @@ def assign_block(sizes: np.ndarray, limit: int, carry_in: int, closes_before: in
 
 
 def assign_sequential(sizes, limit: int) -> list[int]:
-    """Reference greedy packing of a whole sequence (used by tests)."""
+    """Plain sequential greedy packing of a whole sequence (used by tests)."""
     out, part, open_bytes = [], 0, 0
     for s in sizes:
         out.append(part)

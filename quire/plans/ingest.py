@@ -96,12 +96,17 @@ def ingest_keys(
     statuses = pg.statuses_of(rows)
     outcomes = _write(pg.outcomes_from_counts(k, skipped, statuses), out_root, "outcomes", batch_id)
 
-    records = pg.page_records(pg.pages_of(rows))
-    parts = materialize(pk.assign_parts(pk.estimate_sizes(records), limit_bytes, lanes))
-    parts_dir = pk.write_parts(
-        pk.attach_parts(records, parts, lanes), join_path(out_root, "parts"), batch_id, pk.part_count(parts)
-    )
-    part_keys = _part_keys(spark, parts_dir)
+    page_total = statuses.agg(F.sum("total_pages")).collect()[0][0] or 0
+    if page_total > 0:
+        records = pg.page_records(pg.pages_of(rows))
+        parts = materialize(pk.assign_parts(pk.estimate_sizes(records), limit_bytes, lanes))
+        parts_dir = pk.write_parts(
+            pk.attach_parts(records, parts, lanes), join_path(out_root, "parts"), batch_id, pk.part_count(parts)
+        )
+        part_keys = _part_keys(spark, parts_dir)
+    else:
+        # Nothing to pack: no part folder is written for this batch.
+        part_keys = spark.createDataFrame([], "s3_key string")
 
     own_registry = earlier(spark, out_root, "registry", batch_id, _REGISTRY_SCHEMA)
     existing = registry.select("s3_key", "status", "timestamp").unionByName(own_registry)

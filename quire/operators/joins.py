@@ -17,11 +17,30 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Largest estimated payload of a broadcast side, in bytes.
+MAX_BROADCAST_BYTES = 128 << 20
+
+
 def has_at_most(df: DataFrame, rows: int) -> bool:
     """True when df has no more than ``rows`` rows (reads at most rows + 1)."""
     return df.limit(rows + 1).count() <= rows
 
 
+def broadcastable(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when df is proven small: at most ``max_rows`` rows and ``max_bytes`` of string data.
+
+    Only ``max_rows + 1`` rows are ever read, so the check is cheap even when
+    df is huge. String columns count their UTF-8 bytes, other columns 8 bytes.
+    """
+    sizes = [
+        F.octet_length(F.col(f.name)) if f.dataType.simpleString() in ("string", "binary") else F.lit(8)
+        for f in df.schema.fields
+    ]
+    row_bytes = sum((F.coalesce(c, F.lit(0)) for c in sizes), F.lit(16))
+    got = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).collect()[0]
+    return got["n"] <= max_rows and (got["b"] or 0) <= max_bytes
+
+
 def restrict(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Rows of ``big`` whose ``on`` value is among ``keys``.
 
@@ -31,7 +50,7 @@ def restrict(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROAD
     twice (size check, join); callers materialise it first when it is costly.
     """
     k = keys.select(on).distinct()
-    if has_at_most(k, max_rows):
+    if broadcastable(k, max_rows):
         return big.join(F.broadcast(k), on, "left_semi")
     return big.join(k, on, "left_semi")
 
@@ -39,6 +58,6 @@ def restrict(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROAD
 def exclude(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Rows of ``big`` whose ``on`` value is not among ``keys`` (size-checked broadcast)."""
     k = keys.select(on).distinct()
-    if has_at_most(k, max_rows):
+    if broadcastable(k, max_rows):
         return big.join(F.broadcast(k), on, "left_anti")
     return big.join(k, on, "left_anti")

@@ -36,7 +36,7 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 
 from quire import schemas
 from quire.functions import packing as kern
-from quire.operators.joins import has_at_most
+from quire.operators.joins import broadcastable, has_at_most
 from quire.session import checkpoint_root, join_path
 
 MIB = 1 << 20
@@ -293,7 +293,7 @@ def assign_parts(
         path = _checkpoint(path.unionByName(step))
 
     starts = path.select("lane", "block", "closes_before", "carry_in")
-    if has_at_most(starts, MAX_BROADCAST_BLOCKS):
+    if broadcastable(starts, MAX_BROADCAST_BLOCKS):
         starts = F.broadcast(starts)
     keyed = rows.join(starts, ["lane", "block"], "left")
     return _assign_blocks(keyed, limit)
@@ -347,6 +347,7 @@ def _assign_blocks(keyed: DataFrame, limit: int) -> DataFrame:
 MAX_WRITE_TASKS = 100_000
 # Largest number of parts whose start keys are shipped to tasks to label rows.
 MAX_SHIPPED_PARTS = 2_000_000
+MAX_SHIPPED_BYTES = 256 << 20
 
 
 def attach_parts(records: DataFrame, assigned: DataFrame, lanes: int = 1) -> DataFrame:
@@ -359,7 +360,8 @@ def attach_parts(records: DataFrame, assigned: DataFrame, lanes: int = 1) -> Dat
     shuffled only once, by the writer. Otherwise the assignment is joined.
     """
     firsts = assigned.groupBy("lane", "part_seq").agg(F.min(F.struct("doc_id", "page_number")).alias("first"))
-    if not has_at_most(firsts, MAX_SHIPPED_PARTS):
+    flat = firsts.select("lane", "part_seq", F.col("first.doc_id").alias("doc_id"))
+    if not broadcastable(flat, MAX_SHIPPED_PARTS, MAX_SHIPPED_BYTES):
         return records.join(assigned, ["doc_id", "page_number"])
     table: dict[int, tuple[list, list]] = {}
     for r in sorted(firsts.collect(), key=lambda r: (r["lane"], r["part_seq"])):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.operators.joins import MAX_BROADCAST_ROWS, has_at_most
+from quire.operators.joins import broadcastable
 from quire.operators.messages import message_bodies
 
 MAX_RETRIES = 3
@@ -138,7 +138,7 @@ def redrive_messages(messages: DataFrame, reports: DataFrame, policies: DataFram
     )
     acked = _acked_deliveries(reports)
     pol = policies.select("queue", "dead_letter_queue", "max_receive_count")
-    if has_at_most(pol, MAX_BROADCAST_ROWS):
+    if broadcastable(pol):
         pol = F.broadcast(pol)
     j = per_msg.join(acked, ["message_id", "receive_count"], "left").join(pol, "queue")
     keep = ~F.coalesce(F.col("acked"), F.lit(False)) & (F.col("receive_count") >= F.col("max_receive_count"))

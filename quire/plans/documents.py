@@ -12,7 +12,7 @@ from quire.operators import ledger as led
 from quire.operators import messages as msg
 from quire.operators import packing as pk
 from quire.operators import pages as pg
-from quire.operators.joins import MAX_BROADCAST_ROWS, has_at_most, materialize, restrict
+from quire.operators.joins import broadcastable, materialize, restrict
 from quire.session import join_path, run_folder
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
@@ -85,7 +85,7 @@ def counts_not_done(objects: DataFrame, ledger: DataFrame) -> DataFrame:
     per-document results are filtered instead, so object bytes never shuffle.
     """
     done = led.done_keys(ledger).distinct()
-    if has_at_most(done, MAX_BROADCAST_ROWS):
+    if broadcastable(done):
         todo = objects.join(F.broadcast(done), "s3_key", "left_anti")
         return pg.count_pages(todo, keep=("bucket",))
     counts = pg.count_pages(objects, keep=("bucket",))

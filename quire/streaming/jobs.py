@@ -21,7 +21,7 @@ from quire.operators import ledger as led
 from quire.operators import messages as msg
 from quire.operators import registry as reg
 from quire.operators import routing as rt
-from quire.operators.joins import MAX_BROADCAST_ROWS, has_at_most
+from quire.operators.joins import broadcastable
 from quire.plans import ingest
 from quire.session import join_path
 from quire.streaming import sinks
@@ -229,7 +229,7 @@ def stream_skip_redelivered(
     """Per key already done, how many deliveries named it again (and were skipped)."""
     work = mf.with_resolved(messages.select("body")).where(F.col("valid")).select(F.explode("keys").alias("s3_key"))
     done = led.done_keys(snapshot).distinct()
-    if has_at_most(done, MAX_BROADCAST_ROWS):
+    if broadcastable(done):
         done = F.broadcast(done)
     counts = work.join(done, "s3_key").groupBy("s3_key").agg(F.count("*").alias("deliveries"))
     return _start(counts, checkpoint, lambda df, epoch: sinks.write_epoch(df, out_dir, epoch), trigger, "update")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import pdf
 from quire.operators import packing as pk
+from quire.operators import pages
 from quire.plans import documents, ingest
 from tests.conftest import sf
 
@@ -79,3 +80,38 @@ def test_ingest_batch_rerun_adds_no_pages(spark, workdir):
     assert registry.count() == registry.select("s3_key").distinct().count()
     events = spark.read.parquet(os.path.join(workdir, "ledger_events")).where(F.col("batch_id") == 0)
     assert events.where(F.col("kind") == "done").count() == sum(r["status"] == "success" for r in outcomes.values())
+
+
+def test_rerun_after_a_crash_before_ledger_events(spark, workdir):
+    """A batch that stopped after writing its parts is completed by a rerun, without doubled pages."""
+    root = sf("sf0.001")
+    objects = spark.read.parquet(f"{root}/source_objects.parquet")
+    # The first attempt got as far as writing parts, then stopped.
+    rows = documents.materialize_split(objects, os.path.join(workdir, "split", "batch_id=0"))
+    records = pages.page_records(pages.pages_of(rows))
+    documents.pack(records, workdir, batch_id=0, limit_bytes=4096)
+    before = pk.read_parts(spark, os.path.join(workdir, "parts")).count()
+    assert not os.path.exists(os.path.join(workdir, "ledger_events"))
+    out = ingest.backfill_inventory(spark, root, out_root=workdir, batch_id=0, limit_bytes=4096, run_ts=RUN)
+    after = pk.read_parts(spark, os.path.join(workdir, "parts"))
+    assert after.count() == after.select("doc_id", "page_number").distinct().count()
+    success = out.where(F.col("status") == "success").agg(F.sum("pages")).collect()[0][0]
+    assert after.count() == success
+    assert before >= after.count() > 0
+    events = spark.read.parquet(os.path.join(workdir, "ledger_events"))
+    assert events.where(F.col("kind") == "done").count() == out.where(F.col("status") == "success").count()
+
+
+def test_pdf_work_runs_on_the_scan_without_moving_bytes(spark, workdir):
+    root = sf("sf0.01")
+    cores = spark.sparkContext.defaultParallelism
+    spread_out = os.path.join(workdir, "objects")
+    spark.read.parquet(f"{root}/source_objects.parquet").repartition(cores * 2).write.parquet(spread_out)
+    objects = spark.read.parquet(spread_out)
+    keys = spark.read.parquet(f"{root}/source_objects.parquet").select("s3_key").limit(50)
+    counted = documents.counts_for(objects, keys)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("MapInArrow"):]
+    # Between the PDF kernel and the object scan there is only the broadcast key filter.
+    assert "Exchange hashpartitioning" not in below.split("FileScan parquet")[0]
+    assert "BroadcastHashJoin" in below

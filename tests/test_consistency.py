@@ -186,3 +186,16 @@ def test_compressed_pages_decompress_to_split_pages(spark):
     packed = {(r["s3_key"], r["page_number"]): r["page_bytes"] for r in documents.compress_pages(spark, root).collect()}
     assert raw.keys() == packed.keys()
     assert all(gzip.decompress(packed[k]) == v for k, v in raw.items())
+
+
+def test_compress_operator_on_split_pages(spark):
+    from quire.operators import pages as pg
+
+    objects = spark.read.parquet(os.path.join(sf("sf0.001"), "source_objects.parquet"))
+    split = pg.split_pages(objects)
+    packed = pg.compress_pages(split).collect()
+    raw = {(r["s3_key"], r["page_number"]): r["page_pdf"] for r in split.collect()}
+    assert len(packed) == len(raw)
+    for r in packed:
+        assert gzip.decompress(r["page_bytes"]) == raw[(r["s3_key"], r["page_number"])]
+        assert r["page_bytes"][4:8] == b"\x00\x00\x00\x00"

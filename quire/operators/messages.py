@@ -41,20 +41,28 @@ def resolved_bodies(messages: DataFrame) -> DataFrame:
     return mf.with_resolved(message_bodies(messages))
 
 
+def work_rows(resolved: DataFrame, *keep: str) -> DataFrame:
+    """One row per (message_id, pos) of resolved bodies; invalid messages give none.
+
+    Invalid messages have null keys and valid keys are never null, so an outer
+    explode followed by a null filter gives exactly the work rows. The filter
+    sits above the generator, which keeps the optimizer from copying the whole
+    key resolution into a pushed-down size check.
+    """
+    x = resolved.select("message_id", *keep, F.posexplode_outer("keys").alias("pos", "s3_key"))
+    return x.where(F.col("s3_key").isNotNull()).select(
+        "message_id", F.col("pos").cast("int").alias("pos"), "s3_key", *keep
+    )
+
+
 def explode_keys(messages: DataFrame) -> DataFrame:
     """One work row per (message_id, pos) of each valid message; duplicates kept."""
-    rb = resolved_bodies(messages).where(F.col("valid"))
-    return rb.select("message_id", F.posexplode("keys").alias("pos", "s3_key")).select(
-        "message_id", F.col("pos").cast("int").alias("pos"), "s3_key"
-    )
+    return work_rows(resolved_bodies(messages))
 
 
 def explode_keys_with_time(messages: DataFrame) -> DataFrame:
     """explode_keys plus the message's earliest delivery time."""
-    rb = resolved_bodies(messages).where(F.col("valid"))
-    return rb.select(
-        "message_id", "first_received", F.posexplode("keys").alias("pos", "s3_key")
-    ).select("message_id", F.col("pos").cast("int").alias("pos"), "s3_key", "first_received")
+    return work_rows(resolved_bodies(messages), "first_received")
 
 
 def requested_keys(messages: DataFrame) -> DataFrame:

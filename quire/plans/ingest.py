@@ -154,7 +154,7 @@ def ingest_messages(
     """
     ts = run_ts if run_ts is not None else run_time()
     resolved = _write(msg.resolved_bodies(messages), out_root, "resolved", batch_id)
-    work = resolved.where(F.col("valid")).select("message_id", F.posexplode("keys").alias("pos", "s3_key"))
+    work = msg.work_rows(resolved)
     outcomes = ingest_keys(
         spark, work.select("s3_key"), objects, snapshot, registry, out_root, batch_id, limit_bytes, lanes, ts
     )

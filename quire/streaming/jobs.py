@@ -21,7 +21,7 @@ from quire.operators import ledger as led
 from quire.operators import messages as msg
 from quire.operators import registry as reg
 from quire.operators import routing as rt
-from quire.operators.joins import broadcastable
+from quire.operators.joins import broadcastable, materialize
 from quire.plans import ingest
 from quire.session import join_path
 from quire.streaming import sinks
@@ -226,17 +226,28 @@ def stream_quarantine_view(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_skip_redelivered(
     messages: DataFrame, snapshot: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
 ):
-    """Per key already done, how many deliveries named it again (and were skipped)."""
-    work = mf.with_resolved(messages.select("body")).where(F.col("valid")).select(F.explode("keys").alias("s3_key"))
-    done = led.done_keys(snapshot).distinct()
-    if broadcastable(done):
-        done = F.broadcast(done)
-    counts = work.join(done, "s3_key").groupBy("s3_key").agg(F.count("*").alias("deliveries"))
-    return _start(counts, checkpoint, lambda df, epoch: sinks.write_epoch(df, out_dir, epoch), trigger, "update")
+    """Per key already done, how many deliveries named it again (and were skipped).
+
+    Counts are additive, so each micro-batch appends its own per-key counts
+    (overwritten if the batch is replayed) and the view sums them; no keyed
+    state is needed. The done keys are materialised once, before the stream
+    starts, and broadcast when their size is proven small.
+    """
+    done = materialize(led.done_keys(snapshot).distinct())
+    small = broadcastable(done)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        resolved = mf.with_resolved(batch.select("body"))
+        work = resolved.select(F.explode_outer("keys").alias("s3_key")).where(F.col("s3_key").isNotNull())
+        hits = work.join(F.broadcast(done) if small else done, "s3_key")
+        sinks.write_epoch(hits.groupBy("s3_key").agg(F.count("*").alias("deliveries")), out_dir, epoch)
+
+    return _start(messages, checkpoint, handle, trigger)
 
 
 def stream_skip_redelivered_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.latest(sinks.read_log(spark, out_dir, "s3_key string, deliveries bigint"), ["s3_key"])
+    log = sinks.read_log(spark, out_dir, "s3_key string, deliveries bigint")
+    return log.groupBy("s3_key").agg(F.sum("deliveries").alias("deliveries"))
 
 
 # -- routing ---------------------------------------------------------------

@@ -36,7 +36,7 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 
 from quire import schemas
 from quire.functions import packing as kern
-from quire.operators.joins import broadcastable, has_at_most
+from quire.operators.joins import broadcastable
 from quire.session import checkpoint_root, join_path
 
 MIB = 1 << 20
@@ -172,7 +172,7 @@ def assign_parts(
         (F.col("offset") + F.col("local_start")).alias("start"),
         F.floor((F.col("offset") + F.col("local_start")) / F.lit(width)).cast("bigint").alias("block"),
     )
-    rows = _checkpoint(rows)
+    # rows derive deterministically from the checkpointed prefixes; no second checkpoint.
 
     def pieces_of_block(key, pdf):
         pdf = pdf.sort_values("start")
@@ -199,12 +199,12 @@ def assign_parts(
         "next_block",
         F.when(F.col("end_offset") < F.col("lane_total"), F.floor(F.col("end_offset") / F.lit(width)).cast("bigint")),
     )
-    pieces = _checkpoint(pieces)
-
-    if has_at_most(pieces, driver_pieces):
-        starts = _walk_small(spark, pieces)
+    small = pieces.select("lane", "block", "lo", "hi", "closes", "out_carry").limit(driver_pieces + 1).collect()
+    if len(small) <= driver_pieces:
+        starts = _walk_small(spark, small)
         keyed = rows.join(F.broadcast(starts), ["lane", "block"], "left")
         return _assign_blocks(keyed, limit)
+    pieces = _checkpoint(pieces)
 
     # Successor of each piece: the piece of the next block holding its carry.
     queries = pieces.where(F.col("next_block").isNotNull() & (F.col("out_carry") >= 0)).select(
@@ -299,10 +299,10 @@ def assign_parts(
     return _assign_blocks(keyed, limit)
 
 
-def _walk_small(spark, pieces: DataFrame) -> DataFrame:
-    """Resolve block carries by walking a small pieces table in order on the driver."""
+def _walk_small(spark, pieces: list) -> DataFrame:
+    """Resolve block carries by walking a small, collected pieces table in order on the driver."""
     by_block: dict = {}
-    for r in pieces.select("lane", "block", "lo", "hi", "closes", "out_carry").collect():
+    for r in pieces:
         by_block.setdefault((r["lane"], r["block"]), []).append((r["lo"], r["hi"], r["closes"], r["out_carry"]))
     starts = []
     lane_state: dict = {}
@@ -350,7 +350,7 @@ MAX_SHIPPED_PARTS = 2_000_000
 MAX_SHIPPED_BYTES = 256 << 20
 
 
-def attach_parts(records: DataFrame, assigned: DataFrame, lanes: int = 1) -> DataFrame:
+def attach_parts(records: DataFrame, assigned: DataFrame, lanes: int = 1) -> tuple[DataFrame, int]:
     """Page records with lane and part_seq from an assignment.
 
     A part is a contiguous run of (doc_id, page_number) within its lane, so
@@ -358,13 +358,15 @@ def attach_parts(records: DataFrame, assigned: DataFrame, lanes: int = 1) -> Dat
     size-checked) their first keys are shipped to the tasks and each record
     finds its part by binary search where it is read, so the payload is
     shuffled only once, by the writer. Otherwise the assignment is joined.
+    Returns the labelled records and the number of parts.
     """
     firsts = assigned.groupBy("lane", "part_seq").agg(F.min(F.struct("doc_id", "page_number")).alias("first"))
     flat = firsts.select("lane", "part_seq", F.col("first.doc_id").alias("doc_id"))
     if not broadcastable(flat, MAX_SHIPPED_PARTS, MAX_SHIPPED_BYTES):
-        return records.join(assigned, ["doc_id", "page_number"])
+        return records.join(assigned, ["doc_id", "page_number"]), part_count(assigned)
     table: dict[int, tuple[list, list]] = {}
-    for r in sorted(firsts.collect(), key=lambda r: (r["lane"], r["part_seq"])):
+    collected = firsts.collect()
+    for r in sorted(collected, key=lambda r: (r["lane"], r["part_seq"])):
         keys, seqs = table.setdefault(r["lane"], ([], []))
         keys.append((r["first"]["doc_id"], r["first"]["page_number"]))
         seqs.append(r["part_seq"])
@@ -384,7 +386,7 @@ def attach_parts(records: DataFrame, assigned: DataFrame, lanes: int = 1) -> Dat
             yield pdf.drop(columns=["_lane"]).assign(lane=lane_ids.astype(np.int32), part_seq=seqs)
 
     with_lane = records.withColumn("_lane", lane_of(F.col("doc_id"), lanes))
-    return with_lane.mapInPandas(label, out_schema)
+    return with_lane.mapInPandas(label, out_schema), len(collected)
 
 
 def part_count(assigned: DataFrame) -> int:

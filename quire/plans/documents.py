@@ -138,8 +138,8 @@ def pack(
 ) -> str:
     """Assign parts to page records and write one file per part; returns the batch folder."""
     parts = materialize(pk.assign_parts(pk.estimate_sizes(records, row_overhead), limit_bytes, lanes))
-    labelled = pk.attach_parts(records, parts, lanes)
-    return pk.write_parts(labelled, join_path(out_dir, "parts"), batch_id, pk.part_count(parts))
+    labelled, count = pk.attach_parts(records, parts, lanes)
+    return pk.write_parts(labelled, join_path(out_dir, "parts"), batch_id, count)
 
 
 def write_parts(

@@ -100,9 +100,8 @@ def ingest_keys(
     if page_total > 0:
         records = pg.page_records(pg.pages_of(rows))
         parts = materialize(pk.assign_parts(pk.estimate_sizes(records), limit_bytes, lanes))
-        parts_dir = pk.write_parts(
-            pk.attach_parts(records, parts, lanes), join_path(out_root, "parts"), batch_id, pk.part_count(parts)
-        )
+        labelled, count = pk.attach_parts(records, parts, lanes)
+        parts_dir = pk.write_parts(labelled, join_path(out_root, "parts"), batch_id, count)
         part_keys = _part_keys(spark, parts_dir)
     else:
         # Nothing to pack: no part folder is written for this batch.

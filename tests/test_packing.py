@@ -73,5 +73,7 @@ def test_attach_parts_matches_join(spark, lanes):
     records = df.withColumn("s3_source", df.doc_id).withColumn("page_bytes", df.doc_id.cast("binary"))
     assigned = pk.assign_parts(df, 900, lanes=lanes, partitions=3)
     want = sorted((r["doc_id"], r["page_number"], r["lane"], r["part_seq"]) for r in assigned.collect())
-    got = sorted((r["doc_id"], r["page_number"], r["lane"], r["part_seq"]) for r in pk.attach_parts(records, assigned, lanes).collect())
+    labelled, count = pk.attach_parts(records, assigned, lanes)
+    got = sorted((r["doc_id"], r["page_number"], r["lane"], r["part_seq"]) for r in labelled.collect())
+    assert count == len({(w[2], w[3]) for w in want})
     assert got == want

@@ -21,11 +21,6 @@ def materialize(df: DataFrame) -> DataFrame:
 MAX_BROADCAST_BYTES = 128 << 20
 
 
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when df has no more than ``rows`` rows (reads at most rows + 1)."""
-    return df.limit(rows + 1).count() <= rows
-
-
 def broadcastable(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """True when df is proven small: at most ``max_rows`` rows and ``max_bytes`` of string data.
 
@@ -53,11 +48,3 @@ def restrict(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROAD
     if broadcastable(k, max_rows):
         return big.join(F.broadcast(k), on, "left_semi")
     return big.join(k, on, "left_semi")
-
-
-def exclude(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Rows of ``big`` whose ``on`` value is not among ``keys`` (size-checked broadcast)."""
-    k = keys.select(on).distinct()
-    if broadcastable(k, max_rows):
-        return big.join(F.broadcast(k), on, "left_anti")
-    return big.join(k, on, "left_anti")

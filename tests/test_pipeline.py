@@ -115,3 +115,21 @@ def test_pdf_work_runs_on_the_scan_without_moving_bytes(spark, workdir):
     # Between the PDF kernel and the object scan there is only the broadcast key filter.
     assert "Exchange hashpartitioning" not in below.split("FileScan parquet")[0]
     assert "BroadcastHashJoin" in below
+
+
+def test_manifest_lines_are_raw_utf8_and_appended(spark, workdir):
+    import glob as globmod
+
+    records = spark.createDataFrame(
+        [("archivo/año/受領.pdf", 0, "s3://b/x", b"\x1f\x8b"), ("plain.pdf", 2, "s3://b/y", b"\x1f\x8b")],
+        "doc_id string, page_number bigint, s3_source string, page_bytes binary",
+    )
+    lines = documents.manifest_lines(records, F.lit("2026-12-01T00:00:00Z").cast("timestamp"))
+    target = os.path.join(workdir, "manifest")
+    for run in ("run=a", "run=b"):
+        lines.write.mode("append").option("ignoreNullFields", "false").json(os.path.join(target, run))
+    raw = b"".join(open(f, "rb").read() for f in globmod.glob(os.path.join(target, "*", "*.json")))
+    assert "archivo/año/受領.pdf".encode("utf-8") in raw and b"\\u" not in raw
+    assert raw.count(b"\n") == 4
+    got = sorted((r["s3_key"], r["page"], r["ts"]) for r in spark.read.json(os.path.join(target, "run=a")).collect())
+    assert got == [("archivo/año/受領.pdf", 1, "2026-12-01T00:00:00.000000Z"), ("plain.pdf", 3, "2026-12-01T00:00:00.000000Z")]

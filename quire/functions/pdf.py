@@ -583,7 +583,7 @@ def single_page_pdf(doc: Document, leaf: tuple) -> bytes:
         if k not in page and k in inherited:
             page[Name(k)] = inherited[k]
     page[Name("Type")] = Name("Page")
-    cut = doc.tree_refs - ({ref} if isinstance(ref, Ref) else set())
+    tree = doc.tree_refs
     numbers: dict = {}
     if isinstance(ref, Ref):
         numbers[ref] = 3
@@ -592,7 +592,7 @@ def single_page_pdf(doc: Document, leaf: tuple) -> bytes:
 
     def visit(v):
         if isinstance(v, Ref):
-            if v in cut:
+            if v in tree and v != ref:
                 return None
             num = numbers.get(v)
             if num is None:

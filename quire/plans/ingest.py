@@ -7,8 +7,8 @@ One batch does, in this order:
 3. split and gzip the remaining documents once, writing the raw split rows;
 4. pack the pages into size-bounded parts and write one file per part;
 5. register new parts (insert-only) and write one notification per part;
-6. write dead letters and due retries;
-7. append ledger events for every processed key -- last, after the parts.
+6. write dead letters and due retries (message batches);
+7. append ledger events for every processed key -- last, after everything else.
 
 Every output lives under ``{out_root}/{table}/batch_id=N`` and a replay of
 batch N overwrites exactly its own folders, reading only earlier batches of
@@ -78,10 +78,13 @@ def ingest_keys(
     limit_bytes: int = pk.DEFAULT_LIMIT,
     lanes: int = 1,
     run_ts: Column | None = None,
+    write_events: bool = True,
 ) -> DataFrame:
     """Ingest a set of keys; returns one outcome per distinct key.
 
-    Writes parts, registry additions, outbox and ledger events for this batch.
+    Writes parts, registry additions and outbox for this batch, then its
+    ledger events (unless ``write_events`` is false, when the caller commits
+    them last with ``commit_events``).
     """
     ts = run_ts if run_ts is not None else run_time()
     k = _write(keys.select("s3_key").distinct(), out_root, "keys", batch_id)
@@ -112,10 +115,16 @@ def ingest_keys(
     _write(reg.register_parts(part_keys, existing, ts), out_root, "registry", batch_id)
     _write(reg.notify_parts(part_keys).select("body"), out_root, "outbox", batch_id)
 
-    _write(led.events_from_outcomes(outcomes, ts), out_root, "ledger_events", batch_id)
+    if write_events:
+        commit_events(outcomes, out_root, batch_id, ts)
     return outcomes
 
 
+def commit_events(outcomes: DataFrame, out_root: str, batch_id: int, ts: Column) -> None:
+    """Append the batch's ledger events: the last write of a batch, after its parts."""
+    _write(led.events_from_outcomes(outcomes, ts), out_root, "ledger_events", batch_id)
+
+
 def _part_keys(spark: SparkSession, parts_dir: str) -> DataFrame:
     """Part keys of a written batch: the folder of each part file."""
     try:
@@ -155,7 +164,8 @@ def ingest_messages(
     resolved = _write(msg.resolved_bodies(messages), out_root, "resolved", batch_id)
     work = msg.work_rows(resolved)
     outcomes = ingest_keys(
-        spark, work.select("s3_key"), objects, snapshot, registry, out_root, batch_id, limit_bytes, lanes, ts
+        spark, work.select("s3_key"), objects, snapshot, registry, out_root, batch_id, limit_bytes, lanes, ts,
+        write_events=False,
     )
 
     deliveries = messages.select("message_id", rt.delivery_count().alias("receive_count")).distinct()
@@ -183,6 +193,7 @@ def ingest_messages(
         (ts + F.make_interval(secs=F.lit(rt.BACKOFF_SECONDS))).alias("eligible_at"),
     )
     _write(retries, out_root, "retries", batch_id)
+    commit_events(outcomes, out_root, batch_id, ts)
     return outcomes
 
 

@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.session import checkpoint_root
+from quire.session import run_folder
 
 # Largest row count we broadcast for a key list (keys are short strings).
 MAX_BROADCAST_ROWS = 500_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint df to the shared checkpoint folder: computed once, lineage cut."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write df once as a Parquet table in the shared checkpoint folder and read it back.
+
+    The result is computed exactly once (an eager RDD checkpoint would compute
+    it twice), later stages read it instead of recomputing its lineage, and a
+    lost executor costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # Largest estimated payload of a broadcast side, in bytes.

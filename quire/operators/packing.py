@@ -19,8 +19,8 @@ exactly, without sending a lane's rows through one task:
 4. Each block assigns its rows' part numbers independently.
 
 Only per-partition totals (one row per range partition and lane) reach the
-driver. Every intermediate table is checkpointed to the shared checkpoint
-folder, so lineage stays short and lost executors recompute little.
+driver. Intermediate tables are written once to the shared checkpoint folder
+and read back, so lineage stays short and lost executors recompute little.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 
 from quire import schemas
 from quire.functions import packing as kern
-from quire.operators.joins import broadcastable
-from quire.session import checkpoint_root, join_path
+from quire.operators.joins import broadcastable, materialize
+from quire.session import join_path
 
 MIB = 1 << 20
 DEFAULT_LIMIT = 128 * MIB
@@ -94,8 +94,7 @@ def _prefix_rows(batches):
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "packing")
 
 
 def assign_parts(

@@ -34,6 +34,7 @@ from quire.operators import registry as reg
 from quire.operators import routing as rt
 from quire.operators.joins import materialize, restrict
 from quire.plans.documents import materialize_split
+from quire.sources.objects import ObjectStore, fetch_objects
 from quire.session import join_path, run_folder
 
 
@@ -70,7 +71,7 @@ def _write(df: DataFrame, out_root: str, table: str, batch_id: int) -> DataFrame
 def ingest_keys(
     spark: SparkSession,
     keys: DataFrame,
-    objects: DataFrame,
+    objects: DataFrame | ObjectStore,
     snapshot: DataFrame,
     registry: DataFrame,
     out_root: str,
@@ -82,7 +83,10 @@ def ingest_keys(
 ) -> DataFrame:
     """Ingest a set of keys; returns one outcome per distinct key.
 
-    Writes parts, registry additions and outbox for this batch, then its
+    ``objects`` is either a table of stored objects (s3_key, bucket, content),
+    which is scanned with the requested keys broadcast into the scan when the
+    key list is small, or an ``ObjectStore``, from which only the requested
+    keys are read. Writes parts, registry additions and outbox for this batch, then its
     ledger events (unless ``write_events`` is false, when the caller commits
     them last with ``commit_events``).
     """
@@ -95,8 +99,20 @@ def ingest_keys(
     todo = k.join(skipped, "s3_key", "left_anti")
 
     split_root = batch_dir(out_root, "split", batch_id)
-    rows = materialize_split(restrict(objects, todo, "s3_key"), split_root)
-    statuses = pg.statuses_of(rows)
+    if isinstance(objects, ObjectStore):
+        # Read only the requested objects, key by key, on the executors.
+        fetched = materialize(fetch_objects(todo, objects.prefix), "fetched")
+        present = fetched.where(F.col("content").isNotNull()).select(
+            "s3_key", F.lit(objects.bucket).alias("bucket"), "content"
+        )
+        rows = materialize_split(present, split_root)
+        unread = fetched.where(F.col("found") & F.col("content").isNull()).select(
+            "s3_key", F.lit(objects.bucket).alias("bucket"), F.lit(None).cast("bigint").alias("total_pages"), "error"
+        )
+        statuses = pg.statuses_of(rows).unionByName(unread)
+    else:
+        rows = materialize_split(restrict(objects, todo, "s3_key"), split_root)
+        statuses = pg.statuses_of(rows)
     outcomes = _write(pg.outcomes_from_counts(k, skipped, statuses), out_root, "outcomes", batch_id)
 
     page_total = statuses.agg(F.sum("total_pages")).collect()[0][0] or 0
@@ -144,7 +160,7 @@ _REGISTRY_SCHEMA = "s3_key string, status string, timestamp bigint"
 def ingest_messages(
     spark: SparkSession,
     messages: DataFrame,
-    objects: DataFrame,
+    objects: DataFrame | ObjectStore,
     snapshot: DataFrame,
     registry: DataFrame,
     out_root: str,
@@ -204,12 +220,16 @@ def ingest_batch(
     batch_id: int = 0,
     limit_bytes: int = pk.DEFAULT_LIMIT,
     run_ts: str | None = None,
+    store: ObjectStore | None = None,
 ) -> DataFrame:
-    """Ingest the work_messages table as one batch; one outcome per distinct key."""
+    """Ingest the work_messages table as one batch; one outcome per distinct key.
+
+    Objects come from the source_objects table, or from ``store`` when given.
+    """
     return ingest_messages(
         spark,
         sources.read_messages(spark, root),
-        sources.read_source_objects(spark, root),
+        store or sources.read_source_objects(spark, root),
         sources.read_ledger_snapshot(spark, root),
         sources.read_part_registry(spark, root),
         out_root or run_folder(spark, "ingest"),
@@ -226,13 +246,17 @@ def backfill_inventory(
     batch_id: int = 0,
     limit_bytes: int = pk.DEFAULT_LIMIT,
     run_ts: str | None = None,
+    store: ObjectStore | None = None,
 ) -> DataFrame:
-    """Ingest every key of the object listing (bucket ignored); one outcome per key."""
+    """Ingest every key of the object listing (bucket ignored); one outcome per key.
+
+    Objects come from the source_objects table, or from ``store`` when given.
+    """
     listing = sources.read_inventory(spark, root).select(F.col("key").alias("s3_key"))
     return ingest_keys(
         spark,
         listing,
-        sources.read_source_objects(spark, root),
+        store or sources.read_source_objects(spark, root),
         sources.read_ledger_snapshot(spark, root),
         sources.read_part_registry(spark, root),
         out_root or run_folder(spark, "backfill"),

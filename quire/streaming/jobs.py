@@ -23,6 +23,7 @@ from quire.operators import registry as reg
 from quire.operators import routing as rt
 from quire.operators.joins import broadcastable, materialize
 from quire.plans import ingest
+from quire.sources.objects import ObjectStore
 from quire.session import join_path
 from quire.streaming import sinks
 
@@ -43,7 +44,7 @@ def _start(df: DataFrame, checkpoint: str, handler, trigger: dict | None, mode:
 def ingest_stream(
     spark: SparkSession,
     messages: DataFrame,
-    objects: DataFrame,
+    objects: DataFrame | ObjectStore,
     snapshot: DataFrame,
     registry: DataFrame,
     out_root: str,
@@ -55,6 +56,8 @@ def ingest_stream(
 
     The micro-batch id is the batch id, so a replayed micro-batch overwrites
     its own outputs, and keys done in earlier micro-batches are skipped.
+    ``objects`` is a table of stored objects or an ``ObjectStore`` from which
+    only each micro-batch's requested keys are read.
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:

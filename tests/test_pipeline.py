@@ -133,3 +133,39 @@ def test_manifest_lines_are_raw_utf8_and_appended(spark, workdir):
     assert raw.count(b"\n") == 4
     got = sorted((r["s3_key"], r["page"], r["ts"]) for r in spark.read.json(os.path.join(target, "run=a")).collect())
     assert got == [("archivo/año/受領.pdf", 1, "2026-12-01T00:00:00.000000Z"), ("plain.pdf", 3, "2026-12-01T00:00:00.000000Z")]
+
+
+def test_ingest_from_an_object_store_reads_requested_keys(spark, workdir):
+    from quire.sources.objects import ObjectStore
+    from tests import pdfs
+
+    store = os.path.join(workdir, "store")
+    # made-up documents for the test
+    docs = {"in/a.pdf": pdfs.simple(["a1", "a2"]), "in/b c.pdf": pdfs.nested(), "in/bad.pdf": b"<html>oops</html>",
+            "in/zero.pdf": pdfs.zero_pages(), "other/unrequested.pdf": pdfs.simple(["x"])}
+    for rel, data in docs.items():
+        os.makedirs(os.path.dirname(os.path.join(store, rel)), exist_ok=True)
+        with open(os.path.join(store, rel), "wb") as f:
+            f.write(data)
+    msgs = spark.createDataFrame(
+        [("m1", "q", '{"s3_keys": ["in/a.pdf", "in/b c.pdf", "in/a.pdf"]}', 1),
+         ("m2", "q", '{"s3_key": "in/bad.pdf"}', 3), ("m3", "q", "in/zero.pdf", 1), ("m4", "q", '{"key": "in/none.pdf"}', 1)],
+        "message_id string, queue string, body string, receive_count int",
+    ).withColumn("sent_at", F.current_timestamp()).withColumn("received_at", F.current_timestamp())
+    empty_ledger = spark.createDataFrame([], "s3_key string, status string, attempts bigint, pages_processed bigint, "
+                                             "total_pages bigint, last_error string, last_updated timestamp")
+    empty_registry = spark.createDataFrame([], "s3_key string, status string, timestamp bigint")
+    out = os.path.join(workdir, "out")
+    outcomes = ingest.ingest_messages(spark, msgs, ObjectStore(store, "docs"), empty_ledger, empty_registry, out,
+                                      run_ts=ingest.run_time(RUN))
+    got = {r["s3_key"]: (r["status"], r["pages"]) for r in outcomes.collect()}
+    assert got == {"in/a.pdf": ("success", 2), "in/b c.pdf": ("success", 3), "in/bad.pdf": ("failed", None),
+                   "in/zero.pdf": ("success", 0), "in/none.pdf": ("failed", None)}
+    written = pk.read_parts(spark, os.path.join(out, "parts"))
+    assert sorted((r["doc_id"], r["page_number"], r["s3_source"]) for r in written.collect()) == [
+        ("in/a.pdf", 0, "s3://docs/in/a.pdf"), ("in/a.pdf", 1, "s3://docs/in/a.pdf"),
+        ("in/b c.pdf", 0, "s3://docs/in/b c.pdf"), ("in/b c.pdf", 1, "s3://docs/in/b c.pdf"),
+        ("in/b c.pdf", 2, "s3://docs/in/b c.pdf"),
+    ]
+    dead = spark.read.parquet(os.path.join(out, "dead_letters")).collect()
+    assert [(r["message_id"], r["failed_keys"]) for r in dead] == [("m2", ["in/bad.pdf"])]

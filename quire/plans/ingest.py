@@ -23,7 +23,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from quire import sources
 from quire.operators import ledger as led
@@ -35,6 +34,7 @@ from quire.operators import routing as rt
 from quire.operators.joins import materialize, restrict
 from quire.plans.documents import materialize_split
 from quire.sources.objects import ObjectStore, fetch_objects
+from quire.sources.tables import read_batches
 from quire.session import join_path, run_folder
 
 
@@ -51,15 +51,8 @@ def batch_dir(out_root: str, table: str, batch_id: int) -> str:
 
 def earlier(spark: SparkSession, out_root: str, table: str, batch_id: int, schema: str) -> DataFrame:
     """Rows earlier batches wrote to one of this job's own tables (empty if none)."""
-    path = join_path(out_root, table)
-    try:
-        df = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
-        df.schema  # resolves the path now, so a missing folder is caught here
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
-    return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+    written = read_batches(spark, join_path(out_root, table), schema)
+    return written.where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def _write(df: DataFrame, out_root: str, table: str, batch_id: int) -> DataFrame:
@@ -143,13 +136,7 @@ def commit_events(outcomes: DataFrame, out_root: str, batch_id: int, ts: Column)
 
 def _part_keys(spark: SparkSession, parts_dir: str) -> DataFrame:
     """Part keys of a written batch: the folder of each part file."""
-    try:
-        files = pk.read_parts(spark, parts_dir).select("part_key").distinct()
-        files.schema
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], "s3_key string")
+    files = pk.read_parts(spark, parts_dir).select("part_key").distinct()
     return files.select(F.regexp_replace("part_key", "/[^/]*$", "").alias("s3_key")).distinct()
 
 

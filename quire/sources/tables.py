@@ -7,6 +7,7 @@ pruning and filters still reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quire import schemas
@@ -66,3 +67,18 @@ def read_page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def read_redrive_policies(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "redrive_policies")
+
+
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Rows of a table written batch by batch under ``folder/batch_id=N``, with batch_id.
+
+    Empty when nothing has been written yet.
+    """
+    try:
+        df = spark.read.schema(f"{schema}, batch_id bigint").parquet(folder)
+        df.schema  # resolves the folder now, so a missing one is caught here
+        return df
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")

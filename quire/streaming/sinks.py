@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.session import join_path
+from quire.sources.tables import read_batches
 
 
 def write_epoch(df: DataFrame, table_dir: str, epoch_id: int) -> None:
@@ -16,14 +16,7 @@ def write_epoch(df: DataFrame, table_dir: str, epoch_id: int) -> None:
 
 def read_log(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """All rows of an epoch log with their batch_id (empty if nothing was written)."""
-    try:
-        df = spark.read.schema(f"{schema}, batch_id bigint").parquet(table_dir)
-        df.schema
-        return df
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    return read_batches(spark, table_dir, schema)
 
 
 def latest(log: DataFrame, keys: list[str]) -> DataFrame:

@@ -80,16 +80,18 @@ def counts_for(objects: DataFrame, keys: DataFrame) -> DataFrame:
 def counts_not_done(objects: DataFrame, ledger: DataFrame) -> DataFrame:
     """Page counts (with bucket) of stored documents that are not done.
 
-    A bounded done set is broadcast and removed before any bytes are parsed.
-    Otherwise every document is counted where it is stored and the small
-    per-document results are filtered instead, so object bytes never shuffle.
+    Object bytes never shuffle. In order of preference: the done set is
+    broadcast into the object scan; else the not-done keys (found by a join
+    on keys alone) are broadcast; else every document is counted where it is
+    stored and the small per-document results are filtered.
     """
     done = led.done_keys(ledger).distinct()
     if broadcastable(done):
-        todo = objects.join(F.broadcast(done), "s3_key", "left_anti")
-        return pg.count_pages(todo, keep=("bucket",))
-    counts = pg.count_pages(objects, keep=("bucket",))
-    return counts.join(done, "s3_key", "left_anti")
+        return pg.count_pages(objects.join(F.broadcast(done), "s3_key", "left_anti"), keep=("bucket",))
+    todo = materialize(objects.select("s3_key").join(done, "s3_key", "left_anti"), "todo")
+    if broadcastable(todo):
+        return pg.count_pages(objects.join(F.broadcast(todo), "s3_key", "left_semi"), keep=("bucket",))
+    return pg.count_pages(objects, keep=("bucket",)).join(done, "s3_key", "left_anti")
 
 
 def pages_by_source(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@ import gzip
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from quire.functions import pdf
@@ -169,3 +170,21 @@ def test_ingest_from_an_object_store_reads_requested_keys(spark, workdir):
     ]
     dead = spark.read.parquet(os.path.join(out, "dead_letters")).collect()
     assert [(r["message_id"], r["failed_keys"]) for r in dead] == [("m2", ["in/bad.pdf"])]
+
+
+@pytest.mark.parametrize("strategy", [0, 1, 2])
+def test_counts_not_done_same_for_every_strategy(spark, strategy, monkeypatch):
+    """Broadcast done keys, broadcast not-done keys, or count everything: same result."""
+    root = sf("sf0.01")
+    objects = spark.read.parquet(f"{root}/source_objects.parquet")
+    ledger = spark.read.parquet(f"{root}/ledger_snapshot.parquet")
+    want = sorted(map(tuple, documents.counts_not_done(objects, ledger).collect()))
+    calls = []
+
+    def choose(df, *args, **kwargs):
+        calls.append(1)
+        return len(calls) == strategy + 1
+
+    monkeypatch.setattr(documents, "broadcastable", choose)
+    got = sorted(map(tuple, documents.counts_not_done(objects, ledger).collect()))
+    assert got == want

@@ -188,3 +188,21 @@ def test_counts_not_done_same_for_every_strategy(spark, strategy, monkeypatch):
     monkeypatch.setattr(documents, "broadcastable", choose)
     got = sorted(map(tuple, documents.counts_not_done(objects, ledger).collect()))
     assert got == want
+
+
+def test_batch_of_only_invalid_messages(spark, workdir):
+    msgs = spark.createDataFrame(
+        [("m1", "q", "", 1), ("m2", "q", "[1]", 1), ("m3", "q", '{"s3_key": 7}', 2), ("m3", "q", '{"s3_key": 7}', 3)],
+        "message_id string, queue string, body string, receive_count int",
+    ).withColumn("sent_at", F.current_timestamp()).withColumn("received_at", F.current_timestamp())
+    root = sf("sf0.001")
+    outcomes = ingest.ingest_messages(
+        spark, msgs, spark.read.parquet(f"{root}/source_objects.parquet"),
+        spark.read.parquet(f"{root}/ledger_snapshot.parquet"), spark.read.parquet(f"{root}/part_registry.parquet"),
+        workdir, run_ts=ingest.run_time(RUN),
+    )
+    assert outcomes.count() == 0
+    dead = sorted((r["message_id"], r["reason"], r["failed_keys"]) for r in spark.read.parquet(os.path.join(workdir, "dead_letters")).collect())
+    assert dead == [("m1", "invalid_message", []), ("m2", "invalid_message", []), ("m3", "invalid_message", [])]
+    assert not os.path.exists(os.path.join(workdir, "parts"))
+    assert spark.read.parquet(os.path.join(workdir, "ledger_events")).count() == 0

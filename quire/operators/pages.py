@@ -1,7 +1,8 @@
 """Page jobs: count, split, compress and describe the pages of stored documents.
 
 The PDF work runs in Arrow-batched Python tasks (``mapInArrow``) directly on
-the partitions that hold the object bytes, so the bytes are never shuffled.
+the partitions that hold the object bytes, so large inputs are processed where
+they are read (only an input with fewer partitions than cores is spread first).
 Only the small per-document results and the page rows leave those tasks.
 """
 

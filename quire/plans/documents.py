@@ -73,14 +73,14 @@ def page_size_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def counts_for(objects: DataFrame, keys: DataFrame) -> DataFrame:
-    """Page counts of the objects whose key is among ``keys`` (bytes never shuffled)."""
+    """Page counts of the objects whose key is among ``keys`` (a small key list is broadcast into the scan)."""
     return pg.count_pages(restrict(objects, keys, "s3_key"), keep=("bucket",))
 
 
 def counts_not_done(objects: DataFrame, ledger: DataFrame) -> DataFrame:
     """Page counts (with bucket) of stored documents that are not done.
 
-    Object bytes never shuffle. In order of preference: the done set is
+    Object bytes are not shuffled to find them. In order of preference: the done set is
     broadcast into the object scan; else the not-done keys (found by a join
     on keys alone) are broadcast; else every document is counted where it is
     stored and the small per-document results are filtered.

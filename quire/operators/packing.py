@@ -371,21 +371,29 @@ def attach_parts(records: DataFrame, assigned: DataFrame, lanes: int = 1) -> tup
         seqs.append(r["part_seq"])
     shipped = records.sparkSession.sparkContext.broadcast(table)
     out_schema = StructType(list(records.schema.fields)).add("lane", IntegerType()).add("part_seq", LongType())
+    names = list(records.columns)
 
     def label(batches):
         import bisect
 
+        import pyarrow as pa
+
         parts = shipped.value
-        for pdf in batches:
-            lane_ids = pdf["_lane"].to_numpy()
-            seqs = np.empty(len(pdf), dtype=np.int64)
-            for i, (doc, page, lane) in enumerate(zip(pdf["doc_id"], pdf["page_number"], lane_ids)):
-                keys, nums = parts[int(lane)]
-                seqs[i] = nums[bisect.bisect_right(keys, (doc, int(page))) - 1]
-            yield pdf.drop(columns=["_lane"]).assign(lane=lane_ids.astype(np.int32), part_seq=seqs)
+        for batch in batches:
+            # Only the key columns are read in Python; the payload column is passed on as it is.
+            docs = batch.column("doc_id").to_pylist()
+            nums = batch.column("page_number").to_pylist()
+            lanes_col = batch.column("_lane").to_pylist()
+            seqs = []
+            for doc, page, lane in zip(docs, nums, lanes_col):
+                keys, seq_of = parts[lane]
+                seqs.append(seq_of[bisect.bisect_right(keys, (doc, page)) - 1])
+            cols = [batch.column(n) for n in names]
+            cols += [pa.array(lanes_col, pa.int32()), pa.array(seqs, pa.int64())]
+            yield pa.RecordBatch.from_arrays(cols, names=[*names, "lane", "part_seq"])
 
     with_lane = records.withColumn("_lane", lane_of(F.col("doc_id"), lanes))
-    return with_lane.mapInPandas(label, out_schema), len(collected)
+    return with_lane.mapInArrow(label, out_schema), len(collected)
 
 
 def part_count(assigned: DataFrame) -> int:

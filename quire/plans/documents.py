@@ -180,11 +180,15 @@ def pack_parts(
 
 
 def manifest_lines(records: DataFrame, run_ts) -> DataFrame:
-    """One manifest entry per page record: key, 1-based page and the run time."""
+    """One manifest entry per page record: key, 1-based page and the run time.
+
+    The time is written as UTC ISO-8601 with microseconds and a 'Z' suffix,
+    whatever the session time zone.
+    """
     return records.select(
         F.col("doc_id").alias("s3_key"),
         (F.col("page_number") + 1).cast("bigint").alias("page"),
-        F.date_format(run_ts, ISO_MICROS).alias("ts"),
+        F.date_format(F.to_utc_timestamp(run_ts, F.current_timezone()), ISO_MICROS).alias("ts"),
     )
 
 

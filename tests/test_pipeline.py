@@ -206,3 +206,14 @@ def test_batch_of_only_invalid_messages(spark, workdir):
     assert dead == [("m1", "invalid_message", []), ("m2", "invalid_message", []), ("m3", "invalid_message", [])]
     assert not os.path.exists(os.path.join(workdir, "parts"))
     assert spark.read.parquet(os.path.join(workdir, "ledger_events")).count() == 0
+
+
+def test_manifest_time_is_utc_in_any_session_zone(spark):
+    records = spark.createDataFrame([("a.pdf", 0, "s3://b/a.pdf", b"")], "doc_id string, page_number bigint, s3_source string, page_bytes binary")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = documents.manifest_lines(records, F.lit("2026-12-01T00:00:00Z").cast("timestamp")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got[0]["ts"] == "2026-12-01T00:00:00.000000Z"

@@ -76,6 +76,28 @@ def alias_keys(sub: Column, typ: Column) -> Column:
     )
 
 
+# SQL for one alias value ({sub}, a VARIANT) of type name {typ}: 'absent' when
+# missing or falsy, 'keys' for a non-empty string or list of strings, else 'bad'.
+_ALIAS_STATE_SQL = """CASE
+  WHEN {sub} IS NULL OR {typ} = 'VOID' THEN 'absent'
+  WHEN {typ} = 'STRING' THEN IF(length(try_variant_get({sub}, '$', 'string')) > 0, 'keys', 'absent')
+  WHEN {typ} LIKE 'ARRAY%' THEN CASE
+    WHEN size(try_variant_get({sub}, '$', 'array<variant>')) = 0 THEN 'absent'
+    WHEN {typ} = 'ARRAY<STRING>' AND NOT exists(try_variant_get({sub}, '$', 'array<string>'), x -> x IS NULL)
+      THEN 'keys'
+    ELSE 'bad' END
+  WHEN {typ} LIKE 'OBJECT%' THEN IF({typ} = 'OBJECT<>', 'absent', 'bad')
+  WHEN {typ} = 'BOOLEAN' THEN IF(try_variant_get({sub}, '$', 'boolean'), 'bad', 'absent')
+  WHEN try_variant_get({sub}, '$', 'double') IS NOT NULL
+    THEN IF(try_variant_get({sub}, '$', 'double') = 0, 'absent', 'bad')
+  ELSE 'bad'
+END"""
+
+# SQL for the key list an alias value gives when its state is 'keys'.
+_ALIAS_KEYS_SQL = """CASE WHEN {typ} = 'STRING' THEN array(try_variant_get({sub}, '$', 'string'))
+  ELSE try_variant_get({sub}, '$', 'array<string>') END"""
+
+
 def with_resolved(df: DataFrame, body: str = "body") -> DataFrame:
     """df plus ``keys`` (array<string>) and ``valid`` (boolean) for its body column.
 
@@ -85,43 +107,45 @@ def with_resolved(df: DataFrame, body: str = "body") -> DataFrame:
     alias the whole body is the key. Empty bodies and non-object JSON are invalid.
 
     The work is split into successive projections so each alias is extracted
-    from the parsed body once.
+    from the parsed body once; each column is one SQL expression.
     """
-    cols = df.columns
-    b = F.col(body)
-    step1 = df.select(*cols, parsed(b).alias("_v"))
-    step2 = step1.select(
+    cols = [f"`{c}`" for c in df.columns]
+    b = f"`{body}`"
+    n = len(KEY_ALIASES)
+    step1 = df.selectExpr(*cols, f"try_parse_json({b}) AS _v")
+    step2 = step1.selectExpr(
         *cols,
-        F.when(b == "", F.lit(KIND_INVALID))
-        .when(F.col("_v").isNull(), F.lit(KIND_RAW))
-        .when(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(KIND_OBJECT))
-        .otherwise(F.lit(KIND_INVALID))
-        .alias("_kind"),
-        *[c.alias(f"_{n}_{i}") for i, a in enumerate(KEY_ALIASES) for c, n in zip(_alias_columns(F.col("_v"), a), ("sub", "typ"))],
+        f"""CASE WHEN {b} = '' THEN '{KIND_INVALID}' WHEN _v IS NULL THEN '{KIND_RAW}'
+             WHEN schema_of_variant(_v) LIKE 'OBJECT%' THEN '{KIND_OBJECT}' ELSE '{KIND_INVALID}' END AS _kind""",
+        *[f"try_variant_get(_v, '$.{a}', 'variant') AS _sub_{i}" for i, a in enumerate(KEY_ALIASES)],
     )
-    step3 = step2.select(
+    step3 = step2.selectExpr(
         *cols,
         "_kind",
-        *[F.col(f"_typ_{i}") for i in range(len(KEY_ALIASES))],
-        *[F.col(f"_sub_{i}") for i in range(len(KEY_ALIASES))],
-        *[alias_state(F.col(f"_sub_{i}"), F.col(f"_typ_{i}")).alias(f"_st_{i}") for i in range(len(KEY_ALIASES))],
+        *[f"_sub_{i}" for i in range(n)],
+        *[f"schema_of_variant(_sub_{i}) AS _typ_{i}" for i in range(n)],
     )
-    keys = F.array(b)
-    valid = F.lit(True)
-    for i in reversed(range(len(KEY_ALIASES))):
-        st = F.col(f"_st_{i}")
-        keys = F.when(st == "keys", alias_keys(F.col(f"_sub_{i}"), F.col(f"_typ_{i}"))).when(
-            st == "bad", F.lit(None)
-        ).otherwise(keys)
-        valid = F.when(st == "keys", F.lit(True)).when(st == "bad", F.lit(False)).otherwise(valid)
-    kind = F.col("_kind")
-    keys = (
-        F.when(kind == KIND_RAW, F.array(b))
-        .when(kind == KIND_INVALID, F.lit(None).cast("array<string>"))
-        .otherwise(keys)
+    step4 = step3.selectExpr(
+        *cols,
+        "_kind",
+        *[f"_sub_{i}" for i in range(n)],
+        *[f"_typ_{i}" for i in range(n)],
+        *[_ALIAS_STATE_SQL.format(sub=f"_sub_{i}", typ=f"_typ_{i}") + f" AS _st_{i}" for i in range(n)],
     )
-    valid = F.when(kind == KIND_RAW, F.lit(True)).when(kind == KIND_INVALID, F.lit(False)).otherwise(valid)
-    return step3.select(*cols, keys.alias("keys"), valid.alias("valid"))
+    key_cases = "\n".join(
+        f"WHEN _st_{i} = 'keys' THEN {_ALIAS_KEYS_SQL.format(sub=f'_sub_{i}', typ=f'_typ_{i}')} "
+        f"WHEN _st_{i} = 'bad' THEN NULL"
+        for i in range(n)
+    )
+    valid_cases = "\n".join(f"WHEN _st_{i} = 'keys' THEN true WHEN _st_{i} = 'bad' THEN false" for i in range(n))
+    keys = f"""CASE WHEN _kind = '{KIND_RAW}' THEN array({b})
+        WHEN _kind = '{KIND_INVALID}' THEN CAST(NULL AS array<string>)
+        {key_cases}
+        ELSE array({b}) END AS keys"""
+    valid = f"""CASE WHEN _kind = '{KIND_RAW}' THEN true WHEN _kind = '{KIND_INVALID}' THEN false
+        {valid_cases}
+        ELSE true END AS valid"""
+    return step4.selectExpr(*cols, keys, valid)
 
 
 def resolved(body: Column) -> Column:

@@ -1,9 +1,9 @@
-"""Column expressions that decode message bodies and resolve their object keys.
+"""Expressions that decode message bodies and resolve their object keys.
 
 Bodies are parsed once into a VARIANT with ``try_parse_json`` so all the logic
-stays in JVM-side, code-generated expressions. A worker looks for keys under
-these aliases, taking the first truthy one (Python truthiness: null, "", [],
-{}, 0 and false fall through):
+stays in JVM-side, code-generated expressions. Keys are looked up under the
+aliases in ``KEY_ALIASES``, in order; the first truthy value wins, where null,
+"", [], {}, 0 and false are not truthy.
 """
 
 from __future__ import annotations
@@ -39,43 +39,6 @@ def body_kind(body: Column) -> Column:
     )
 
 
-def _alias_columns(v: Column, alias: str) -> tuple[Column, Column]:
-    """The alias value as a VARIANT and its type name (VOID for JSON null)."""
-    sub = F.try_variant_get(v, f"$.{alias}", "variant")
-    return sub, F.schema_of_variant(sub)
-
-
-def alias_state(sub: Column, typ: Column) -> Column:
-    """Classify one alias value: 'absent' (missing or falsy), 'keys' or 'bad'."""
-    as_str = F.try_variant_get(sub, "$", "string")
-    as_arr = F.try_variant_get(sub, "$", "array<variant>")
-    as_map = F.try_variant_get(sub, "$", "map<string,variant>")
-    as_num = F.try_variant_get(sub, "$", "double")
-    as_bool = F.try_variant_get(sub, "$", "boolean")
-    str_list = F.try_variant_get(sub, "$", "array<string>")
-    return (
-        F.when(sub.isNull() | (typ == "VOID"), F.lit("absent"))
-        .when(typ == "STRING", F.when(F.length(as_str) > 0, F.lit("keys")).otherwise(F.lit("absent")))
-        .when(
-            typ.startswith("ARRAY"),
-            F.when(F.size(as_arr) == 0, F.lit("absent"))
-            .when((typ == "ARRAY<STRING>") & ~F.exists(str_list, lambda x: x.isNull()), F.lit("keys"))
-            .otherwise(F.lit("bad")),
-        )
-        .when(typ.startswith("OBJECT"), F.when(F.size(as_map) == 0, F.lit("absent")).otherwise(F.lit("bad")))
-        .when(typ == "BOOLEAN", F.when(as_bool, F.lit("bad")).otherwise(F.lit("absent")))
-        .when(as_num.isNotNull(), F.when(as_num == 0, F.lit("absent")).otherwise(F.lit("bad")))
-        .otherwise(F.lit("bad"))
-    )
-
-
-def alias_keys(sub: Column, typ: Column) -> Column:
-    """The key list an alias value gives when it is a string or a list of strings."""
-    return F.when(typ == "STRING", F.array(F.try_variant_get(sub, "$", "string"))).otherwise(
-        F.try_variant_get(sub, "$", "array<string>")
-    )
-
-
 # SQL for one alias value ({sub}, a VARIANT) of type name {typ}: 'absent' when
 # missing or falsy, 'keys' for a non-empty string or list of strings, else 'bad'.
 _ALIAS_STATE_SQL = """CASE
@@ -146,23 +109,3 @@ def with_resolved(df: DataFrame, body: str = "body") -> DataFrame:
         {valid_cases}
         ELSE true END AS valid"""
     return step4.selectExpr(*cols, keys, valid)
-
-
-def resolved(body: Column) -> Column:
-    """A struct (keys, valid) for a body, as one expression (see ``with_resolved``)."""
-    v = parsed(body)
-    kind = body_kind(body)
-    keys = F.array(body)
-    valid = F.lit(True)
-    for alias in reversed(KEY_ALIASES):
-        sub, typ = _alias_columns(v, alias)
-        state = alias_state(sub, typ)
-        keys = F.when(state == "keys", alias_keys(sub, typ)).when(state == "bad", F.lit(None)).otherwise(keys)
-        valid = F.when(state == "keys", F.lit(True)).when(state == "bad", F.lit(False)).otherwise(valid)
-    keys = (
-        F.when(kind == KIND_RAW, F.array(body))
-        .when(kind == KIND_INVALID, F.lit(None).cast("array<string>"))
-        .otherwise(keys)
-    )
-    valid = F.when(kind == KIND_RAW, F.lit(True)).when(kind == KIND_INVALID, F.lit(False)).otherwise(valid)
-    return F.struct(keys.alias("keys"), valid.alias("valid"))

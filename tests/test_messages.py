@@ -70,7 +70,7 @@ CASES = [
 def test_resolve_cases(spark, body, keys, valid):
     assert brute_resolve(body) == (keys, valid)
     df = spark.createDataFrame([(body,)], "body string")
-    r = df.select(mf.resolved(F.col("body")).alias("r")).collect()[0]["r"]
+    r = mf.with_resolved(df).collect()[0]
     assert (r["keys"], r["valid"]) == (keys, valid)
 
 

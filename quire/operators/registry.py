@@ -11,13 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.operators.joins import restrict
+
 ENQUEUED = "enqueued"
 ACTIVE_STATUSES = ("enqueued", "processing")
 
 
 def register_parts(part_keys: DataFrame, registry: DataFrame, run_ts: Column) -> DataFrame:
-    """Rows to append: one per distinct new key not already in the registry."""
-    new = part_keys.select("s3_key").distinct().join(registry.select("s3_key"), "s3_key", "left_anti")
+    """Rows to append: one per distinct new key not already in the registry.
+
+    A run's part keys are few next to the registry, so they are broadcast into
+    the registry scan (after a size check) to find the ones already present;
+    the registry itself is not shuffled.
+    """
+    keys = part_keys.select("s3_key").distinct()
+    present = restrict(registry.select("s3_key"), keys, "s3_key")
+    new = keys.join(present, "s3_key", "left_anti")
     return new.select(
         "s3_key", F.lit(ENQUEUED).alias("status"), F.unix_timestamp(run_ts).cast("bigint").alias("timestamp")
     )

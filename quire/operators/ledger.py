@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire import schemas
+from quire.operators.joins import restrict
 
 KINDS = ("start", "page", "done", "fail")
 ERROR_CHARS = 1024
@@ -231,10 +232,14 @@ def done_keys(ledger: DataFrame) -> DataFrame:
 
 
 def lookup_state(keys: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Ledger state of each requested key, all null (found false) when absent."""
+    """Ledger state of each requested key, all null (found false) when absent.
+
+    The requested keys are broadcast into the ledger scan when small, so only
+    matching ledger rows reach the join.
+    """
     k = keys.select("s3_key").distinct()
     cols = [c for c in LEDGER_COLUMNS if c != "s3_key"]
-    lg = ledger.select("s3_key", *cols, F.lit(True).alias("_found"))
+    lg = restrict(ledger, k, "s3_key").select("s3_key", *cols, F.lit(True).alias("_found"))
     j = k.join(lg, "s3_key", "left")
     return j.select("s3_key", F.coalesce(F.col("_found"), F.lit(False)).alias("found"), *cols)
 
@@ -242,7 +247,7 @@ def lookup_state(keys: DataFrame, ledger: DataFrame) -> DataFrame:
 def skip_done(keys: DataFrame, ledger: DataFrame) -> DataFrame:
     """Requested keys flagged skipped (reason already_done) when the ledger says done."""
     k = keys.select("s3_key").distinct()
-    d = done_keys(ledger).distinct().withColumn("_done", F.lit(True))
+    d = restrict(done_keys(ledger), k, "s3_key").distinct().withColumn("_done", F.lit(True))
     j = k.join(d, "s3_key", "left")
     skipped = F.coalesce(F.col("_done"), F.lit(False))
     return j.select("s3_key", skipped.alias("skipped"), F.when(skipped, F.lit("already_done")).alias("reason"))

@@ -28,7 +28,8 @@ def fetch_documents(keys: DataFrame, objects: DataFrame) -> DataFrame:
 def missing_objects(work_rows: DataFrame, objects: DataFrame) -> DataFrame:
     """Requested keys that name no stored object, with the number of messages naming them."""
     per_key = work_rows.groupBy("s3_key").agg(F.count_distinct("message_id").alias("messages"))
-    return per_key.join(objects.select("s3_key"), "s3_key", "left_anti")
+    stored = restrict(objects.select("s3_key"), per_key, "s3_key")
+    return per_key.join(stored, "s3_key", "left_anti")
 
 
 def listing_gaps(inventory: DataFrame, objects: DataFrame) -> DataFrame:

@@ -23,8 +23,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def read_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Work message deliveries: one row per delivery, redeliveries and repeats kept."""
+def read_messages(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Work message deliveries: one row per delivery, redeliveries and repeats kept.
+
+    ``fmt="json"`` reads ``root`` as a folder of JSON Lines message files.
+    """
+    if fmt == "json":
+        return spark.read.schema(schemas.WORK_MESSAGES).json(root)
     return read_table(spark, root, "work_messages")
 
 

@@ -9,14 +9,20 @@ from quire import schemas
 FILES_PER_TRIGGER = 1
 
 
-def table_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """A Parquet folder read as a stream, at most ``files_per_trigger`` new files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
-
-
-def message_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """Work message deliveries as they arrive."""
-    return table_stream(spark, path, schemas.WORK_MESSAGES, files_per_trigger)
+def table_stream(
+    spark: SparkSession, path: str, schema, files_per_trigger: int = FILES_PER_TRIGGER, fmt: str = "parquet"
+) -> DataFrame:
+    """A folder of Parquet (or JSON Lines) files read as a stream, at most
+    ``files_per_trigger`` new files per micro-batch."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    return reader.format(fmt).load(path)
+
+
+def message_stream(
+    spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER, fmt: str = "parquet"
+) -> DataFrame:
+    """Work message deliveries as they arrive (Parquet or JSON Lines files)."""
+    return table_stream(spark, path, schemas.WORK_MESSAGES, files_per_trigger, fmt)
 
 
 def event_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:

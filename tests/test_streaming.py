@@ -87,3 +87,20 @@ def test_settled_state_stays_exact_and_flags_too_late_events():
     assert (row["status"], row["attempts"], row["pages_processed"], row["total_pages"]) == ("done", 1, 7, 7)
     assert flags == [False, False, False, False, False, False, True]
     assert len(raw[0]) <= 3
+
+
+def test_json_message_files_stream_like_the_table(spark, workdir):
+    from quire.sources import read_messages
+
+    root = sf("sf0.01")
+    table = read_messages(spark, root)
+    inbox = os.path.join(workdir, "json")
+    table.repartition(3).write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(inbox)
+    assert sorted(map(tuple, read_messages(spark, inbox, fmt="json").collect())) == sorted(map(tuple, table.collect()))
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    stream = sources.message_stream(spark, inbox, files_per_trigger=1, fmt="json")
+    q = stream.writeStream.format("parquet").option("checkpointLocation", ck).trigger(availableNow=True).start(out)
+    q.awaitTermination()
+    assert len([p for p in q.recentProgress if p["numInputRows"]]) >= 2
+    got = spark.read.schema(schemas.WORK_MESSAGES).parquet(out)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, table.collect()))

@@ -14,6 +14,7 @@ from pyspark.sql.functions import udtf
 
 from quire.functions import pdf
 from quire.functions.pages import gzip_bytes
+from quire.session import ship_package
 
 
 @udtf(returnType="page_number bigint, page_bytes binary")
@@ -31,4 +32,5 @@ class PdfPages:
 
 def register(spark: SparkSession, name: str = "pdf_pages") -> None:
     """Register the splitter under ``name`` in the session."""
+    ship_package(spark)
     spark.udtf.register(name, PdfPages)

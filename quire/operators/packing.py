@@ -37,7 +37,7 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 from quire import schemas
 from quire.functions import packing as kern
 from quire.operators.joins import broadcastable, materialize
-from quire.session import join_path
+from quire.session import join_path, ship_package
 
 MIB = 1 << 20
 DEFAULT_LIMIT = 128 * MIB
@@ -114,6 +114,7 @@ def assign_parts(
     executors.
     """
     spark = sizes.sparkSession
+    ship_package(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     s = sizes.select(
@@ -359,6 +360,7 @@ def attach_parts(records: DataFrame, assigned: DataFrame, lanes: int = 1) -> tup
     shuffled only once, by the writer. Otherwise the assignment is joined.
     Returns the labelled records and the number of parts.
     """
+    ship_package(records.sparkSession)
     firsts = assigned.groupBy("lane", "part_seq").agg(F.min(F.struct("doc_id", "page_number")).alias("first"))
     flat = firsts.select("lane", "part_seq", F.col("first.doc_id").alias("doc_id"))
     if not broadcastable(flat, MAX_SHIPPED_PARTS, MAX_SHIPPED_BYTES):

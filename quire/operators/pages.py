@@ -16,6 +16,7 @@ from pyspark.sql.types import BinaryType
 
 from quire.functions import pages as kernels
 from quire.functions.uris import source_uri
+from quire.session import ship_package
 
 _ARROW_TO_DDL = {pa.string(): "string", pa.int64(): "bigint", pa.binary(): "binary"}
 
@@ -59,6 +60,7 @@ def count_pages(objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``objects`` has s3_key and content (null content: object not found). Only
     the key and page count leave the task that read the bytes.
     """
+    ship_package(objects.sparkSession)
     extra = _extra(objects, list(keep))
     run, schema = kernels.count_kernel(extra)
     cols = ["s3_key", "content", *keep]
@@ -71,6 +73,7 @@ def split_rows(objects: DataFrame, keep: tuple[str, ...] = (), compress: bool =
     Page rows have a non-null page_number; status rows have total_pages or an
     error. Callers materialise this once and derive pages and outcomes from it.
     """
+    ship_package(objects.sparkSession)
     extra = _extra(objects, list(keep))
     run, schema = kernels.split_kernel(extra, compress=compress)
     cols = ["s3_key", "content", *keep]
@@ -98,6 +101,7 @@ def gzip_udf(payload):
 
 def compress_pages(pages: DataFrame, col: str = "page_pdf") -> DataFrame:
     """Gzip each page payload on its own (header time 0): adds page_bytes."""
+    ship_package(pages.sparkSession)
     return pages.withColumn("page_bytes", gzip_udf(F.col(col))).drop(col)
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,3 +63,28 @@ def join_path(*parts: str) -> str:
     for p in rest:
         out += "/" + p.strip("/")
     return out
+
+
+_shipped: set = set()
+_ship_lock = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers, once per application.
+
+    Python stages (PDF kernels, packing kernels, keyed state) run code from this
+    package on the executors; the package is zipped on the driver and added
+    with ``addPyFile``, so jobs work whatever the workers' own paths are.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    with _ship_lock:
+        if key in _shipped:
+            return
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        folder = tempfile.mkdtemp(prefix="quire-package-")
+        archive = shutil.make_archive(
+            os.path.join(folder, "quire"), "zip", root_dir=os.path.dirname(package_dir), base_dir="quire"
+        )
+        sc.addPyFile(archive)
+        _shipped.add(key)

@@ -24,7 +24,7 @@ from quire.operators import routing as rt
 from quire.operators.joins import broadcastable, materialize
 from quire.plans import ingest
 from quire.sources.objects import ObjectStore
-from quire.session import join_path
+from quire.session import join_path, ship_package
 from quire.streaming import sinks
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -145,6 +145,7 @@ def stream_ledger(
     every event (exact under any lateness, state grows with history).
     """
     settle_us = None if settle_seconds is None else settle_seconds * 1_000_000
+    ship_package(events.sparkSession)
 
     def fold_state(key, pdfs, state):
         row = _advance(key, pdfs, state, settle_us)
@@ -175,6 +176,7 @@ def stream_page_progress(
 ):
     """Live pages processed per document, counting up to the first done in (ts, seq) order."""
     settle_us = None if settle_seconds is None else settle_seconds * 1_000_000
+    ship_package(events.sparkSession)
     relevant = events.where(F.col("kind").isin("page", "done"))
 
     def progress_state(key, pdfs, state):

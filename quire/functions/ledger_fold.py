@@ -36,45 +36,62 @@ def empty_prefix() -> dict:
 
 
 def merge_events(old: tuple, new: tuple) -> tuple:
-    """Merge two event lists (columns ts, seq, kind, n, error) into the applied list."""
-    ts = list(old[0]) + list(new[0])
-    seq = list(old[1]) + list(new[1])
-    kind = list(old[2]) + list(new[2])
-    n = list(old[3]) + list(new[3])
-    err = list(old[4]) + list(new[4])
-    seen: set = set()
-    rows = []
-    for i in np.lexsort((np.asarray(seq, dtype=np.int64), np.asarray(ts, dtype=np.int64))):
-        if seq[i] in seen or kind[i] not in KINDS:
-            continue
-        seen.add(seq[i])
-        rows.append((ts[i], seq[i], kind[i], n[i], err[i]))
-        if kind[i] == "done":
-            break
-    return tuple(list(c) for c in zip(*rows)) if rows else EMPTY
+    """Merge two event lists (columns ts, seq, kind, n, error) into the applied list.
+
+    Vectorised with numpy: sort by (ts, seq), keep the first row of each seq
+    (copies share their ts, so they sit next to each other), drop unknown
+    kinds and cut after the first done.
+    """
+    ts = np.asarray(list(old[0]) + list(new[0]), dtype=np.int64)
+    if ts.size == 0:
+        return EMPTY
+    seq = np.asarray(list(old[1]) + list(new[1]), dtype=np.int64)
+    kind = np.asarray(list(old[2]) + list(new[2]), dtype=object)
+    n = np.asarray(list(old[3]) + list(new[3]), dtype=object)
+    err = np.asarray(list(old[4]) + list(new[4]), dtype=object)
+    order = np.lexsort((seq, ts))
+    ts, seq, kind, n, err = ts[order], seq[order], kind[order], n[order], err[order]
+    keep = np.ones(ts.size, dtype=bool)
+    keep[1:] = seq[1:] != seq[:-1]
+    keep &= np.isin(kind, KINDS)
+    done = np.flatnonzero(keep & (kind == "done"))
+    if done.size:
+        keep[done[0] + 1 :] = False
+    return ts[keep].tolist(), seq[keep].tolist(), kind[keep].tolist(), n[keep].tolist(), err[keep].tolist()
 
 
 def _apply(p: dict, events: tuple) -> dict:
-    """Apply events in order onto a prefix summary (stops at done)."""
+    """Apply events in order onto a prefix summary (stops at done), vectorised."""
     p = dict(p)
-    for ts, _seq, kind, n, err in zip(*events):
-        if p["p_done"]:
-            break
-        p["p_last_ts"] = ts
-        if kind == "start":
-            p["p_status"] = "processing"
-        elif kind == "page":
-            p["p_pages"] += 0 if n is None else int(n)
-            p["p_page_events"] += 1
-        elif kind == "done":
-            p["p_status"] = "done"
-            p["p_total"] = None if n is None else int(n)
-            p["p_done"] = True
-        elif kind == "fail":
-            p["p_attempts"] += 1
-            p["p_status"] = "failed"
-            p["p_has_fail"] = True
-            p["p_error"] = None if err is None else err[:ERROR_CHARS]
+    if p["p_done"] or not events[0]:
+        return p
+    ts = np.asarray(events[0], dtype=np.int64)
+    kind = np.asarray(events[2], dtype=object)
+    n = np.asarray(events[3], dtype=object)
+    err = np.asarray(events[4], dtype=object)
+    done = np.flatnonzero(kind == "done")
+    if done.size:
+        stop = done[0] + 1
+        ts, kind, n, err = ts[:stop], kind[:stop], n[:stop], err[:stop]
+    p["p_last_ts"] = int(ts[-1])
+    pages = kind == "page"
+    page_n = n[pages]
+    p["p_pages"] += int(np.where(np.equal(page_n, None), 0, page_n).astype(np.int64).sum())
+    p["p_page_events"] += int(pages.sum())
+    fails = np.flatnonzero(kind == "fail")
+    if fails.size:
+        p["p_attempts"] += int(fails.size)
+        p["p_has_fail"] = True
+        last = err[fails[-1]]
+        p["p_error"] = None if last is None else last[:ERROR_CHARS]
+    status_rows = np.flatnonzero((kind == "start") | (kind == "fail") | (kind == "done"))
+    if status_rows.size:
+        last_kind = kind[status_rows[-1]]
+        p["p_status"] = {"start": "processing", "fail": "failed", "done": "done"}[last_kind]
+    if done.size:
+        p["p_done"] = True
+        last_n = n[-1]
+        p["p_total"] = None if last_n is None else int(last_n)
     return p
 
 
@@ -82,21 +99,23 @@ def step(prefix: dict, raw: tuple, new: tuple, settle_us: int | None) -> tuple[d
     """Add new events to a key's state; returns (prefix, raw events, late flag)."""
     boundary = prefix["p_boundary"]
     late = False
-    if boundary is not None:
-        keep = [i for i, t in enumerate(new[0]) if t >= boundary]
-        late = len(keep) < len(new[0])
-        new = tuple([col[i] for i in keep] for col in new)
+    if boundary is not None and new[0]:
+        fresh = np.asarray(new[0], dtype=np.int64) >= boundary
+        late = not bool(fresh.all())
+        if late:
+            new = tuple([v for v, f in zip(col, fresh) if f] for col in new)
     if prefix["p_done"]:
         return prefix, EMPTY, late
     applied = merge_events(raw, new)
     if settle_us is not None and applied[0]:
         cut = max(applied[0]) - settle_us
         if boundary is None or cut > boundary:
-            old = [i for i, t in enumerate(applied[0]) if t < cut]
-            if old:
-                prefix = _apply(prefix, tuple([col[i] for i in old] for col in applied))
+            # Events are sorted by ts, so the settled ones are a prefix of the list.
+            k = int(np.searchsorted(np.asarray(applied[0], dtype=np.int64), cut, side="left"))
+            if k:
+                prefix = _apply(prefix, tuple(col[:k] for col in applied))
                 prefix["p_set"] = True
-                applied = tuple([col[i] for i in range(len(applied[0])) if applied[0][i] >= cut] for col in applied)
+                applied = tuple(col[k:] for col in applied)
             prefix["p_boundary"] = cut
     return prefix, applied, late
 

@@ -217,3 +217,17 @@ def test_manifest_time_is_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got[0]["ts"] == "2026-12-01T00:00:00.000000Z"
+
+
+def test_lanes_write_one_file_per_lane_and_part(spark, workdir):
+    root = sf("sf0.001")
+    rows = documents.materialize_split(spark.read.parquet(f"{root}/source_objects.parquet"), os.path.join(workdir, "s"))
+    records = pages.page_records(pages.pages_of(rows))
+    batch = documents.pack(records, workdir, batch_id=3, limit_bytes=8192, lanes=3)
+    files = glob.glob(os.path.join(batch, "lane=*", "part_seq=*", "*.parquet"))
+    folders = {os.path.dirname(f) for f in files}
+    assert len(files) == len(folders) > 3
+    back = pk.read_parts(spark, batch)
+    assert back.count() == records.count() == back.select("doc_id", "page_number").distinct().count()
+    per_doc = back.groupBy("doc_id").agg(F.count_distinct("lane").alias("lanes")).collect()
+    assert all(r["lanes"] == 1 for r in per_doc)

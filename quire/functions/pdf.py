@@ -462,7 +462,10 @@ class Document:
         for f in filters:
             if f != "FlateDecode":
                 raise PdfError(f"unsupported filter {f}")
-            data = zlib.decompress(data)
+            try:
+                data = zlib.decompress(data)
+            except zlib.error as exc:
+                raise PdfError(f"damaged compressed stream: {exc}") from exc
             if isinstance(parms, dict) and isinstance(parms.get("Predictor"), int) and parms["Predictor"] >= 10:
                 data = _png_unpredict(data, int(parms.get("Columns", 1)))
         return data

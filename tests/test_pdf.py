@@ -74,3 +74,30 @@ def test_gzip_is_deterministic_and_exact():
     assert a == b
     assert gzip.decompress(a) == payload
     assert a[4:8] == b"\x00\x00\x00\x00"
+
+
+def test_corrupted_documents_fail_cleanly():
+    import random
+    import time
+
+    rng = random.Random(3)
+    bases = [pdfs.nested(), pdfs.object_streams(), pdfs.incremental_update(), pdfs.simple(["a", "b"], eol=b"\r\n")]
+    for _ in range(400):
+        # made-up corrupted inputs: byte flips, deleted and inserted ranges
+        doc = bytearray(rng.choice(bases))
+        for _ in range(rng.randint(1, 4)):
+            at = rng.randrange(len(doc))
+            op = rng.random()
+            if op < 0.4:
+                doc[at] = rng.randrange(256)
+            elif op < 0.7:
+                del doc[at : at + rng.randint(1, 40)]
+            else:
+                doc[at:at] = bytes(rng.randrange(256) for _ in range(rng.randint(1, 5)))
+        start = time.time()
+        try:
+            for page in pdf.split_pages(bytes(doc)):
+                assert pdf.count_pages(page) == 1
+        except pdf.PdfError:
+            pass
+        assert time.time() - start < 2

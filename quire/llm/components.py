@@ -36,3 +36,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _digest(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).collect()[0])
+
+
+def smallest_keys(members: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, component_id) for every row of ``members`` (node, first): the smallest ``first`` in the node's component."""
+    found = connected_components(edges)
+    placed = members.join(found, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
+    least = placed.groupBy("component").agg(F.min("first").alias("component_id"))
+    return placed.join(least, "component").select("node", "component_id")

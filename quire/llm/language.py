@@ -8,7 +8,7 @@ its n-grams it knows, less those that a filter so full would claim by chance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -119,8 +119,10 @@ def chance_rates(table: np.ndarray, languages: int) -> np.ndarray:
     return np.array(full) ** PROBES
 
 
-def identify_language(df: DataFrame, filters: tuple[list[str], np.ndarray], key: str = "doc_id") -> DataFrame:
-    """(key, lang_pred, score) for every whole text.
+def identify_language(
+    df: DataFrame, filters: tuple[list[str], np.ndarray], keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The columns ``keep``, lang_pred and score for every whole text.
 
     The score is the language's share of all n-grams known to any language,
     corrected for chance. Texts that are null or have no letter are ``und`` with
@@ -147,4 +149,4 @@ def identify_language(df: DataFrame, filters: tuple[list[str], np.ndarray], key:
 
         return work
 
-    return map_texts(df, [key], "lang_pred string, score double", make, (table, classes))
+    return map_texts(df, [*keep], "lang_pred string, score double", make, (table, classes))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import language, lexicon, quality, simhash, token_counts, toxicity
+from quire.llm import decontamination, language, lexicon, quality, sharding, simhash, token_counts, toxicity, vectors
+from quire.session import run_folder
 from quire.sources.tables import table_path
 
 
@@ -65,3 +66,29 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """SimHash of every document over three-word runs, and the component of fingerprints within two bits."""
     return simhash.group_near_duplicates(_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Test items that stand in documents, copied or edited, with their similarity and place."""
+    return decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and components of all embeddings whose cosine is at least 0.95."""
+    return vectors.group_near_vectors(_table(spark, root, "embeddings"))
+
+
+def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents shuffled into eight shards of equal row counts; null texts weigh as empty ones."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    shards = sharding.shuffle_into_shards(docs, run_folder(spark, "shards"), 8)
+    text = F.coalesce("text", F.lit(""))
+    return shards.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.components import connected_components
+from quire.llm.components import smallest_keys
 from quire.llm.text import map_texts
 from quire.operators.joins import materialize
 from quire.session import ship_package
@@ -221,10 +221,8 @@ def group_near_duplicates(df: DataFrame, words: int = 3, distance: int = 2, key:
     """
     prints = materialize(fingerprints(df, words, key), "fingerprints")
     classes = materialize(prints.groupBy("bits").agg(F.min(key).alias("first")), "fingerprint-classes")
-    found = connected_components(find_links(classes, distance)).withColumnRenamed("node", "bits")
-    members = classes.join(found, "bits", "left").select("bits", "first", F.coalesce("component", "bits").alias("component"))
-    least = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = members.join(least, "component").select("bits", "component_id")
+    members = classes.withColumnRenamed("bits", "node")
+    named = smallest_keys(members, find_links(classes, distance)).withColumnRenamed("node", "bits")
     return prints.join(named, "bits").select(
         key, F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quire.session import ship_package
 
@@ -31,32 +33,33 @@ def map_texts(
     """Run ``make(state)`` once per task and its result on every slice of texts.
 
     ``make`` returns a function from a list of texts (null as empty) to one
-    Arrow-compatible list or array for each column of ``schema``. Columns named
+    list or array for each column of ``schema``. Columns named
     in ``keep`` are passed through in front of them. ``state`` is broadcast.
     """
     spark = df.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(state)
-    kept = df.select(*keep, F.col(text).cast("string").alias("_text"))
-    out_schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:-1]), schema])
-    names = [part.split()[0].strip("`") for part in schema.split(", ")]
+    at = keep.index(text) if text in keep else len(keep)
+    kept = df.select(*keep, *[F.col(text)] * (text not in keep))
+    out_schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[: len(keep)]), schema])
+    made = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make(shared.value)
         for batch in batches:
-            for piece, texts in slices(batch, "_text"):
+            for piece, texts in slices(batch, at):
                 rest = [piece.column(i) for i in range(len(keep))]
-                columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in work(texts)]
-                yield pa.RecordBatch.from_arrays([*rest, *columns], names=[*keep, *names])
+                columns = [pa.array(x, field.type) for x, field in zip(work(texts), made)]
+                yield pa.RecordBatch.from_arrays([*rest, *columns], names=[*keep, *made.names])
 
     return kept.mapInArrow(run, out_schema)
 
 
-def slices(batch: pa.RecordBatch, column: str, chars: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def slices(batch: pa.RecordBatch, column: int | str, chars: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """The batch in pieces of about ``chars`` bytes of text, each with its texts (null as empty)."""
     if not batch.num_rows:
         return
-    col = batch.column(batch.schema.get_field_index(column))
+    col = batch.column(column)
     size = np.asarray(pc.fill_null(pc.binary_length(col), 0), dtype=np.int64)
     part = (np.cumsum(size) - size) // chars
     at = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(size)]

@@ -8,7 +8,7 @@ weights, small enough to send to every task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -88,9 +88,9 @@ def learn_toxicity(labelled: DataFrame, key: str = "doc_id", texts: int = LEARN_
 
 
 def score_toxicity(
-    df: DataFrame, model: tuple[np.ndarray, np.ndarray], threshold: float = 0.7, key: str = "doc_id"
+    df: DataFrame, model: tuple[np.ndarray, np.ndarray], threshold: float = 0.7, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """(key, score, predicted) for every whole text; null texts count as empty and get the score of no words at all."""
+    """The columns ``keep``, score and predicted for every whole text; null texts count as empty and get the score of no words at all."""
 
     def make(state):
         slots, values = state
@@ -107,4 +107,4 @@ def score_toxicity(
 
         return work
 
-    return map_texts(df, [key], "score double, predicted int", make, model)
+    return map_texts(df, [*keep], "score double, predicted int", make, model)

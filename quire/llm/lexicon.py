@@ -26,12 +26,15 @@ from pyspark.sql import functions as F
 
 from quire.llm.text import SPACE, char_classes, map_texts, segments, split_words
 from quire.llm.token_counts import byte_names
+from quire.operators.joins import materialize
 from quire.session import run_folder
 
 # Words compiled into the lexicon; it takes about 60 bytes for each.
 LEXICON_WORDS = 65_536
 # Other words that a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+# The rank of two neighbours that never merge.
+NEVER = 1 << 30
 
 
 class WordMerger:
@@ -50,13 +53,16 @@ class WordMerger:
     def encode(self, word: str) -> list[int]:
         parts = [self.letter[b] for b in word.encode()]
         parts[-1] += self.suffix
-        while len(parts) > 1:
-            ranks = [self.rank.get(pair, 1 << 30) for pair in zip(parts, parts[1:])]
-            least = min(ranks)
-            if least == 1 << 30:
-                break
+        rank = self.rank.get
+        ranks = [rank(pair, NEVER) for pair in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) != NEVER:
             i = ranks.index(least)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), NEVER)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), NEVER)
         return [self.vocab[p] for p in parts if p in self.vocab]
 
 
@@ -197,8 +203,9 @@ def count_words(df: DataFrame, text: str = "text") -> DataFrame:
 
 def publish(spark: SparkSession, data: bytes) -> str:
     """Put a file into the shared work folder and have Spark copy it to each executor; returns its name there."""
-    name = f"lexicon-{hashlib.sha256(data).hexdigest()[:24]}.bin"
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{run_folder(spark, 'lexicon')}/{name}")
+    folder = run_folder(spark, "lexicon")
+    name = f"{folder.rsplit('/', 1)[-1]}.bin"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
     out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
     out.write(bytearray(data))
     out.close()
@@ -207,9 +214,16 @@ def publish(spark: SparkSession, data: bytes) -> str:
 
 
 def build_lexicon(df: DataFrame, merger: WordMerger, size: int = LEXICON_WORDS, text: str = "text") -> bytes:
-    """The packed lexicon of the ``size`` most frequent words of ``df``; ties go by the word."""
-    top = count_words(df, text).orderBy(F.desc("n"), "word").limit(size).collect()
-    return pack(compile_lexicon({r["word"].encode(): merger.encode(r["word"]) for r in top if not r["word"][0].isspace()}))
+    """The packed lexicon of the most frequent words of ``df``: all above a frequency that at most ``size`` words exceed."""
+    # Frequencies in steps of one percent, so that their table stays short.
+    counts = materialize(count_words(df, text).withColumn("step", F.floor(F.log("n") * 100).cast("int")), "word-counts")
+    least, total = 1 << 30, 0
+    for step, words in counts.groupBy("step").count().orderBy(F.desc("step")).collect():
+        if (total := total + words) > size:
+            break
+        least = step
+    top = [r["word"] for r in counts.where(F.col("step") >= least).select("word").collect()]
+    return pack(compile_lexicon({w.encode(): merger.encode(w) for w in top if not w[0].isspace()}))
 
 
 @lru_cache(maxsize=2)

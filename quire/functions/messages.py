@@ -8,8 +8,7 @@ aliases in ``KEY_ALIASES``, in order; the first truthy value wins, where null,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # Key aliases of a message body, in precedence order.
 KEY_ALIASES = ("s3_keys", "s3_key", "key", "s3Uri", "s3_uri")
@@ -19,24 +18,32 @@ KIND_RAW = "raw"
 KIND_INVALID = "invalid"
 
 
-def parsed(body: Column) -> Column:
-    """The body as a VARIANT, or NULL when it is not JSON."""
-    return F.try_parse_json(body)
+# SQL for a body followed by its own checksum, as the two elements of a JSON list.
+# Spark's parser stops after the first value, so only a body that is one whole
+# JSON value leaves the checksum in second place.
+_LISTED_SQL = "try_parse_json(concat('[', {b}, ',\"', sha2({b}, 256), '\"]'))"
 
+# SQL for the kind of a body ({b}) from that list ({listed}): empty text and JSON
+# that is not an object are invalid; text that does not parse (white space only
+# included) is a raw key.
+_KIND_SQL = f"""CASE WHEN {{b}} = '' THEN '{KIND_INVALID}'
+  WHEN NOT coalesce(try_variant_get({{listed}}, '$[1]', 'string') = sha2({{b}}, 256), false) THEN '{KIND_RAW}'
+  WHEN schema_of_variant(try_variant_get({{listed}}, '$[0]', 'variant')) LIKE 'OBJECT%' THEN '{KIND_OBJECT}'
+  ELSE '{KIND_INVALID}' END"""
 
-def body_kind(body: Column) -> Column:
-    """'object', 'raw' or 'invalid' for a body string.
 
-    Empty text and JSON that is not an object are invalid; text that does not
-    parse (white space only included) is a raw key.
-    """
-    v = parsed(body)
-    return (
-        F.when(body == "", F.lit(KIND_INVALID))
-        .when(v.isNull(), F.lit(KIND_RAW))
-        .when(F.schema_of_variant(v).startswith("OBJECT"), F.lit(KIND_OBJECT))
-        .otherwise(F.lit(KIND_INVALID))
-    )
+def _allow_repeated_fields(df: DataFrame) -> None:
+    """Of a field that an object repeats, the last value holds."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def with_kind(df: DataFrame, body: str = "body") -> DataFrame:
+    """df plus ``kind``: 'object', 'raw' or 'invalid' for its body column."""
+    _allow_repeated_fields(df)
+    cols = [f"`{c}`" for c in df.columns]
+    b = f"`{body}`"
+    listed = df.selectExpr(*cols, f"{_LISTED_SQL.format(b=b)} AS _listed")
+    return listed.selectExpr(*cols, f"{_KIND_SQL.format(b=b, listed='_listed')} AS kind")
 
 
 # SQL for one alias value ({sub}, a VARIANT) of type name {typ}: 'absent' when
@@ -75,12 +82,12 @@ def with_resolved(df: DataFrame, body: str = "body") -> DataFrame:
     cols = [f"`{c}`" for c in df.columns]
     b = f"`{body}`"
     n = len(KEY_ALIASES)
-    step1 = df.selectExpr(*cols, f"try_parse_json({b}) AS _v")
+    _allow_repeated_fields(df)
+    step1 = df.selectExpr(*cols, f"{_LISTED_SQL.format(b=b)} AS _v")
     step2 = step1.selectExpr(
         *cols,
-        f"""CASE WHEN {b} = '' THEN '{KIND_INVALID}' WHEN _v IS NULL THEN '{KIND_RAW}'
-             WHEN schema_of_variant(_v) LIKE 'OBJECT%' THEN '{KIND_OBJECT}' ELSE '{KIND_INVALID}' END AS _kind""",
-        *[f"try_variant_get(_v, '$.{a}', 'variant') AS _sub_{i}" for i, a in enumerate(KEY_ALIASES)],
+        f"{_KIND_SQL.format(b=b, listed='_v')} AS _kind",
+        *[f"try_variant_get(_v, '$[0].{a}', 'variant') AS _sub_{i}" for i, a in enumerate(KEY_ALIASES)],
     )
     step3 = step2.selectExpr(
         *cols,

@@ -13,9 +13,7 @@ INVALID_REASON = "invalid_message"
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One row per delivery with the kind of its body: object, raw or invalid."""
-    return messages.select(
-        "message_id", "receive_count", "received_at", mf.body_kind(F.col("body")).alias("kind")
-    )
+    return mf.with_kind(messages).select("message_id", "receive_count", "received_at", "kind")
 
 
 def message_bodies(messages: DataFrame) -> DataFrame:

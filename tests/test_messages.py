@@ -137,3 +137,18 @@ def test_dedupe_counts_messages_and_first_delivery(spark):
             expected[k] = (n + 1, earliest[m] if t is None else min(t, earliest[m]))
     got = {r["s3_key"]: (r["messages"], r["first_received"]) for r in intake.dedupe_batch_keys(spark, root).collect()}
     assert got == expected
+
+
+def test_only_whole_json_bodies_are_json(spark):
+    # Invented bodies: text after a JSON value, and a field given twice.
+    bodies = {
+        "2024 report.pdf": ("raw", ["2024 report.pdf"]), "true story.pdf": ("raw", ["true story.pdf"]),
+        "[1] invoice.pdf": ("raw", ["[1] invoice.pdf"]), '{"s3_key": "a.pdf"} trailing': ("raw", ['{"s3_key": "a.pdf"} trailing']),
+        '{"s3_key": "a.pdf", "s3_key": "b.pdf"}': ("object", ["b.pdf"]), ' {"key": "c.pdf"} ': ("object", ["c.pdf"]),
+        "1, 2": ("raw", ["1, 2"]), "null": ("invalid", None), " 42 ": ("invalid", None), "": ("invalid", None), "[]": ("invalid", None),
+        '"quoted"': ("invalid", None), "{}": ("object", ["{}"]),
+    }
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    kinds = {r["body"]: r["kind"] for r in mf.with_kind(df).collect()}
+    keys = {r["body"]: r["keys"] for r in mf.with_resolved(df).collect()}
+    assert {b: (kinds[b], keys[b]) for b in bodies} == bodies

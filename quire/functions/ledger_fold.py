@@ -2,14 +2,8 @@
 
 Events are (ts, seq, kind, n, error) with ts in epoch microseconds. They are
 ordered by (ts, seq), repeats of a seq count once, unknown kinds are ignored
-and nothing after the first done applies.
-
-State is bounded: events older than a settle horizon (measured back from the
-newest event seen for the key) are folded into a fixed-size prefix summary and
-dropped; only recent events are kept raw, so a late event still lands in its
-(ts, seq) place. An event older than the prefix boundary arrives too late to be
-placed exactly (or is a copy of a folded event); it is not applied and the key
-is flagged, so a batch fold of the event log can settle it.
+and nothing after the first done applies. All applied events stay in the state,
+so an event lands in its place however late it arrives.
 """
 
 from __future__ import annotations
@@ -17,22 +11,10 @@ from __future__ import annotations
 import numpy as np
 
 KINDS = ("start", "page", "done", "fail")
+STATUS = {"start": "processing", "fail": "failed", "done": "done"}
 ERROR_CHARS = 1024
 EMPTY = ([], [], [], [], [])
-
-# Fields of the prefix summary, in state order.
-PREFIX = ("p_set", "p_status", "p_attempts", "p_pages", "p_page_events", "p_done", "p_total", "p_has_fail",
-          "p_error", "p_last_ts", "p_boundary")
-STATE_DDL = (
-    "p_set boolean, p_status string, p_attempts bigint, p_pages bigint, p_page_events bigint, p_done boolean, "
-    "p_total bigint, p_has_fail boolean, p_error string, p_last_ts bigint, p_boundary bigint, "
-    "ts array<bigint>, seq array<bigint>, kind array<string>, n array<bigint>, error array<string>"
-)
-
-
-def empty_prefix() -> dict:
-    return {"p_set": False, "p_status": None, "p_attempts": 0, "p_pages": 0, "p_page_events": 0, "p_done": False,
-            "p_total": None, "p_has_fail": False, "p_error": None, "p_last_ts": None, "p_boundary": None}
+STATE_DDL = "ts array<bigint>, seq array<bigint>, kind array<string>, n array<bigint>, error array<string>"
 
 
 def merge_events(old: tuple, new: tuple) -> tuple:
@@ -60,75 +42,18 @@ def merge_events(old: tuple, new: tuple) -> tuple:
     return ts[keep].tolist(), seq[keep].tolist(), kind[keep].tolist(), n[keep].tolist(), err[keep].tolist()
 
 
-def _apply(p: dict, events: tuple) -> dict:
-    """Apply events in order onto a prefix summary (stops at done), vectorised."""
-    p = dict(p)
-    if p["p_done"] or not events[0]:
-        return p
-    ts = np.asarray(events[0], dtype=np.int64)
-    kind = np.asarray(events[2], dtype=object)
-    n = np.asarray(events[3], dtype=object)
-    err = np.asarray(events[4], dtype=object)
-    done = np.flatnonzero(kind == "done")
-    if done.size:
-        stop = done[0] + 1
-        ts, kind, n, err = ts[:stop], kind[:stop], n[:stop], err[:stop]
-    p["p_last_ts"] = int(ts[-1])
-    pages = kind == "page"
-    page_n = n[pages]
-    p["p_pages"] += int(np.where(np.equal(page_n, None), 0, page_n).astype(np.int64).sum())
-    p["p_page_events"] += int(pages.sum())
-    fails = np.flatnonzero(kind == "fail")
-    if fails.size:
-        p["p_attempts"] += int(fails.size)
-        p["p_has_fail"] = True
-        last = err[fails[-1]]
-        p["p_error"] = None if last is None else last[:ERROR_CHARS]
-    status_rows = np.flatnonzero((kind == "start") | (kind == "fail") | (kind == "done"))
-    if status_rows.size:
-        last_kind = kind[status_rows[-1]]
-        p["p_status"] = {"start": "processing", "fail": "failed", "done": "done"}[last_kind]
-    if done.size:
-        p["p_done"] = True
-        last_n = n[-1]
-        p["p_total"] = None if last_n is None else int(last_n)
-    return p
-
-
-def step(prefix: dict, raw: tuple, new: tuple, settle_us: int | None) -> tuple[dict, tuple, bool]:
-    """Add new events to a key's state; returns (prefix, raw events, late flag)."""
-    boundary = prefix["p_boundary"]
-    late = False
-    if boundary is not None and new[0]:
-        fresh = np.asarray(new[0], dtype=np.int64) >= boundary
-        late = not bool(fresh.all())
-        if late:
-            new = tuple([v for v, f in zip(col, fresh) if f] for col in new)
-    if prefix["p_done"]:
-        return prefix, EMPTY, late
-    applied = merge_events(raw, new)
-    if settle_us is not None and applied[0]:
-        cut = max(applied[0]) - settle_us
-        if boundary is None or cut > boundary:
-            # Events are sorted by ts, so the settled ones are a prefix of the list.
-            k = int(np.searchsorted(np.asarray(applied[0], dtype=np.int64), cut, side="left"))
-            if k:
-                prefix = _apply(prefix, tuple(col[:k] for col in applied))
-                prefix["p_set"] = True
-                applied = tuple(col[k:] for col in applied)
-            prefix["p_boundary"] = cut
-    return prefix, applied, late
-
-
-def fold(prefix: dict, events: tuple) -> dict:
-    """The ledger row of one document: its prefix summary with its raw events applied."""
-    p = _apply(prefix, events)
+def fold(events: tuple) -> dict:
+    """The ledger row that merged events give."""
+    ts, _, kind, n, error = events
+    fails = [e for k, e in zip(kind, error) if k == "fail"]
+    pages = [x or 0 for k, x in zip(kind, n) if k == "page"]
+    status = next((STATUS[k] for k in reversed(kind) if k in STATUS), None)
     return {
-        "status": p["p_status"],
-        "attempts": p["p_attempts"],
-        "pages_processed": p["p_pages"],
-        "total_pages": p["p_total"],
-        "last_error": p["p_error"] if p["p_has_fail"] else None,
-        "last_updated": p["p_last_ts"],
-        "page_events": p["p_page_events"],
+        "status": status,
+        "attempts": len(fails),
+        "pages_processed": sum(pages),
+        "total_pages": n[-1] if status == "done" else None,
+        "last_error": fails[-1][:ERROR_CHARS] if fails and fails[-1] is not None else None,
+        "last_updated": ts[-1] if ts else None,
+        "page_events": len(pages),
     }

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from quire import schemas
 from quire.functions import ledger_fold
@@ -79,8 +80,14 @@ def ingest_stream_view(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 # -- ledger state ----------------------------------------------------------
-# Keyed state settles events this long before a key's newest event into a summary.
-SETTLE_SECONDS = 30 * 86400
+_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """State of every document outgrows memory; a provider that the session names itself is left alone."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    if "HDFSBacked" in spark.conf.get(name, "HDFSBacked"):
+        spark.conf.set(name, _DISK_STATE)
 
 
 def _event_columns(pdf: pd.DataFrame) -> tuple:
@@ -105,127 +112,74 @@ def _keyed_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _advance(key, pdfs, state, settle_us):
-    """Fold a micro-batch's events into the key's state; returns the folded row."""
-    if state.exists:
-        saved = state.get
-        k = len(ledger_fold.PREFIX)
-        prefix = dict(zip(ledger_fold.PREFIX, saved[:k]))
-        raw = tuple(list(c) for c in saved[k:])
-    else:
-        prefix, raw = ledger_fold.empty_prefix(), ledger_fold.EMPTY
-    new = ([], [], [], [], [])
+def _advance(key, pdfs, state):
+    """Merge a micro-batch's events into the key's state; returns the folded row."""
+    events = tuple(list(c) for c in state.get) if state.exists else ledger_fold.EMPTY
+    new = ledger_fold.EMPTY
     for pdf in pdfs:
         new = tuple(a + b for a, b in zip(new, _event_columns(pdf)))
-    prefix, raw, late = ledger_fold.step(prefix, raw, new, settle_us)
-    state.update(tuple(prefix[f] for f in ledger_fold.PREFIX) + tuple(raw))
-    row = ledger_fold.fold(prefix, raw)
-    row["s3_key"] = key[0]
-    row["late"] = late
-    return row
-
-
-_LEDGER_OUT = (
-    "s3_key string, status string, attempts bigint, pages_processed bigint, total_pages bigint, "
-    "last_error string, last_updated timestamp, late boolean"
-)
+    events = ledger_fold.merge_events(events, new)
+    state.update(events)
+    return {"s3_key": key[0], **ledger_fold.fold(events)}
 
 
-def stream_ledger(
-    events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-    settle_seconds: int | None = SETTLE_SECONDS,
-):
-    """Live ledger from the event stream, in keyed state that never expires.
-
-    A late event lands in its (ts, seq) place and a late done cuts what follows
-    it. Events more than ``settle_seconds`` older than a key's newest event are
-    folded into a summary, which bounds the state of even the hottest key; an
-    event arriving after its place was folded is not applied and its key is
-    listed by ``stream_ledger_late_keys`` for a batch re-fold. ``None`` keeps
-    every event (exact under any lateness, state grows with history).
-    """
-    settle_us = None if settle_seconds is None else settle_seconds * 1_000_000
+def _fold_stream(events: DataFrame, columns: str, out_dir: str, checkpoint: str, trigger: dict | None):
+    """Start the keyed fold of an event stream; each changed key's row has the given columns."""
     ship_package(events.sparkSession)
+    _keep_state_on_disk(events.sparkSession)
+    names = StructType.fromDDL(columns).names
 
     def fold_state(key, pdfs, state):
-        row = _advance(key, pdfs, state, settle_us)
-        out = pd.DataFrame([row])
-        out["last_updated"] = pd.to_datetime(out["last_updated"], unit="us", utc=True)
-        yield out[["s3_key", "status", "attempts", "pages_processed", "total_pages", "last_error", "last_updated", "late"]]
+        row = _advance(key, pdfs, state)
+        row["last_updated"] = None if row["last_updated"] is None else pd.Timestamp(row["last_updated"], unit="us", tz="UTC")
+        yield pd.DataFrame({c: pd.Series([row[c]], dtype=object) for c in names})
 
     folded = _keyed_events(events).groupBy("s3_key").applyInPandasWithState(
-        fold_state, _LEDGER_OUT, ledger_fold.STATE_DDL, "update", GroupStateTimeout.NoTimeout
+        fold_state, columns, ledger_fold.STATE_DDL, "update", GroupStateTimeout.NoTimeout
     )
     return _start(folded, checkpoint, lambda df, epoch: sinks.write_epoch(df, out_dir, epoch), trigger, "update")
 
 
-def stream_ledger_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = sinks.read_log(spark, out_dir, schemas.ddl(schemas.LEDGER) + ", late boolean")
-    return sinks.latest(log, ["s3_key"]).drop("late")
+_PROGRESS = "s3_key string, pages_processed bigint, page_events bigint"
 
 
-def stream_ledger_late_keys(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Keys that received an event after its place was settled; re-fold them in batch."""
-    log = sinks.read_log(spark, out_dir, schemas.ddl(schemas.LEDGER) + ", late boolean")
-    return log.where(F.col("late")).select("s3_key").distinct()
+def stream_ledger(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Live ledger from the event stream, in keyed state that never expires.
 
+    A late event lands in its (ts, seq) place, however late it is, and a late
+    done cuts what follows it.
+    """
+    return _fold_stream(events, schemas.ddl(schemas.LEDGER), out_dir, checkpoint, trigger)
 
-def stream_page_progress(
-    events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-    settle_seconds: int | None = SETTLE_SECONDS,
-):
-    """Live pages processed per document, counting up to the first done in (ts, seq) order."""
-    settle_us = None if settle_seconds is None else settle_seconds * 1_000_000
-    ship_package(events.sparkSession)
-    relevant = events.where(F.col("kind").isin("page", "done"))
 
-    def progress_state(key, pdfs, state):
-        row = _advance(key, pdfs, state, settle_us)
-        yield pd.DataFrame(
-            {"s3_key": [row["s3_key"]], "pages_processed": [row["pages_processed"]],
-             "page_events": [row["page_events"]], "late": [row["late"]]}
-        )
+def stream_ledger_view(spark: SparkSession, out_dir: str) -> DataFrame:
+    return sinks.latest(sinks.read_log(spark, out_dir, schemas.ddl(schemas.LEDGER)), ["s3_key"])
 
-    progress = _keyed_events(relevant).groupBy("s3_key").applyInPandasWithState(
-        progress_state,
-        "s3_key string, pages_processed bigint, page_events bigint, late boolean",
-        ledger_fold.STATE_DDL,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    return _start(progress, checkpoint, lambda df, epoch: sinks.write_epoch(df, out_dir, epoch), trigger, "update")
+
+def stream_page_progress(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Live pages processed per document, counting up to the first done in (ts, seq) order; 0 before the first page."""
+    return _fold_stream(events, _PROGRESS, out_dir, checkpoint, trigger)
 
 
 def stream_page_progress_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = sinks.read_log(spark, out_dir, "s3_key string, pages_processed bigint, page_events bigint, late boolean")
-    return sinks.latest(log, ["s3_key"]).drop("late")
+    return sinks.latest(sinks.read_log(spark, out_dir, _PROGRESS), ["s3_key"])
 
 
 # -- messages --------------------------------------------------------------
 def stream_quarantine_messages(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
-    """Dead-letter undecodable messages as they arrive, once per message id."""
-    invalid = (
-        mf.with_resolved(messages.select("message_id", "body"))
-        .where(~F.col("valid"))
-        .dropDuplicates(["message_id"])
-        .select(
-            "message_id",
-            F.array().cast("array<string>").alias("failed_keys"),
-            F.lit(msg.INVALID_REASON).alias("reason"),
-            "body",
-        )
-    )
-    return (
-        invalid.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start(out_dir)
-    )
+    """Dead-letter undecodable messages as they arrive, judged by their earliest delivery's body."""
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        rows = mf.with_resolved(df).select("message_id", F.array().cast("array<string>").alias("failed_keys"),
+                                           F.lit(msg.INVALID_REASON).alias("reason"), "body", "valid")
+        sinks.write_epoch(rows, out_dir, epoch)
+
+    return _start(msg.message_bodies(messages), checkpoint, handle, trigger, "update")
 
 
 def stream_quarantine_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.DEAD_LETTERS).parquet(out_dir)
+    log = sinks.read_log(spark, out_dir, schemas.ddl(schemas.DEAD_LETTERS) + ", valid boolean")
+    return sinks.latest(log, ["message_id"]).where(~F.col("valid")).drop("valid")
 
 
 def stream_skip_redelivered(

@@ -64,29 +64,29 @@ def test_stream_dead_letters_equal_batch(spark, workdir):
     assert sorted(map(tuple, jobs.stream_dead_letters_view(spark, out).collect())) == sorted(map(tuple, batch.collect()))
 
 
-def test_settled_state_stays_exact_and_flags_too_late_events():
-    from quire.functions import ledger_fold as lf
-
-    day = 86_400_000_000
-    events = [
-        (0 * day, 1, "start", None, None),
-        (1 * day, 2, "page", 2, None),
-        (40 * day, 3, "page", 1, None),
-        (41 * day, 4, "fail", None, "boom"),
-        (39 * day, 5, "page", 4, None),  # logged late, still within the 3-day horizon
-        (45 * day, 6, "done", 7, None),
-        (0 * day, 7, "page", 9, None),  # far too late: its place was settled
+def test_events_land_in_place_however_late(spark, workdir):
+    # Invented events: b only ever starts; a gets a page two months late and then an early done.
+    rows = [
+        ("a", "start", None, None, "2026-09-01 00:00:00", 1), ("a", "page", 2, None, "2026-09-02 00:00:00", 2),
+        ("b", "start", None, None, "2026-09-01 00:00:00", 3), ("a", "fail", None, "boom", "2026-11-20 00:00:00", 4),
+        ("a", "page", 4, None, "2026-09-03 00:00:00", 5), ("a", "done", 6, None, "2026-11-01 00:00:00", 6),
     ]
-    prefix, raw = lf.empty_prefix(), lf.EMPTY
-    flags = []
-    for e in events:
-        prefix, raw, late = lf.step(prefix, raw, tuple([v] for v in e), 3 * day)
-        flags.append(late)
-    row = lf.fold(prefix, raw)
-    # exact fold of the first six events; the seventh is flagged, not applied
-    assert (row["status"], row["attempts"], row["pages_processed"], row["total_pages"]) == ("done", 1, 7, 7)
-    assert flags == [False, False, False, False, False, False, True]
-    assert len(raw[0]) <= 3
+    events = spark.createDataFrame(rows, "s3_key string, kind string, n bigint, error string, ts string, seq bigint")
+    events = events.withColumn("ts", events.ts.cast("timestamp"))
+    inbox, out, ck = (os.path.join(workdir, x) for x in ("inbox", "out", "ck"))
+    for seq in range(1, 7):
+        events.where(f"seq = {seq}").coalesce(1).write.mode("append").parquet(inbox)
+    for start, view, columns in (
+        (jobs.stream_ledger, jobs.stream_ledger_view, ["s3_key", "status", "attempts", "pages_processed"]),
+        (jobs.stream_page_progress, jobs.stream_page_progress_view, ["s3_key", "pages_processed", "page_events"]),
+    ):
+        start(sources.event_stream(spark, inbox, 1), out + start.__name__, ck + start.__name__).awaitTermination()
+        got = sorted(map(tuple, view(spark, out + start.__name__).select(columns).collect()))
+        if start is jobs.stream_ledger:
+            assert got == sorted(map(tuple, led.fold_ledger(events).select(columns).collect()))
+            assert got == [("a", "done", 0, 6), ("b", "processing", 0, 0)]
+        else:
+            assert got == [("a", 6, 2), ("b", 0, 0)]
 
 
 def test_json_message_files_stream_like_the_table(spark, workdir):

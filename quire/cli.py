@@ -16,6 +16,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from quire.sources.objects import ObjectStore
+
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="quire", description="PDF ingestion jobs on Spark")
@@ -38,6 +40,10 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--batch-id", type=int, default=0)
     b.add_argument("--limit-bytes", type=int, default=128 << 20)
 
+    for x in (s, b):
+        x.add_argument("--store", help="URI of the object store's folder; each named object is read by its key")
+        x.add_argument("--bucket", default="", help="bucket name that page rows record for the store's objects")
+
     c = sub.add_parser("compact-ledger", help="fold the event log onto the snapshot")
     c.add_argument("--root", required=True)
     c.add_argument("--out", required=True)
@@ -48,13 +54,13 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
-def _session() -> SparkSession:
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        return active
-    from quire.session import local_session
+def _objects(args: argparse.Namespace) -> ObjectStore | None:
+    return ObjectStore(args.store, args.bucket) if args.store else None
 
-    return local_session()
+
+def _session() -> SparkSession:
+    """The session that the submitted configuration describes; Spark's own default is a local one."""
+    return SparkSession.builder.appName("quire").getOrCreate()
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -69,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
         query = jobs.ingest_stream(
             spark,
             streams.message_stream(spark, args.messages, args.files_per_trigger, args.format),
-            sources.read_source_objects(spark, args.root),
+            _objects(args) or sources.read_source_objects(spark, args.root),
             sources.read_ledger_snapshot(spark, args.root),
             sources.read_part_registry(spark, args.root),
             args.out,
@@ -81,7 +87,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "ingest-batch":
         from quire.plans import ingest
 
-        outcomes = ingest.ingest_batch(spark, args.root, args.out, args.batch_id, args.limit_bytes)
+        outcomes = ingest.ingest_batch(
+            spark, args.root, args.out, args.batch_id, args.limit_bytes, store=_objects(args)
+        )
         for row in outcomes.groupBy("status").count().collect():
             print(f"{row['status']}\t{row['count']}")
     elif args.command == "compact-ledger":

@@ -20,7 +20,6 @@ import zlib
 # Page attributes a page inherits from its ancestors in the page tree.
 INHERITABLE = ("Resources", "MediaBox", "CropBox", "Rotate")
 
-MAX_TREE_DEPTH = 512
 _WS = b"\x00\t\n\x0c\r "
 
 
@@ -221,11 +220,10 @@ class Document:
         self.xref: dict[int, tuple] = {}
         self.cache: dict[int, object] = {}
         self._scanned: dict[int, int] | None = None
-        tail = data[-2048:]
-        sx = tail.rfind(b"startxref")
-        if sx < 0 or tail.find(b"%%EOF", sx) < 0:
+        sx = data.rfind(b"startxref")
+        if sx < 0 or data.find(b"%%EOF", sx) < 0:
             raise PdfError("truncated: no cross-reference and end marker")
-        m = re.match(rb"startxref[\x00\t\n\x0c\r ]+(\d+)", tail[sx:])
+        m = re.match(rb"startxref[\x00\t\n\x0c\r ]+(\d+)", data[sx : sx + 64])
         if not m:
             raise PdfError("truncated: bad startxref")
         start = int(m.group(1))
@@ -496,8 +494,6 @@ class Document:
                 self.tree_refs.add(ref)
             else:
                 node = ref
-            if len(path) > MAX_TREE_DEPTH:
-                raise PdfError("page tree: too deep")
             if not isinstance(node, dict):
                 raise PdfError("page tree: missing or invalid node")
             typ = node.get("Type")

@@ -299,11 +299,10 @@ def events_from_outcomes(outcomes: DataFrame, ts: Column) -> DataFrame:
 
 
 def error_class(err: Column) -> Column:
-    """A failure's class: its first line, trimmed, digits and hex runs masked, at most 200 chars."""
+    """A failure's class: its first line, trimmed, digits and hex runs masked."""
     first = F.trim(F.substring_index(F.replace(err, F.lit("\r"), F.lit("")), "\n", 1))
     hex_masked = F.regexp_replace(first, r"0x[0-9A-Fa-f]+", "0x@")
-    masked = F.replace(F.regexp_replace(hex_masked, r"[0-9]+", "#"), F.lit("#x@"), F.lit("0x#"))
-    return F.substring(masked, 1, 200)
+    return F.replace(F.regexp_replace(hex_masked, r"[0-9]+", "#"), F.lit("#x@"), F.lit("0x#"))
 
 
 def error_classes(ledger: DataFrame) -> DataFrame:

@@ -129,9 +129,21 @@ def ingest_keys(
     return outcomes
 
 
-def commit_events(outcomes: DataFrame, out_root: str, batch_id: int, ts: Column) -> None:
-    """Append the batch's ledger events: the last write of a batch, after its parts."""
-    _write(led.events_from_outcomes(outcomes, ts), out_root, "ledger_events", batch_id)
+def commit_events(outcomes: DataFrame, out_root: str, batch_id: int, ts: Column) -> DataFrame:
+    """Append the batch's ledger events: the last write of a batch, after its parts.
+
+    ``seq`` is unique across batches and grows with the batch and, within a key,
+    with ``ord``, so the events fold like any others of the log: a batch has
+    2**44 numbers, of which each task takes 2**33.
+    """
+    events = led.events_from_outcomes(outcomes.coalesce(2048), ts)
+    seq = F.lit((batch_id + 1) << 44) + F.monotonically_increasing_id()
+    return _write(events.withColumn("seq", seq), out_root, "ledger_events", batch_id)
+
+
+def logged_events(spark: SparkSession, out_root: str) -> DataFrame:
+    """The ledger events of all batches under ``out_root``, as the ledger operators take them."""
+    return read_batches(spark, join_path(out_root, "ledger_events"), _EVENTS_SCHEMA).drop("batch_id", "ord")
 
 
 def _part_keys(spark: SparkSession, parts_dir: str) -> DataFrame:
@@ -140,7 +152,7 @@ def _part_keys(spark: SparkSession, parts_dir: str) -> DataFrame:
     return files.select(F.regexp_replace("part_key", "/[^/]*$", "").alias("s3_key")).distinct()
 
 
-_EVENTS_SCHEMA = "s3_key string, ord bigint, kind string, n bigint, error string, ts timestamp"
+_EVENTS_SCHEMA = "s3_key string, ord bigint, kind string, n bigint, error string, ts timestamp, seq bigint"
 _REGISTRY_SCHEMA = "s3_key string, status string, timestamp bigint"
 
 
@@ -171,7 +183,8 @@ def ingest_messages(
         write_events=False,
     )
 
-    deliveries = messages.select("message_id", rt.delivery_count().alias("receive_count")).distinct()
+    # A message delivered several times in the batch is settled once, by its last delivery.
+    deliveries = messages.groupBy("message_id").agg(F.max(rt.delivery_count()).alias("receive_count"))
     results = work.join(outcomes.select("s3_key", "status"), "s3_key").join(deliveries, "message_id")
     failed = results.where(F.col("status") == "failed")
     per_delivery = failed.groupBy("message_id", "receive_count").agg(
@@ -281,8 +294,29 @@ def reingest_unfinished(
     )
 
 
-def ledger_events_from_outcomes(spark: SparkSession, root: str, run_ts: str | None = None) -> DataFrame:
-    """The ledger events a batch over work_messages would append for its outcomes."""
+def ledger_events_from_outcomes(
+    spark: SparkSession, root: str, run_ts: str | None = None, out_root: str | None = None, batch_id: int = 0
+) -> DataFrame:
+    """Append the ledger events of a batch over work_messages to the event log and return them."""
     from quire.plans.documents import document_outcomes
 
-    return led.events_from_outcomes(document_outcomes(spark, root), run_time(run_ts))
+    out = out_root or run_folder(spark, "ledger-events")
+    return commit_events(document_outcomes(spark, root), out, batch_id, run_time(run_ts)).drop("seq")
+
+
+def ledger_round_trip(
+    spark: SparkSession, root: str, times: tuple[str, ...], out_root: str | None = None, limit_bytes: int = pk.DEFAULT_LIMIT
+) -> DataFrame:
+    """Ingest the work messages once for each time, folding each round's events into the next ledger snapshot.
+
+    A later round meets the snapshot that the earlier ones wrote, so it takes up
+    only documents that are not done. Returns the last snapshot.
+    """
+    out = out_root or run_folder(spark, "round-trip")
+    messages, objects = sources.read_messages(spark, root), sources.read_source_objects(spark, root)
+    snapshot, registry = sources.read_ledger_snapshot(spark, root), sources.read_part_registry(spark, root)
+    for batch_id, ts in enumerate(times):
+        ingest_messages(spark, messages, objects, snapshot, registry, out, batch_id, limit_bytes, run_ts=run_time(ts))
+        events = read_batches(spark, join_path(out, "ledger_events"), _EVENTS_SCHEMA).where(F.col("batch_id") == batch_id)
+        snapshot = _write(led.compact_ledger(snapshot, events.drop("batch_id", "ord")), out, "ledger_snapshot", batch_id)
+    return snapshot

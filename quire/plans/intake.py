@@ -8,6 +8,7 @@ from quire import sources
 from quire.operators import messages as ops
 from quire.operators import objects as obj
 from quire.operators import ledger as led
+from quire.session import join_path, run_folder
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -30,9 +31,12 @@ def explode_keys(spark: SparkSession, root: str) -> DataFrame:
     return ops.explode_keys(sources.read_messages(spark, root))
 
 
-def quarantine_invalid_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Dead-letter rows for messages that name no usable keys."""
-    return ops.quarantine_invalid_messages(sources.read_messages(spark, root))
+def quarantine_invalid_messages(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write a dead letter for each message that names no usable keys and return them."""
+    rows = ops.quarantine_invalid_messages(sources.read_messages(spark, root))
+    out = join_path(out_dir or run_folder(spark, "quarantine"), "dead_letters.parquet")
+    rows.write.mode("append").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
 
 
 def dedupe_batch_keys(spark: SparkSession, root: str) -> DataFrame:

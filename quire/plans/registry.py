@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quire import sources
 from quire.operators import registry as reg
@@ -30,13 +29,15 @@ def publish(part_keys: DataFrame, registry: DataFrame, run_ts, out_dir: str) ->
     """
     added = reg.register_parts(part_keys, registry, run_ts)
     added.write.mode("append").parquet(join_path(out_dir, "registry_additions.parquet"))
-    reg.notify_parts(part_keys).select("body").write.mode("append").parquet(join_path(out_dir, "outbox.parquet"))
+    announce(part_keys, out_dir)
     return added
 
 
-def run_time(ts: str | None):
-    """A run-time column: the given ISO time, or now."""
-    return F.current_timestamp() if ts is None else F.to_timestamp(F.lit(ts))
+def announce(part_keys: DataFrame, out_dir: str) -> DataFrame:
+    """Append one notification for each part to the outbox table and return them with their parts."""
+    notices = reg.notify_parts(part_keys)
+    notices.select("body").write.mode("append").parquet(join_path(out_dir, "outbox.parquet"))
+    return notices
 
 
 # Reference SQL (DuckDB) stating what the registry views return; tests compare the jobs with it.

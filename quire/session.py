@@ -37,17 +37,20 @@ def local_session(cores: int = 8, app: str = "quire") -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    On a cluster this is set by the deployment and must be shared storage. Only
-    when nothing is set (a local run or a test) do we create a fresh folder and
-    register it, so that checkpoint() works everywhere.
+    Only a local session may leave it unset; it then gets a fresh local folder,
+    which is also registered for checkpoint(). Elsewhere that would be a folder
+    that executors do not see, so the job stops here.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="quire-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 
 from quire import cli
 from quire.operators import packing as pk
@@ -26,3 +28,13 @@ def test_stream_command_once(spark, workdir):
     assert cli.main(args) == 0
     assert os.path.isdir(os.path.join(workdir, "o", "outcomes", "batch_id=0"))
     assert os.path.isdir(os.path.join(workdir, "o", "outcomes", "batch_id=1"))
+
+
+def test_session_follows_the_submitted_configuration():
+    submitted = "--master local[2] --conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=400 pyspark-shell"
+    code = "from quire.cli import _session as s; x = s(); print(x.sparkContext.master, x.conf.get('spark.sql.shuffle.partitions'))"
+    done = subprocess.run(
+        [sys.executable, "-c", code], env=os.environ | {"PYSPARK_SUBMIT_ARGS": submitted},
+        cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))), capture_output=True, text=True, timeout=120,
+    )
+    assert done.stdout.split() == ["local[2]", "400"], done.stderr[-500:]

@@ -101,3 +101,7 @@ def test_corrupted_documents_fail_cleanly():
         except pdf.PdfError:
             pass
         assert time.time() - start < 2
+
+
+def test_end_marker_may_be_followed_by_other_bytes():
+    assert pdf.count_pages(pdfs.simple(["a", "b"]) + b"\n" * 3000) == 2

@@ -231,3 +231,17 @@ def test_lanes_write_one_file_per_lane_and_part(spark, workdir):
     assert back.count() == records.count() == back.select("doc_id", "page_number").distinct().count()
     per_doc = back.groupBy("doc_id").agg(F.count_distinct("lane").alias("lanes")).collect()
     assert all(r["lanes"] == 1 for r in per_doc)
+
+
+def test_round_trip_takes_up_only_unfinished_documents(spark, workdir):
+    root = sf("sf0.001")
+    times = ("2027-01-01T00:00:00Z", "2027-01-02T00:00:00Z")
+    last = {r["s3_key"]: r for r in ingest.ledger_round_trip(spark, root, times, workdir, 65536).collect()}
+    first, second = (
+        {r["s3_key"]: r["status"] for r in spark.read.parquet(os.path.join(workdir, "outcomes", f"batch_id={i}")).collect()}
+        for i in (0, 1)
+    )
+    assert set(first.values()) == {"success", "failed", "skipped"}
+    for key, status in first.items():
+        assert second[key] == ("failed" if status == "failed" else "skipped")
+        assert last[key]["status"] == ("failed" if status == "failed" else "done")

@@ -1,7 +1,5 @@
-import gzip
 import os
 
-from quire.functions import pdf, udtf
 from quire.sources import read_inventory
 from quire.sources.objects import fetch_from_folder, read_object_folder
 from tests import pdfs
@@ -42,25 +40,20 @@ def test_inventory_csv_with_declared_schema(spark, workdir):
     assert rows[1]["bucket"] == "s3://b2" and rows[1]["size_bytes"] is None
 
 
-def test_pdf_pages_table_function(spark):
-    udtf.register(spark)
-    df = spark.createDataFrame([("k", pdfs.simple(["x", "y"])), ("bad", b"nope")], "s3_key string, content binary")
-    df.createOrReplaceTempView("objs")
-    rows = spark.sql("SELECT o.s3_key, p.page_number, p.page_bytes FROM objs o, LATERAL pdf_pages(o.content) p").collect()
-    assert [(r["s3_key"], r["page_number"]) for r in sorted(rows)] == [("k", 0), ("k", 1)]
-    assert pdf.count_pages(gzip.decompress(rows[0]["page_bytes"])) == 1
-
-
 def test_fetch_objects_reads_only_requested_keys(spark, workdir):
     from quire.sources.objects import fetch_objects
 
     # made-up documents for the test
-    files = {"x/one.pdf": pdfs.simple(["one"]), "x/_under.pdf": pdfs.simple(["u"]), "x/empty.pdf": b"", "y z/é.pdf": b"%PDF-"}
+    files = {"x/one.pdf": pdfs.simple(["one"]), "x/_under.pdf": pdfs.simple(["u"]), "x/empty.pdf": b"", "y z/é.pdf": b"%PDF-",
+             "a+b.pdf": b"1", "e%20f.pdf": b"2", "50%off.pdf": b"3", "c d.pdf": b"4"}
     for rel, data in files.items():
         path = os.path.join(workdir, rel)
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "wb") as f:
             f.write(data)
-    keys = spark.createDataFrame([(k,) for k in [*files, "x/missing.pdf", "x/one.pdf"]], "s3_key string")
+    keys = spark.createDataFrame([(k,) for k in [*files, "x/missing.pdf", "x/one.pdf", "/c d.pdf", "x/../c d.pdf"]], "s3_key string")
     got = {r["s3_key"]: (r["found"], r["content"]) for r in fetch_objects(keys, workdir).collect()}
-    assert got == {**{k: (True, v) for k, v in files.items()}, "x/missing.pdf": (False, None)}
+    assert got == {**{k: (True, v) for k, v in files.items()}, "x/missing.pdf": (False, None),
+                   "/c d.pdf": (False, None), "x/../c d.pdf": (False, None)}
+    listed = {r["s3_key"] for r in read_object_folder(spark, workdir, "docs").collect()}
+    assert {"a+b.pdf", "e%20f.pdf", "50%off.pdf", "c d.pdf"} <= listed

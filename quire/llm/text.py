@@ -1,7 +1,7 @@
 """Helpers for Arrow batches of text: bounded slices, pre-token splitting, word hashes.
 
 The Python stages of this package work on many texts at once. A batch is cut
-into slices of a few million characters, so a task's memory follows the slice
+into slices of about a million characters, so a task's memory follows the slice
 and the longest single text, not the batch. Inside a slice everything is array
 work; no Python loop runs per word.
 """
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from quire.session import ship_package
 
 # Characters of one slice.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 

@@ -72,7 +72,7 @@ def shuffle_into_shards(df: DataFrame, out: str, shards: int = 8, seed: int = 0,
     scattered = (
         df.withColumn("_order", F.xxhash64(*[F.col(c) for c in (key, "text")]))
         .withColumn("_bucket", bucket)
-        .repartition(buckets, "_bucket")
+        .repartitionById(buckets, "_bucket")
         .sortWithinPartitions("_bucket", key, "_order")
         .drop("_order")
     )

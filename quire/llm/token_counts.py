@@ -17,7 +17,6 @@ from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 

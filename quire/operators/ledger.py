@@ -119,25 +119,32 @@ def mark_failed(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     return _merge(snapshot, agg, cols)
 
 
-def _applied_events(events: DataFrame, blocked: DataFrame | None) -> DataFrame:
-    """Events that apply: known kinds, deduplicated, none after the first done.
+# Slices of a key's events; a key that holds a large share of the log is spread over as many tasks.
+SLICES = 32
+
+
+def applied_events(events: DataFrame, blocked: DataFrame | None = None) -> DataFrame:
+    """Events that apply, each once: none after the first done; ``known`` marks those of known kinds.
 
     ``blocked`` lists keys whose snapshot is already done; none of their events
-    apply. The cut-off per key comes from a partial aggregation and is joined
-    back; adaptive execution splits the hot key's partition in that join.
+    apply. Only keys with events to leave out are joined, by key and slice, so
+    that no task gets all events of a key.
     """
-    e = dedupe_events(events).withColumn("known", F.col("kind").isin(*KINDS))
+    columns = [f.name for f in schemas.LEDGER_EVENTS]
+    e = events.select(*columns, F.pmod(F.xxhash64("seq"), F.lit(SLICES)).cast("int").alias("slice"))
+    e = e.repartition("s3_key", "slice").distinct()
     # The cut is a minimum, so repeated rows need no deduplication here.
-    first_done = (
-        events.where(F.col("kind") == "done")
-        .groupBy("s3_key")
-        .agg(F.min(_order()).alias("cut"))
+    cuts = events.groupBy("s3_key").agg(
+        F.min(F.when(F.col("kind") == "done", _order())).alias("cut"), F.max(_order()).alias("last")
     )
-    j = e.join(first_done, "s3_key", "left")
-    j = j.where(F.col("cut").isNull() | (_order() <= F.col("cut"))).drop("cut")
-    if blocked is not None:
-        j = j.join(blocked, "s3_key", "left_anti")
-    return j
+    if blocked is None:
+        cuts = cuts.where("last > cut").select("s3_key", "cut")
+    else:
+        cuts = cuts.join(blocked.distinct().withColumn("blocked", F.lit(True)), "s3_key", "left")
+        cuts = cuts.where("blocked or last > cut").select("s3_key", F.when(F.col("blocked").isNull(), F.col("cut")).alias("cut"))
+    cuts = cuts.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+    j = e.join(cuts.withColumn("cuts", F.lit(True)), ["s3_key", "slice"], "left")
+    return j.where(F.col("cuts").isNull() | (_order() <= F.col("cut"))).select(*columns, F.col("kind").isin(*KINDS).alias("known"))
 
 
 def _fold_aggregates(applied: DataFrame) -> DataFrame:
@@ -169,7 +176,7 @@ def _status_of_kind() -> Column:
 
 def fold_ledger(events: DataFrame) -> DataFrame:
     """Current state of every document from its whole event history; done is terminal."""
-    agg = _fold_aggregates(_applied_events(events, None))
+    agg = _fold_aggregates(applied_events(events))
     return agg.select(
         "s3_key",
         _status_of_kind().alias("status"),
@@ -184,7 +191,7 @@ def fold_ledger(events: DataFrame) -> DataFrame:
 def compact_ledger(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """Fold new events onto the last snapshot: the next snapshot, done terminal."""
     done_keys = snapshot.where(F.col("status") == "done").select("s3_key")
-    agg = _fold_aggregates(_applied_events(events, done_keys))
+    agg = _fold_aggregates(applied_events(events, done_keys))
     s = snapshot.select(*[F.col(c).alias(f"s_{c}") for c in LEDGER_COLUMNS])
     j = s.join(agg, s["s_s3_key"] == agg["s3_key"], "full")
     has = agg["s3_key"].isNotNull()

@@ -119,3 +119,22 @@ def test_error_classes_mask_numbers(spark):
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_daily_throughput_matches_sql(spark, name):
     assert_same(ledger.daily_throughput(spark, sf(name)), sf(name), ledger.DAILY_THROUGHPUT_SQL)
+
+
+def test_no_task_gets_all_events_of_a_key(spark):
+    kinds = [("start", None, None), *[("page", 1, None)] * 300, ("done", 300, None), ("page", 5, None)]
+    rows = [("hot", kind, n, err, i) for i, (kind, n, err) in enumerate(kinds)]
+    events = spark.createDataFrame(rows, "s3_key string, kind string, n bigint, error string, seq bigint")
+    events = events.withColumn("ts", F.timestamp_seconds("seq")).select("s3_key", "kind", "n", "error", "ts", "seq")
+    names = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in names}
+    try:
+        for k, v in names.items():
+            spark.conf.set(k, v)
+        tasks = led.applied_events(events).groupBy(F.spark_partition_id()).count().collect()
+        row = led.fold_ledger(events).collect()[0]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 302
+    assert (row["status"], row["pages_processed"], row["total_pages"]) == ("done", 300, 300)

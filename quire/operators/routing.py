@@ -29,8 +29,8 @@ def _failed() -> Column:
 
 
 def key_results(reports: DataFrame) -> DataFrame:
-    """Reports with repeated rows once and the delivery count filled in."""
-    return reports.dropDuplicates().withColumn("receive_count", delivery_count())
+    """Reports with the delivery count filled in; repeated rows stay, since no aggregate below counts rows."""
+    return reports.withColumn("receive_count", delivery_count())
 
 
 def route_failures(reports: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
@@ -89,6 +89,18 @@ def retry_candidates(
     ).where(F.col("eligible_at") <= as_of)
 
 
+def due_retries(settled: DataFrame, as_of: Column, backoff_seconds: int = BACKOFF_SECONDS) -> DataFrame:
+    """(message_id, receive_count) of the next delivery of each message whose last one is due for a retry by ``as_of``.
+
+    ``settled`` has message_id, receive_count, verdict and last_ts for every delivery so far.
+    """
+    last = settled.groupBy("message_id").agg(
+        F.max(F.struct("receive_count", "last_ts", "verdict")).alias("d")
+    ).select("message_id", "d.*")
+    due = (F.col("verdict") == "retry") & (_retry_at(F.col("last_ts"), backoff_seconds) <= as_of)
+    return last.where(due).select("message_id", (F.col("receive_count") + 1).cast("int").alias("receive_count"))
+
+
 def dead_letters(reports: DataFrame, messages: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
     """Per exhausted delivery, its failed keys in list order and the message body."""
     d = deliveries(reports, max_retries).where((F.col("verdict") == "dead") & (F.size("failed_keys") > 0))

@@ -8,6 +8,7 @@ from quire import sources
 from quire.operators import messages as ops
 from quire.operators import objects as obj
 from quire.operators import ledger as led
+from quire.operators.joins import materialize
 from quire.session import join_path, run_folder
 
 
@@ -61,13 +62,13 @@ def read_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_objects(spark: SparkSession, root: str) -> DataFrame:
     """Requested keys that name no stored object."""
-    work = ops.explode_keys(sources.read_messages(spark, root))
+    work = materialize(ops.explode_keys(sources.read_messages(spark, root)), "work")
     return obj.missing_objects(work, sources.read_source_objects(spark, root))
 
 
 def fetch_documents(spark: SparkSession, root: str) -> DataFrame:
     """Stored bytes of every requested key, or found=false."""
-    keys = ops.explode_keys(sources.read_messages(spark, root))
+    keys = materialize(ops.requested_keys(sources.read_messages(spark, root)), "keys")
     return obj.fetch_documents(keys, sources.read_source_objects(spark, root))
 
 
@@ -78,13 +79,13 @@ def listing_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_state(spark: SparkSession, root: str) -> DataFrame:
     """Ledger snapshot state of every requested key."""
-    keys = ops.explode_keys(sources.read_messages(spark, root))
+    keys = materialize(ops.requested_keys(sources.read_messages(spark, root)), "keys")
     return led.lookup_state(keys, sources.read_ledger_snapshot(spark, root))
 
 
 def skip_done(spark: SparkSession, root: str) -> DataFrame:
     """Requested keys split into those to process and those already done."""
-    keys = ops.explode_keys(sources.read_messages(spark, root))
+    keys = materialize(ops.requested_keys(sources.read_messages(spark, root)), "keys")
     return led.skip_done(keys, sources.read_ledger_snapshot(spark, root))
 
 

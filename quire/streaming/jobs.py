@@ -22,7 +22,7 @@ from quire.operators import ledger as led
 from quire.operators import messages as msg
 from quire.operators import registry as reg
 from quire.operators import routing as rt
-from quire.operators.joins import broadcastable, materialize
+from quire.operators.joins import broadcastable, materialize, restrict
 from quire.plans import ingest
 from quire.sources.objects import ObjectStore
 from quire.session import join_path, ship_package
@@ -223,10 +223,10 @@ def stream_dead_letters(
     max_retries: int = rt.MAX_RETRIES,
 ):
     """Dead letters as key results arrive; a delivery's row always holds all its failed keys."""
-    bodies = msg.message_bodies(messages).select("message_id", "body")
 
     def handle(df: DataFrame, epoch: int) -> None:
-        dead = df.where((F.col("receive_count") >= max_retries) & (F.size("failed_entries") > 0))
+        dead = materialize(df.where((F.col("receive_count") >= max_retries) & (F.size("failed_entries") > 0)), "dead")
+        bodies = msg.message_bodies(restrict(messages, dead, "message_id")).select("message_id", "body")
         rows = dead.join(bodies, "message_id", "left").select(
             "message_id",
             "receive_count",

@@ -2,6 +2,7 @@
 
     python -m quire ingest-stream --root TABLES --messages INCOMING --out OUT --checkpoint CK
     python -m quire ingest-batch --root TABLES --out OUT --batch-id 7
+    python -m quire ingest-retries --root TABLES --out OUT --batch-id 8
     python -m quire compact-ledger --root TABLES --out OUT
     python -m quire settle --root TABLES --out OUT
 
@@ -40,7 +41,13 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--batch-id", type=int, default=0)
     b.add_argument("--limit-bytes", type=int, default=128 << 20)
 
-    for x in (s, b):
+    t = sub.add_parser("ingest-retries", help="ingest again the failed messages whose retry is due")
+    t.add_argument("--root", required=True)
+    t.add_argument("--out", required=True, help="the folder of the earlier batches")
+    t.add_argument("--batch-id", type=int, required=True)
+    t.add_argument("--limit-bytes", type=int, default=128 << 20)
+
+    for x in (s, b, t):
         x.add_argument("--store", help="URI of the object store's folder; each named object is read by its key")
         x.add_argument("--bucket", default="", help="bucket name that page rows record for the store's objects")
 
@@ -92,6 +99,14 @@ def main(argv: list[str] | None = None) -> int:
         )
         for row in outcomes.groupBy("status").count().collect():
             print(f"{row['status']}\t{row['count']}")
+    elif args.command == "ingest-retries":
+        from quire.plans import ingest
+
+        settled = ingest.ingest_retries(
+            spark, args.root, None, args.out, args.batch_id, args.limit_bytes, store=_objects(args)
+        )
+        for row in settled.groupBy("verdict").count().collect():
+            print(f"{row['verdict']}\t{row['count']}")
     elif args.command == "compact-ledger":
         from quire.plans import ledger
 

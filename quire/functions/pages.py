@@ -9,7 +9,9 @@ batch. One unreadable document yields an error row and never stops the others.
 from __future__ import annotations
 
 import gzip
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain, islice, repeat
 
 import pyarrow as pa
 
@@ -70,18 +72,40 @@ def split_schema(extra: list[tuple[str, pa.DataType]]) -> pa.Schema:
         + [
             ("page_number", pa.int64()),
             ("page_bytes", pa.binary()),
+            ("payload_bytes", pa.int64()),
             ("total_pages", pa.int64()),
             ("error", pa.string()),
         ]
     )
 
 
-def split_kernel(extra: list[tuple[str, pa.DataType]], compress: bool = True, level: int = 6):
+def whole_document(make: Callable[[], Iterator[bytes]]) -> tuple[int, Iterator[bytes]]:
+    """The number of pages and the pages; any page that fails raises before the first one is handed on.
+
+    Pages beyond the size of an output batch are not held: they are made again as they are taken.
+    """
+    held, size, count = [], 0, 0
+    for page in make():
+        count += 1
+        if size < OUTPUT_BATCH_BYTES:
+            held.append(page)
+            size += len(page)
+    return count, chain(held, islice(make(), len(held), None) if count > len(held) else ())
+
+
+def split_kernel(
+    extra: list[tuple[str, pa.DataType]],
+    compress: bool = True,
+    level: int = 6,
+    read: Callable[[str], bytes | None] | None = None,
+):
     """Kernel: (s3_key, content, *extra) -> page rows plus one status row per document.
 
-    Page rows carry page_number (0-based) and page_bytes (gzipped when
-    ``compress``); the status row has null page_number and carries total_pages
-    or the error. A document yields all its pages or none.
+    Page rows carry page_number (0-based), page_bytes (gzipped when
+    ``compress``) and their length in payload_bytes; the status row has null
+    page_number and carries the object's length and total_pages or the error.
+    A document yields all its pages or none. With ``read`` there is no content
+    column: each object is read by its key when its turn comes.
     """
     schema = split_schema(extra)
     names = [n for n, _ in extra]
@@ -96,39 +120,32 @@ def split_kernel(extra: list[tuple[str, pa.DataType]], compress: bool = True, le
                 v.clear()
             return pa.RecordBatch.from_arrays(cols, schema=schema)
 
+        def add(*row):
+            for column, value in zip(buf.values(), row):
+                column.append(value)
+
+        def pages_of(data: bytes) -> Iterator[bytes]:
+            return (gzip_bytes(p, level) if compress else p for p in pdf.each_page(data))
+
         for batch in batches:
             keys = batch.column("s3_key").to_pylist()
-            contents = batch.column("content").to_pylist()
-            extras = [batch.column(n).to_pylist() for n in names]
-            for i, data in enumerate(contents):
+            contents = map(read, keys) if read else (value.as_py() for value in batch.column("content"))
+            extras = zip(*(batch.column(n).to_pylist() for n in names)) if names else repeat(())
+            for key, rest, data in zip(keys, extras, contents):
+                total, pages, error = None, (), None
                 try:
                     if data is None:
                         raise pdf.PdfError("object not found")
-                    pages = pdf.split_pages(data)
-                    if compress:
-                        pages = [gzip_bytes(p, level) for p in pages]
-                    error = None
+                    total, pages = whole_document(partial(pages_of, data))
                 except Exception as exc:  # any failure fails this document only
-                    pages, error = None, _error_text(exc)
-                for num, payload in enumerate(pages or ()):
-                    buf["s3_key"].append(keys[i])
-                    for n, vals in zip(names, extras):
-                        buf[n].append(vals[i])
-                    buf["page_number"].append(num)
-                    buf["page_bytes"].append(payload)
-                    buf["total_pages"].append(None)
-                    buf["error"].append(None)
+                    error = _error_text(exc)
+                for number, payload in enumerate(pages):
+                    add(key, *rest, number, payload, len(payload), None, None)
                     size += len(payload)
-                buf["s3_key"].append(keys[i])
-                for n, vals in zip(names, extras):
-                    buf[n].append(vals[i])
-                buf["page_number"].append(None)
-                buf["page_bytes"].append(None)
-                buf["total_pages"].append(None if pages is None else len(pages))
-                buf["error"].append(error)
-                if size >= OUTPUT_BATCH_BYTES:
-                    yield flush()
-                    size = 0
+                    if size >= OUTPUT_BATCH_BYTES:
+                        yield flush()
+                        size = 0
+                add(key, *rest, None, None, None if data is None else len(data), total, error)
         if buf["s3_key"]:
             yield flush()
 

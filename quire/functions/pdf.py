@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 
 # Page attributes a page inherits from its ancestors in the page tree.
 INHERITABLE = ("Resources", "MediaBox", "CropBox", "Rotate")
@@ -627,10 +628,16 @@ def count_pages(data: bytes) -> int:
     return len(Document(data).pages())
 
 
+def each_page(data: bytes) -> Iterator[bytes]:
+    """Every page as its own PDF, in page-tree order, made as it is taken."""
+    doc = Document(data)
+    for leaf in doc.pages():
+        yield single_page_pdf(doc, leaf)
+
+
 def split_pages(data: bytes) -> list[bytes]:
     """Every page as its own PDF, in page-tree order; all pages or an error."""
-    doc = Document(data)
-    return [single_page_pdf(doc, leaf) for leaf in doc.pages()]
+    return list(each_page(data))
 
 
 def page_texts(data: bytes) -> list[bytes]:

@@ -49,11 +49,14 @@ MAX_DRIVER_PIECES = 100_000
 
 
 def estimate_sizes(records: DataFrame, row_overhead: int = 0) -> DataFrame:
-    """Byte weight of each page row: key, source URI and payload bytes, plus 8 and an overhead."""
+    """Byte weight of each page row: key, source URI and payload bytes, plus 8 and an overhead.
+
+    ``records`` are page records with ``payload_bytes``, so no payload is read.
+    """
     est = (
         F.octet_length("doc_id")
         + F.octet_length("s3_source")
-        + F.octet_length("page_bytes")
+        + F.col("payload_bytes")
         + F.lit(ROW_FIXED_BYTES + row_overhead)
     )
     return records.select("doc_id", "page_number", est.cast("bigint").alias("est_bytes"))
@@ -105,7 +108,7 @@ def assign_parts(
     partitions: int | None = None,
     driver_pieces: int = MAX_DRIVER_PIECES,
 ) -> DataFrame:
-    """Greedy size-bounded packing: (doc_id, page_number, lane, part_seq).
+    """Greedy size-bounded packing: (doc_id, page_number, lane, part_seq, est_bytes).
 
     Rows are visited in (doc_id, page_number) order within each lane; a row
     joins the open part and adds est_bytes; when the total reaches
@@ -336,11 +339,12 @@ def _assign_blocks(keyed: DataFrame, limit: int) -> DataFrame:
                 "page_number": pdf["page_number"].to_numpy(dtype=np.int64),
                 "lane": pdf["lane"].to_numpy(dtype=np.int32),
                 "part_seq": parts,
+                "est_bytes": pdf["est_bytes"].to_numpy(dtype=np.int64),
             }
         )
 
     return keyed.groupBy("lane", "block").applyInPandas(
-        assign, "doc_id string, page_number bigint, lane int, part_seq bigint"
+        assign, "doc_id string, page_number bigint, lane int, part_seq bigint, est_bytes bigint"
     )
 
 
@@ -364,7 +368,7 @@ def attach_parts(records: DataFrame, assigned: DataFrame, lanes: int = 1) -> tup
     firsts = assigned.groupBy("lane", "part_seq").agg(F.min(F.struct("doc_id", "page_number")).alias("first"))
     flat = firsts.select("lane", "part_seq", F.col("first.doc_id").alias("doc_id"))
     if not broadcastable(flat, MAX_SHIPPED_PARTS, MAX_SHIPPED_BYTES):
-        return records.join(assigned, ["doc_id", "page_number"]), part_count(assigned)
+        return records.join(assigned.drop("est_bytes"), ["doc_id", "page_number"]), part_count(assigned)
     table: dict[int, tuple[list, list]] = {}
     collected = firsts.collect()
     for r in sorted(collected, key=lambda r: (r["lane"], r["part_seq"])):
@@ -437,19 +441,19 @@ def read_parts(spark, batch_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(batch_dir).withColumn("part_key", F.col("_metadata.file_path"))
 
 
-def list_parts(spark, batch_dir: str, row_overhead: int = 0) -> DataFrame:
-    """One row per written part: its file, rows, estimated bytes and documents."""
-    rows = read_parts(spark, batch_dir)
-    est = (
-        F.octet_length("doc_id") + F.octet_length("s3_source") + F.octet_length("page_bytes")
-        + F.lit(ROW_FIXED_BYTES + row_overhead)
-    )
-    return rows.groupBy("lane", "part_seq").agg(
-        F.min("part_key").alias("part_key"),
+def list_parts(spark, batch_dir: str, assigned: DataFrame) -> DataFrame:
+    """One row per written part: its file, rows, estimated bytes, documents, first and last page.
+
+    ``assigned`` is the assignment that the parts were written by. Of the part
+    files only names are read.
+    """
+    files = read_parts(spark, batch_dir).select("lane", "part_seq", "part_key").distinct()
+    page = F.struct("doc_id", "page_number")
+    parts = assigned.groupBy("lane", "part_seq").agg(
         F.count("*").alias("rows"),
-        F.sum(est).cast("bigint").alias("est_bytes"),
+        F.sum("est_bytes").cast("bigint").alias("est_bytes"),
         F.count_distinct("doc_id").alias("docs"),
-        F.count_distinct("part_key").alias("files"),
-        F.min(F.struct("doc_id", "page_number")).alias("first"),
-        F.max(F.struct("doc_id", "page_number")).alias("last"),
+        F.min(page).alias("first"),
+        F.max(page).alias("last"),
     )
+    return files.join(parts, ["lane", "part_seq"])

@@ -17,6 +17,7 @@ from pyspark.sql.types import BinaryType
 from quire.functions import pages as kernels
 from quire.functions.uris import source_uri
 from quire.session import ship_package
+from quire.sources.objects import ObjectStore
 
 _ARROW_TO_DDL = {pa.string(): "string", pa.int64(): "bigint", pa.binary(): "binary"}
 
@@ -41,12 +42,12 @@ def _extra(objects: DataFrame, names: list[str]) -> list[tuple[str, pa.DataType]
 
 
 def spread(objects: DataFrame) -> DataFrame:
-    """Give the PDF tasks at least one partition per core.
+    """Stored objects in at least one partition per core, for the PDF tasks that follow.
 
-    A large input already has many file splits and is left as it is, so
-    object bytes are not shuffled; only an input with fewer partitions than
-    the cluster has cores (one small file, a narrow key list) is spread by
-    key hash first.
+    ``objects`` is a plain scan: its partitions are known without running
+    anything. A large table already has many file splits and is left as it is,
+    so object bytes are not shuffled; only one with fewer partitions than the
+    cluster has cores (one small file) is spread by key hash.
     """
     cores = objects.sparkSession.sparkContext.defaultParallelism
     if objects.rdd.getNumPartitions() >= cores:
@@ -64,7 +65,7 @@ def count_pages(objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     extra = _extra(objects, list(keep))
     run, schema = kernels.count_kernel(extra)
     cols = ["s3_key", "content", *keep]
-    return spread(objects.select(*cols)).mapInArrow(run, _ddl(schema))
+    return objects.select(*cols).mapInArrow(run, _ddl(schema))
 
 
 def split_rows(objects: DataFrame, keep: tuple[str, ...] = (), compress: bool = True) -> DataFrame:
@@ -77,7 +78,18 @@ def split_rows(objects: DataFrame, keep: tuple[str, ...] = (), compress: bool =
     extra = _extra(objects, list(keep))
     run, schema = kernels.split_kernel(extra, compress=compress)
     cols = ["s3_key", "content", *keep]
-    return spread(objects.select(*cols)).mapInArrow(run, _ddl(schema))
+    return objects.select(*cols).mapInArrow(run, _ddl(schema))
+
+
+def split_stored(keys: DataFrame, store: ObjectStore) -> DataFrame:
+    """``document_pages`` of the distinct ``keys``, each read from the store by the task that splits it.
+
+    Object bytes are never a column. Keys are spread over the tasks by hash.
+    """
+    ship_package(keys.sparkSession)
+    run, schema = kernels.split_kernel([("bucket", pa.string())], read=store.reader())
+    named = keys.select("s3_key").distinct().repartition("s3_key").withColumn("bucket", F.lit(store.bucket))
+    return named.mapInArrow(run, _ddl(schema))
 
 
 def pages_of(rows: DataFrame) -> DataFrame:
@@ -85,7 +97,8 @@ def pages_of(rows: DataFrame) -> DataFrame:
 
 
 def statuses_of(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("page_number").isNull()).drop("page_number", "page_bytes")
+    """One row per document: total_pages or error, and the object's length in size_bytes (null if missing)."""
+    return rows.where(F.col("page_number").isNull()).drop("page_number", "page_bytes").withColumnRenamed("payload_bytes", "size_bytes")
 
 
 def split_pages(objects: DataFrame) -> DataFrame:
@@ -105,8 +118,8 @@ def compress_pages(pages: DataFrame, col: str = "page_pdf") -> DataFrame:
     return pages.withColumn("page_bytes", gzip_udf(F.col(col))).drop(col)
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """The four-column page table: doc_id, page_number, s3_source, page_bytes.
+def page_records(pages: DataFrame, *keep: str) -> DataFrame:
+    """The four-column page table: doc_id, page_number, s3_source, page_bytes; then the columns ``keep``.
 
     ``pages`` carries s3_key, bucket, page_number and page_bytes.
     """
@@ -115,6 +128,7 @@ def page_records(pages: DataFrame) -> DataFrame:
         F.col("page_number").cast("bigint").alias("page_number"),
         source_uri(F.col("bucket"), F.col("s3_key")).alias("s3_source"),
         F.col("page_bytes"),
+        *keep,
     )
 
 
@@ -157,11 +171,10 @@ def outcomes_from_counts(keys: DataFrame, done: DataFrame, counts: DataFrame) ->
 def page_size_profile(pages: DataFrame) -> DataFrame:
     """Per bucket: documents, pages, largest document and payload bytes.
 
-    ``pages`` carries bucket, s3_key and page_bytes (the split output keeps the
-    bucket, so no join back to the objects is needed).
+    ``pages`` carries bucket, s3_key and payload_bytes, as the split output does.
     """
     per_doc = pages.groupBy("bucket", "s3_key").agg(
-        F.count("*").alias("pages"), F.sum(F.octet_length("page_bytes")).alias("payload_bytes")
+        F.count("*").alias("pages"), F.sum("payload_bytes").alias("payload_bytes")
     )
     return per_doc.groupBy("bucket").agg(
         F.count("*").alias("documents"),

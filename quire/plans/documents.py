@@ -18,6 +18,11 @@ from quire.session import join_path, run_folder
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
+def stored_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The stored objects, spread over the cores if the table is small."""
+    return pg.spread(sources.read_source_objects(spark, root).select("s3_key", "bucket", "content"))
+
+
 def materialize_split(objects: DataFrame, out_dir: str) -> DataFrame:
     """Split and gzip every document once and write the raw rows (pages and statuses).
 
@@ -25,31 +30,35 @@ def materialize_split(objects: DataFrame, out_dir: str) -> DataFrame:
     table, so the PDF work never runs twice and later stages do not depend on
     the Python tasks' lineage.
     """
-    rows = pg.document_pages(objects.select("s3_key", "bucket", "content"))
+    return write_split(pg.document_pages(objects), out_dir)
+
+
+def write_split(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Write raw split rows and read them back."""
     path = join_path(out_dir, "split.parquet")
     rows.write.mode("overwrite").parquet(path)
-    return objects.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def count_pages(spark: SparkSession, root: str) -> DataFrame:
     """Page count of every stored document, or its error."""
-    return pg.count_pages(sources.read_source_objects(spark, root))
+    return pg.count_pages(stored_objects(spark, root))
 
 
 def split_pages(spark: SparkSession, root: str) -> DataFrame:
     """Standalone single-page PDFs of every readable document."""
-    return pg.split_pages(sources.read_source_objects(spark, root))
+    return pg.split_pages(stored_objects(spark, root))
 
 
 def compress_pages(spark: SparkSession, root: str) -> DataFrame:
     """Gzipped single-page PDFs (split and compression fused in one task)."""
-    rows = pg.split_rows(sources.read_source_objects(spark, root), compress=True)
+    rows = pg.split_rows(stored_objects(spark, root), compress=True)
     return pg.pages_of(rows).select("s3_key", "page_number", "page_bytes")
 
 
 def page_records(spark: SparkSession, root: str) -> DataFrame:
     """The four-column page table of every readable document."""
-    rows = pg.document_pages(sources.read_source_objects(spark, root))
+    rows = pg.document_pages(stored_objects(spark, root))
     return pg.page_records(pg.pages_of(rows))
 
 
@@ -59,7 +68,7 @@ def split_documents(spark: SparkSession, root: str, out_dir: str | None = None)
     Writes ``document_errors.parquet`` (s3_key, error) next to the split rows.
     """
     out = out_dir or run_folder(spark, "split")
-    rows = materialize_split(sources.read_source_objects(spark, root), out)
+    rows = materialize_split(stored_objects(spark, root), out)
     pg.statuses_of(rows).where(F.col("error").isNotNull()).select("s3_key", "bucket", "error").write.mode(
         "overwrite"
     ).parquet(join_path(out, "document_errors.parquet"))
@@ -68,7 +77,7 @@ def split_documents(spark: SparkSession, root: str, out_dir: str | None = None)
 
 def page_size_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per bucket: documents, pages, largest document and payload bytes of the split output."""
-    rows = pg.document_pages(sources.read_source_objects(spark, root))
+    rows = pg.document_pages(stored_objects(spark, root))
     return pg.page_size_profile(pg.pages_of(rows))
 
 
@@ -96,7 +105,7 @@ def counts_not_done(objects: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def pages_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Per bucket, for documents not done: documents, failed documents and pages."""
-    counts = counts_not_done(sources.read_source_objects(spark, root), sources.read_ledger_snapshot(spark, root))
+    counts = counts_not_done(stored_objects(spark, root), sources.read_ledger_snapshot(spark, root))
     return counts.groupBy("bucket").agg(
         F.count("*").alias("documents"),
         F.count_if(F.col("error").isNotNull()).alias("failed"),
@@ -110,19 +119,19 @@ def document_outcomes(spark: SparkSession, root: str) -> DataFrame:
     ledger = sources.read_ledger_snapshot(spark, root)
     done = restrict(led.done_keys(ledger), keys, "s3_key")
     todo = keys.join(done, "s3_key", "left_anti")
-    counts = counts_for(sources.read_source_objects(spark, root), todo)
+    counts = counts_for(stored_objects(spark, root), todo)
     return pg.outcomes_from_counts(keys, done, counts)
 
 
 def estimate_sizes(spark: SparkSession, root: str, row_overhead: int = 0) -> DataFrame:
     """Estimated byte weight of every page record."""
-    rows = pg.document_pages(sources.read_source_objects(spark, root))
-    return pk.estimate_sizes(pg.page_records(pg.pages_of(rows)), row_overhead)
+    rows = pg.document_pages(stored_objects(spark, root))
+    return pk.estimate_sizes(pg.page_records(pg.pages_of(rows), "payload_bytes"), row_overhead)
 
 
 def _records(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    rows = materialize_split(sources.read_source_objects(spark, root), out_dir)
-    return pg.page_records(pg.pages_of(rows))
+    rows = materialize_split(stored_objects(spark, root), out_dir)
+    return pg.page_records(pg.pages_of(rows), "payload_bytes")
 
 
 def assign_parts(
@@ -137,11 +146,11 @@ def assign_parts(
 def pack(
     records: DataFrame, out_dir: str, batch_id: int = 0, limit_bytes: int = pk.DEFAULT_LIMIT, lanes: int = 1,
     row_overhead: int = 0,
-) -> str:
-    """Assign parts to page records and write one file per part; returns the batch folder."""
+) -> tuple[str, DataFrame]:
+    """Assign parts to page records (with payload_bytes) and write one file per part; returns the batch folder and the assignment."""
     parts = materialize(pk.assign_parts(pk.estimate_sizes(records, row_overhead), limit_bytes, lanes))
-    labelled, count = pk.attach_parts(records, parts, lanes)
-    return pk.write_parts(labelled, join_path(out_dir, "parts"), batch_id, count)
+    labelled, count = pk.attach_parts(records.drop("payload_bytes"), parts, lanes)
+    return pk.write_parts(labelled, join_path(out_dir, "parts"), batch_id, count), parts
 
 
 def write_parts(
@@ -149,7 +158,7 @@ def write_parts(
 ) -> DataFrame:
     """Write the page records as parts and return the rows read back from the files."""
     out = out_dir or run_folder(spark, "pack")
-    batch = pack(_records(spark, root, out), out, 0, limit_bytes)
+    batch, _ = pack(_records(spark, root, out), out, 0, limit_bytes)
     return pk.read_parts(spark, batch).select("doc_id", "page_number", "s3_source", "page_bytes")
 
 
@@ -158,8 +167,8 @@ def list_parts(
 ) -> DataFrame:
     """Write the parts and list them with row counts, sizes and documents."""
     out = out_dir or run_folder(spark, "pack")
-    batch = pack(_records(spark, root, out), out, 0, limit_bytes)
-    return pk.list_parts(spark, batch).select("part_seq", "part_key", "rows", "est_bytes", "docs")
+    batch, assigned = pack(_records(spark, root, out), out, 0, limit_bytes)
+    return pk.list_parts(spark, batch, assigned).select("part_seq", "part_key", "rows", "est_bytes", "docs")
 
 
 def pack_parts(
@@ -167,8 +176,8 @@ def pack_parts(
 ) -> DataFrame:
     """Split, pack and write parts; one row per part with its first and last page."""
     out = out_dir or run_folder(spark, "pack")
-    batch = pack(_records(spark, root, out), out, 0, limit_bytes)
-    return pk.list_parts(spark, batch).select(
+    batch, assigned = pack(_records(spark, root, out), out, 0, limit_bytes)
+    return pk.list_parts(spark, batch, assigned).select(
         "part_seq",
         "rows",
         "est_bytes",
@@ -197,7 +206,7 @@ def append_manifest(
 ) -> DataFrame:
     """Append JSON lines for every page record to a manifest dataset; returns this run's lines."""
     ts = F.current_timestamp() if run_ts is None else F.to_timestamp(F.lit(run_ts))
-    rows = pg.document_pages(sources.read_source_objects(spark, root))
+    rows = pg.document_pages(stored_objects(spark, root))
     lines = manifest_lines(pg.page_records(pg.pages_of(rows)), ts)
     target = manifest_dir or join_path(run_folder(spark, "manifest"), "manifest")
     run_dir = join_path(target, f"run={uuid.uuid4().hex[:12]}")

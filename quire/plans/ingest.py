@@ -7,7 +7,7 @@ One batch does, in this order:
 3. split and gzip the remaining documents once, writing the raw split rows;
 4. pack the pages into size-bounded parts and write one file per part;
 5. register new parts (insert-only) and write one notification per part;
-6. write dead letters and due retries (message batches);
+6. settle each message: write its verdict, dead letters and retries, which ``ingest_retries`` takes up;
 7. append ledger events for every processed key -- last, after everything else.
 
 Every output lives under ``{out_root}/{table}/batch_id=N`` and a replay of
@@ -31,9 +31,9 @@ from quire.operators import packing as pk
 from quire.operators import pages as pg
 from quire.operators import registry as reg
 from quire.operators import routing as rt
-from quire.operators.joins import materialize, restrict
-from quire.plans.documents import materialize_split
-from quire.sources.objects import ObjectStore, fetch_objects
+from quire.operators.joins import restrict
+from quire.plans.documents import materialize_split, pack, write_split
+from quire.sources.objects import ObjectStore
 from quire.sources.tables import read_batches
 from quire.session import join_path, run_folder
 
@@ -93,27 +93,17 @@ def ingest_keys(
 
     split_root = batch_dir(out_root, "split", batch_id)
     if isinstance(objects, ObjectStore):
-        # Read only the requested objects, key by key, on the executors.
-        fetched = materialize(fetch_objects(todo, objects.prefix), "fetched")
-        present = fetched.where(F.col("content").isNotNull()).select(
-            "s3_key", F.lit(objects.bucket).alias("bucket"), "content"
-        )
-        rows = materialize_split(present, split_root)
-        unread = fetched.where(F.col("found") & F.col("content").isNull()).select(
-            "s3_key", F.lit(objects.bucket).alias("bucket"), F.lit(None).cast("bigint").alias("total_pages"), "error"
-        )
-        statuses = pg.statuses_of(rows).unionByName(unread)
+        rows = write_split(pg.split_stored(todo, objects), split_root)
     else:
-        rows = materialize_split(restrict(objects, todo, "s3_key"), split_root)
-        statuses = pg.statuses_of(rows)
+        stored = pg.spread(objects.select("s3_key", "bucket", "content"))
+        rows = materialize_split(restrict(stored, todo, "s3_key"), split_root)
+    statuses = pg.statuses_of(rows)
     outcomes = _write(pg.outcomes_from_counts(k, skipped, statuses), out_root, "outcomes", batch_id)
 
     page_total = statuses.agg(F.sum("total_pages")).collect()[0][0] or 0
     if page_total > 0:
-        records = pg.page_records(pg.pages_of(rows))
-        parts = materialize(pk.assign_parts(pk.estimate_sizes(records), limit_bytes, lanes))
-        labelled, count = pk.attach_parts(records, parts, lanes)
-        parts_dir = pk.write_parts(labelled, join_path(out_root, "parts"), batch_id, count)
+        records = pg.page_records(pg.pages_of(rows), "payload_bytes")
+        parts_dir, _ = pack(records, out_root, batch_id, limit_bytes, lanes)
         part_keys = _part_keys(spark, parts_dir)
     else:
         # Nothing to pack: no part folder is written for this batch.
@@ -154,6 +144,10 @@ def _part_keys(spark: SparkSession, parts_dir: str) -> DataFrame:
 
 _EVENTS_SCHEMA = "s3_key string, ord bigint, kind string, n bigint, error string, ts timestamp, seq bigint"
 _REGISTRY_SCHEMA = "s3_key string, status string, timestamp bigint"
+_DELIVERIES_SCHEMA = (
+    "message_id string, receive_count int, skipped bigint, succeeded bigint, failed bigint, "
+    "failed_keys array<string>, verdict string, last_ts timestamp"
+)
 
 
 def ingest_messages(
@@ -186,27 +180,32 @@ def ingest_messages(
     # A message delivered several times in the batch is settled once, by its last delivery.
     deliveries = messages.groupBy("message_id").agg(F.max(rt.delivery_count()).alias("receive_count"))
     results = work.join(outcomes.select("s3_key", "status"), "s3_key").join(deliveries, "message_id")
-    failed = results.where(F.col("status") == "failed")
-    per_delivery = failed.groupBy("message_id", "receive_count").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "s3_key"))).alias("_keys")
+
+    def keys(status: str) -> Column:
+        return F.count_distinct(F.when(F.col("status") == status, F.col("s3_key")))
+
+    failed = F.when(F.col("status") == "failed", F.struct("pos", "s3_key"))
+    settled = results.groupBy("message_id", "receive_count").agg(
+        keys("skipped").alias("skipped"),
+        keys("success").alias("succeeded"),
+        keys("failed").alias("failed"),
+        F.transform(F.array_sort(F.collect_list(failed)), lambda e: e.getField("s3_key")).alias("failed_keys"),
+    )
+    verdict = (
+        F.when(F.col("failed") == 0, F.lit("ack"))
+        .when(F.col("receive_count") >= max_retries, F.lit("dead"))
+        .otherwise(F.lit("retry"))
     )
-    bodies = resolved.select("message_id", "body")
-    dead = (
-        per_delivery.where(F.col("receive_count") >= max_retries)
-        .join(bodies, "message_id")
-        .select(
-            "message_id",
-            F.transform("_keys", lambda e: e.getField("s3_key")).alias("failed_keys"),
-            F.lit(rt.DEAD_REASON).alias("reason"),
-            "body",
-        )
+    settled = _write(
+        settled.withColumn("verdict", verdict).withColumn("last_ts", ts), out_root, "deliveries", batch_id
     )
-    invalid = msg.quarantine_rows(resolved)
-    _write(invalid.unionByName(dead), out_root, "dead_letters", batch_id)
-    retries = per_delivery.where(F.col("receive_count") < max_retries).select(
+    dead = settled.where("verdict = 'dead'").join(resolved.select("message_id", "body"), "message_id")
+    dead = dead.select("message_id", "failed_keys", F.lit(rt.DEAD_REASON).alias("reason"), "body")
+    _write(msg.quarantine_rows(resolved).unionByName(dead), out_root, "dead_letters", batch_id)
+    retries = settled.where("verdict = 'retry'").select(
         "message_id",
         (F.col("receive_count") + 1).cast("int").alias("next_receive_count"),
-        (ts + F.make_interval(secs=F.lit(rt.BACKOFF_SECONDS))).alias("eligible_at"),
+        (F.col("last_ts") + F.make_interval(secs=F.lit(rt.BACKOFF_SECONDS))).alias("eligible_at"),
     )
     _write(retries, out_root, "retries", batch_id)
     commit_events(outcomes, out_root, batch_id, ts)
@@ -239,6 +238,54 @@ def ingest_batch(
     )
 
 
+def ingest_retries(
+    spark: SparkSession,
+    root: str,
+    as_of: str | None = None,
+    out_root: str | None = None,
+    batch_id: int = 0,
+    limit_bytes: int = pk.DEFAULT_LIMIT,
+    store: ObjectStore | None = None,
+) -> DataFrame:
+    """Ingest again, as one batch, the messages whose last delivery failed and whose retry is due by ``as_of`` (default now).
+
+    Deliveries are those of the worker_reports table and of earlier batches under
+    ``out_root``. A whole message comes back, with the next delivery count; one
+    that fails again gets its next retry or, at the limit, a dead letter. Returns
+    the verdict and the number of keys by outcome for each message.
+    """
+    out = out_root or run_folder(spark, "retries")
+    now = run_time(as_of)
+    columns = ["message_id", "receive_count", "verdict", "last_ts"]
+    reported = rt.deliveries(sources.read_worker_reports(spark, root)).select(columns)
+    own = earlier(spark, out, "deliveries", batch_id, _DELIVERIES_SCHEMA).select(columns)
+    due = rt.due_retries(reported.unionByName(own), now)
+    messages = sources.read_messages(spark, root).drop("receive_count").join(due, "message_id")
+    resolved = msg.resolved_bodies(messages).where("valid").select("message_id")
+    ingest_messages(
+        spark,
+        _write(messages.join(resolved, "message_id", "left_semi"), out, "retried", batch_id),
+        store or sources.read_source_objects(spark, root),
+        sources.read_ledger_snapshot(spark, root),
+        sources.read_part_registry(spark, root),
+        out,
+        batch_id,
+        limit_bytes,
+        run_ts=now,
+    )
+    settled = spark.read.schema(_DELIVERIES_SCHEMA).parquet(batch_dir(out, "deliveries", batch_id))
+    return settled.select("message_id", "receive_count", "skipped", "succeeded", "failed", "verdict")
+
+
+def object_outcomes(spark: SparkSession, out_root: str, batch_id: int = 0) -> DataFrame:
+    """The outcomes of a batch under ``out_root`` with the length of each object that it read."""
+    schema = "s3_key string, status string, pages bigint, reason string, error string"
+    outcomes = spark.read.schema(schema).parquet(batch_dir(out_root, "outcomes", batch_id))
+    rows = spark.read.parquet(join_path(batch_dir(out_root, "split", batch_id), "split.parquet"))
+    sizes = pg.statuses_of(rows).select("s3_key", "size_bytes")
+    return outcomes.join(sizes, "s3_key", "left").select("s3_key", "status", "pages", "size_bytes", "reason", "error")
+
+
 def backfill_inventory(
     spark: SparkSession,
     root: str,

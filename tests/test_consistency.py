@@ -1,3 +1,4 @@
+import datetime as dt
 """Jobs without reference SQL, checked against straightforward Python over the same tables."""
 
 import gzip
@@ -199,3 +200,26 @@ def test_compress_operator_on_split_pages(spark):
     for r in packed:
         assert gzip.decompress(r["page_bytes"]) == raw[(r["s3_key"], r["page_number"])]
         assert r["page_bytes"][4:8] == b"\x00\x00\x00\x00"
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_due_retries_are_ingested_and_settled(spark, workdir, name):
+    root = sf(name)
+    deliveries = {}
+    for r in table(root, "worker_reports"):
+        count = 1 if r["receive_count"] is None else r["receive_count"]
+        deliveries.setdefault(r["message_id"], {}).setdefault(count, []).append((r["ts"], bool(r["ok"])))
+    keys = {r["message_id"]: set(r["keys"]) for r in intake.resolve_keys(spark, root).where("valid").collect()}
+    outcomes = expected_outcomes(root, requested(root))
+    limit = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc) - dt.timedelta(seconds=30)
+    expected = {}
+    for message, by_count in deliveries.items():
+        last = max(by_count)
+        newest = max(ts.replace(tzinfo=dt.timezone.utc) for ts, _ in by_count[last])
+        if last >= 3 or all(ok for _, ok in by_count[last]) or newest > limit or message not in keys:
+            continue
+        found = [outcomes[k][0] for k in keys[message]]
+        verdict = "ack" if "failed" not in found else "dead" if last + 1 >= 3 else "retry"
+        expected[message] = (last + 1, *(found.count(s) for s in ("skipped", "success", "failed")), verdict)
+    got = ingest.ingest_retries(spark, root, RUN, workdir, limit_bytes=262144).collect()
+    assert {r["message_id"]: tuple(r)[1:] for r in got} == expected and len(got) == len(expected)

@@ -77,3 +77,15 @@ def test_attach_parts_matches_join(spark, lanes):
     got = sorted((r["doc_id"], r["page_number"], r["lane"], r["part_seq"]) for r in labelled.collect())
     assert count == len({(w[2], w[3]) for w in want})
     assert got == want
+
+
+def test_sizes_come_from_lengths_not_payloads(spark, workdir):
+    # made-up page rows for the test; keys count their UTF-8 bytes
+    rows = [("año/é.pdf", 0, "s3://b/año/é.pdf", b"x" * 7, 7), ("受.pdf", 1, "s3://b/受.pdf", b"", 0)]
+    spark.createDataFrame(rows, "doc_id string, page_number bigint, s3_source string, page_bytes binary, payload_bytes bigint").write.parquet(
+        f"{workdir}/pages"
+    )
+    sizes = pk.estimate_sizes(spark.read.parquet(f"{workdir}/pages"), row_overhead=1)
+    want = {d: len(d.encode()) + len(s.encode()) + len(p) + 9 for d, _, s, p, _ in rows}
+    assert {r["doc_id"]: r["est_bytes"] for r in sizes.collect()} == want
+    assert "page_bytes" not in sizes._jdf.queryExecution().executedPlan().toString()

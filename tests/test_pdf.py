@@ -1,5 +1,6 @@
 import gzip
 
+import pyarrow as pa
 import pytest
 
 from quire.functions import pdf
@@ -105,3 +106,16 @@ def test_corrupted_documents_fail_cleanly():
 
 def test_end_marker_may_be_followed_by_other_bytes():
     assert pdf.count_pages(pdfs.simple(["a", "b"]) + b"\n" * 3000) == 2
+
+
+def test_a_large_document_comes_in_bounded_batches(monkeypatch):
+    from quire.functions import pages as kernels
+
+    monkeypatch.setattr(kernels, "OUTPUT_BATCH_BYTES", 2000)
+    data = pdfs.simple([f"page {i}" for i in range(40)])
+    run, schema = kernels.split_kernel([], compress=False)
+    batches = list(run(iter([pa.RecordBatch.from_pydict({"s3_key": ["a"], "content": [data]})])))
+    assert len(batches) > 5 and max(sum(b["payload_bytes"].to_pylist()[:-1]) for b in batches) < 4000
+    rows = pa.Table.from_batches(batches, schema).to_pylist()
+    assert [r["page_bytes"] for r in rows[:-1]] == pdf.split_pages(data)
+    assert rows[-1]["total_pages"] == 40 and rows[-1]["payload_bytes"] == len(data)

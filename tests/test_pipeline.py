@@ -89,7 +89,7 @@ def test_rerun_after_a_crash_before_ledger_events(spark, workdir):
     objects = spark.read.parquet(f"{root}/source_objects.parquet")
     # The first attempt got as far as writing parts, then stopped.
     rows = documents.materialize_split(objects, os.path.join(workdir, "split", "batch_id=0"))
-    records = pages.page_records(pages.pages_of(rows))
+    records = pages.page_records(pages.pages_of(rows), "payload_bytes")
     documents.pack(records, workdir, batch_id=0, limit_bytes=4096)
     before = pk.read_parts(spark, os.path.join(workdir, "parts")).count()
     assert not os.path.exists(os.path.join(workdir, "ledger_events"))
@@ -222,8 +222,8 @@ def test_manifest_time_is_utc_in_any_session_zone(spark):
 def test_lanes_write_one_file_per_lane_and_part(spark, workdir):
     root = sf("sf0.001")
     rows = documents.materialize_split(spark.read.parquet(f"{root}/source_objects.parquet"), os.path.join(workdir, "s"))
-    records = pages.page_records(pages.pages_of(rows))
-    batch = documents.pack(records, workdir, batch_id=3, limit_bytes=8192, lanes=3)
+    records = pages.page_records(pages.pages_of(rows), "payload_bytes")
+    batch, _ = documents.pack(records, workdir, batch_id=3, limit_bytes=8192, lanes=3)
     files = glob.glob(os.path.join(batch, "lane=*", "part_seq=*", "*.parquet"))
     folders = {os.path.dirname(f) for f in files}
     assert len(files) == len(folders) > 3
@@ -245,3 +245,33 @@ def test_round_trip_takes_up_only_unfinished_documents(spark, workdir):
     for key, status in first.items():
         assert second[key] == ("failed" if status == "failed" else "skipped")
         assert last[key]["status"] == ("failed" if status == "failed" else "done")
+
+
+def test_a_failed_document_succeeds_on_its_retry(spark, workdir):
+    from quire import schemas
+    from quire.sources.objects import ObjectStore
+    from tests import pdfs
+
+    store, root, out = (os.path.join(workdir, name) for name in ("store", "tables", "out"))
+    os.makedirs(store)
+    # made-up messages for the test: one document arrives late, one never
+    rows = [("late", "q", "late.pdf", 1), ("never", "q", "never.pdf", 1)]
+    messages = spark.createDataFrame(rows, "message_id string, queue string, body string, receive_count int")
+    at = F.lit(RUN).cast("timestamp")
+    messages.withColumn("sent_at", at).withColumn("received_at", at).write.parquet(f"{root}/work_messages.parquet")
+    for name in ("worker_reports", "ledger_snapshot", "part_registry"):
+        spark.createDataFrame([], schemas.TABLES[name]).write.parquet(f"{root}/{name}.parquet")
+
+    def again(batch_id, time):
+        settled = ingest.ingest_retries(spark, root, f"2026-12-01T00:{time}Z", out, batch_id, store=ObjectStore(store, "docs"))
+        return sorted((r["message_id"], r["receive_count"], r["verdict"]) for r in settled.collect())
+
+    ingest.ingest_batch(spark, root, out, 0, run_ts=RUN, store=ObjectStore(store, "docs"))
+    with open(os.path.join(store, "late.pdf"), "wb") as f:
+        f.write(pdfs.simple(["one", "two"]))
+    assert again(1, "00:10") == []
+    assert again(2, "01:00") == [("late", 2, "ack"), ("never", 2, "retry")]
+    assert again(3, "02:00") == [("never", 3, "dead")]
+    assert again(4, "03:00") == []
+    assert pk.read_parts(spark, os.path.join(out, "parts")).count() == 2
+    assert [r["body"] for r in spark.read.parquet(os.path.join(out, "dead_letters")).collect()] == ["never.pdf"]

@@ -40,8 +40,8 @@ def test_inventory_csv_with_declared_schema(spark, workdir):
     assert rows[1]["bucket"] == "s3://b2" and rows[1]["size_bytes"] is None
 
 
-def test_fetch_objects_reads_only_requested_keys(spark, workdir):
-    from quire.sources.objects import fetch_objects
+def test_store_names_its_objects_exactly(spark, workdir):
+    from quire.sources.objects import ObjectStore
 
     # made-up documents for the test
     files = {"x/one.pdf": pdfs.simple(["one"]), "x/_under.pdf": pdfs.simple(["u"]), "x/empty.pdf": b"", "y z/é.pdf": b"%PDF-",
@@ -51,9 +51,9 @@ def test_fetch_objects_reads_only_requested_keys(spark, workdir):
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "wb") as f:
             f.write(data)
-    keys = spark.createDataFrame([(k,) for k in [*files, "x/missing.pdf", "x/one.pdf", "/c d.pdf", "x/../c d.pdf"]], "s3_key string")
-    got = {r["s3_key"]: (r["found"], r["content"]) for r in fetch_objects(keys, workdir).collect()}
-    assert got == {**{k: (True, v) for k, v in files.items()}, "x/missing.pdf": (False, None),
-                   "/c d.pdf": (False, None), "x/../c d.pdf": (False, None)}
+    read = ObjectStore(workdir, "docs").reader()
+    assert {k: read(k) for k in files} == files
+    for absent in ["x/missing.pdf", "/c d.pdf", "x/../c d.pdf", "x//one.pdf", "x", "X/one.pdf", "n" * 300, "", "a\0b"]:
+        assert read(absent) is None, absent
     listed = {r["s3_key"] for r in read_object_folder(spark, workdir, "docs").collect()}
     assert {"a+b.pdf", "e%20f.pdf", "50%off.pdf", "c d.pdf"} <= listed

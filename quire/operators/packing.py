@@ -457,3 +457,30 @@ def list_parts(spark, batch_dir: str, assigned: DataFrame) -> DataFrame:
         F.max(page).alias("last"),
     )
     return files.join(parts, ["lane", "part_seq"])
+
+
+def page_faults(pages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Finished documents whose pages are not exactly those that the ledger counts, each once.
+
+    ``missing`` names expected pages that are nowhere, ``repeated`` pages found
+    more than once, ``unexpected`` pages beyond the document's total; each list
+    ascends. A null total counts as 0. Documents without a fault give no row.
+    """
+    found = pages.groupBy(F.col("doc_id").alias("s3_key"), "page_number").count()
+    found = found.groupBy("s3_key").agg(
+        F.collect_list("page_number").alias("found"),
+        F.collect_list(F.when(F.col("count") > 1, F.col("page_number"))).alias("repeated"),
+    )
+    none = F.array().cast("array<bigint>")
+    total = F.coalesce("total_pages", F.lit(0))
+    expected = F.when(total > 0, F.sequence(F.lit(0).cast("bigint"), total - 1)).otherwise(none)
+    done = ledger.where("status = 'done'").select("s3_key", "total_pages").distinct()
+    seen = F.coalesce("found", none)
+    faults = done.join(found, "s3_key", "left").select(
+        "s3_key",
+        "total_pages",
+        F.sort_array(F.array_except(expected, seen)).alias("missing"),
+        F.sort_array(F.coalesce("repeated", none)).alias("repeated"),
+        F.sort_array(F.array_except(seen, expected)).alias("unexpected"),
+    )
+    return faults.where(F.size("missing") + F.size("repeated") + F.size("unexpected") > 0)

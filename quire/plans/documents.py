@@ -188,6 +188,11 @@ def pack_parts(
     )
 
 
+def verify_parts(spark: SparkSession, root: str, parts_dir: str) -> DataFrame:
+    """Finished documents that lost or doubled pages in the part files under ``parts_dir``."""
+    return pk.page_faults(pk.read_parts(spark, parts_dir), sources.read_ledger_snapshot(spark, root))
+
+
 def manifest_lines(records: DataFrame, run_ts) -> DataFrame:
     """One manifest entry per page record: key, 1-based page and the run time.
 

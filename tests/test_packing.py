@@ -89,3 +89,17 @@ def test_sizes_come_from_lengths_not_payloads(spark, workdir):
     want = {d: len(d.encode()) + len(s.encode()) + len(p) + 9 for d, _, s, p, _ in rows}
     assert {r["doc_id"]: r["est_bytes"] for r in sizes.collect()} == want
     assert "page_bytes" not in sizes._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lost_and_doubled_pages_are_named(spark):
+    # made-up page lists for the test
+    pages = {"whole": [0, 1], "lost": [2, 0], "twice": [0, 1, 1, 0], "more": [0, 7], "open": [5, 5]}
+    rows = spark.createDataFrame([(d, n) for d, ns in pages.items() for n in ns], "doc_id string, page_number bigint")
+    ledger = spark.createDataFrame(
+        [("whole", "done", 2), ("lost", "done", 4), ("twice", "done", 2), ("more", "done", None), ("open", "failed", 1),
+         ("gone", "done", 2), ("empty", "done", 0)],
+        "s3_key string, status string, total_pages bigint",
+    )
+    assert {r[0]: tuple(r)[1:] for r in pk.page_faults(rows, ledger).collect()} == {
+        "lost": (4, [1, 3], [], []), "twice": (2, [], [0, 1], []), "more": (None, [], [], [0, 7]), "gone": (2, [0, 1], [], []),
+    }

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.text import PLAIN, chain, hash_words, map_texts
+from quire.llm.text import chain, map_texts, plain_words
 
 # Words of a run, and words that an item needs to be looked for.
 RUN, LEAST_WORDS = 3, 8
@@ -35,7 +35,7 @@ class Items:
     """Test items and an index of their word runs."""
 
     def __init__(self, ids: list, texts: list[str], similarity: float):
-        words, _, _, first = hash_words(texts, PLAIN)
+        words, _, _, first = plain_words(texts)
         self.ids, self.similarity = ids, similarity
         self.words = [words[a:b] for a, b in zip(first, first[1:])]
         self.least = np.array([least_intact(len(w), similarity) for w in self.words], np.int64)
@@ -149,7 +149,7 @@ def find_leaks(
 ) -> DataFrame:
     """(key, item key, similarity, start_word, end_word): the best copy of each test item in each text that holds one.
 
-    Case and ASCII punctuation are ignored. Items (key, text) with fewer than
+    Case, that of accented letters included, and ASCII punctuation are ignored. Items (key, text) with fewer than
     eight words are not looked for, since chance alone repeats them; null texts
     hold nothing. Items are taken in blocks of bounded size, each in two passes
     over the texts: one counts how often their runs occur, one finds the copies.
@@ -158,12 +158,12 @@ def find_leaks(
     out = None
     item_type = items.schema[item_key].dataType.simpleString()
     for ids, texts in _blocks(items, item_key):
-        long = [i for i, n in enumerate(np.diff(hash_words(texts, PLAIN)[3])) if n >= LEAST_WORDS]
+        long = [i for i, n in enumerate(np.diff(plain_words(texts)[3])) if n >= LEAST_WORDS]
         index = Items([ids[i] for i in long], [texts[i] for i in long], similarity)
 
         def count(index):
             def work(texts):
-                runs, n = np.unique(index.find(hash_words(texts, PLAIN)[0])[1], return_counts=True)
+                runs, n = np.unique(index.find(plain_words(texts)[0])[1], return_counts=True)
                 rest = [[]] * (len(texts) - 1)
                 return [[runs.tolist(), *rest], [n.tolist(), *rest]]
 
@@ -178,7 +178,7 @@ def find_leaks(
 
         def search(index):
             def work(texts):
-                words, _, _, first = hash_words(texts, PLAIN)
+                words, _, _, first = plain_words(texts)
                 hits: list[dict] = [{} for _ in texts]
                 for of, item, a, b in index.passages(words, first):
                     same, begin, end = align(index.words[item], words[a:b])

@@ -219,6 +219,11 @@ def hash_words(texts: list[str], bytes_: tuple = SPACED, chars: int = 1 << 20) -
     return columns[0], columns[1], columns[2], np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]).astype(np.int64)
 
 
+def plain_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``hash_words`` without ASCII punctuation and without regard to case, that of accented letters included."""
+    return hash_words([t.lower() for t in texts], PLAIN)
+
+
 def _hash_group(group: list[bytes], counts: list[int], bytes_: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data = np.frombuffer(b" ".join([*group, b""]), np.uint8)
     if len(data) > len(_power["up"]):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.samples import bounded_sample
-from quire.llm.text import PLAIN, hash_words, map_texts, slices
+from quire.llm.text import map_texts, plain_words, slices
 from quire.session import ship_package
 
 # Feature slots; the last one is the bias.
@@ -28,7 +28,7 @@ ALPHA, BETA, L1, L2 = 1.0, 1.0, 5.0, 0.1
 
 def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(text number, slot) for every word, neighbouring pair and pair around one word; repeats included."""
-    words, _, _, first = hash_words(texts, PLAIN)
+    words, _, _, first = plain_words(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
     owners, slots = [owner], [words]
     for gap in (1, 2):

@@ -7,7 +7,7 @@ from quire.llm.decontamination import find_leaks
 from quire.llm.revisits import canonical_url, resolve_revisits
 from quire.llm.sharding import shuffle_into_shards
 
-WORDS = [f"w{i}" for i in range(400)]
+WORDS = [f"é{i}" for i in range(400)]
 
 
 def passage(n, seed):

@@ -3,7 +3,8 @@
 The model learns by FTRL-proximal updates: every feature has its own learning
 rate, which falls as the feature gathers evidence, and an L1 penalty that keeps
 a weight at zero until the evidence exceeds it. What remains is a short list of
-weights, small enough to send to every task.
+weights, small enough to send to every task. The penalty also makes the model
+too unsure, so its scores are set right on texts that it has not seen.
 """
 
 from __future__ import annotations
@@ -57,6 +58,33 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, passes: int = PASSES) -> np.
     return weights(z, n, penalty)
 
 
+def calibration(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Scale and shift that turn margins of unseen texts into log odds, (1, 0) if there are none.
+
+    The target of a label allows for the number of texts that show it, so that a
+    clean separation does not give an endless scale.
+    """
+    toxic = labels.sum()
+    target = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
+    x, prior = np.stack([margins, np.ones(len(margins))], axis=1), np.array([1.0, 0.0])
+    w = prior
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -35, 35)))
+        slope = (x * (p * (1 - p))[:, None]).T @ x + np.eye(2)
+        w = w - np.linalg.solve(slope, x.T @ (p - target) + w - prior)
+    return max(float(w[0]), 0.1), float(w[1])
+
+
+def fit_calibrated(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Weights by slot from all rows, scaled by what a model of the first three quarters says of the last."""
+    seen = len(rows) * 3 // 4
+    trial = fit(rows[:seen], labels[:seen])
+    scale, shift = calibration(np.array([trial[slots].sum() for slots in rows[seen:]]), labels[seen:])
+    weights = fit(rows, labels) * scale
+    weights[-1] += shift
+    return weights
+
+
 def learn_toxicity(labelled: DataFrame, key: str = "doc_id", texts: int = LEARN_TEXTS) -> tuple[np.ndarray, np.ndarray]:
     """The slots with a weight, and their weights, from ``labelled`` (key, text, label 0 or 1).
 
@@ -78,7 +106,7 @@ def learn_toxicity(labelled: DataFrame, key: str = "doc_id", texts: int = LEARN_
                 parts = np.split((pairs % SLOTS).astype(np.int32), np.searchsorted(pairs, np.arange(1, len(found)) * SLOTS))
                 rows += [np.append(p, np.int32(SLOTS - 1)) for p in parts]
                 labels += piece.column(1).to_pylist()
-        weights = fit(rows, np.array(labels, float))
+        weights = fit_calibrated(rows, np.array(labels, float))
         slots = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(weights[slots])], ["slot", "weight"])
 

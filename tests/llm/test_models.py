@@ -68,3 +68,12 @@ def test_word_hashes_follow_words_not_places():
     assert first.tolist() == [0, 3, 3, 4, 6]
     assert hashes[0] == hashes[2] == hashes[5] and hashes[1] == hashes[3] and len(set(hashes.tolist())) == 3
     assert [(a, b) for a, b in zip(start.tolist(), end.tolist())] == [(0, 3), (4, 7), (8, 11), (2, 5), (0, 2), (3, 6)]
+
+
+def test_too_unsure_margins_are_scaled():
+    draw = np.random.default_rng(5)
+    labels = (draw.random(2000) < 0.2).astype(float)
+    margins = np.where(labels == 1, 0.3, -0.9) + draw.normal(0, 0.1, 2000)
+    scale, shift = toxicity.calibration(margins, labels)
+    assert 0.3 * scale + shift > 1.5 and -0.9 * scale + shift < -1.5
+    assert toxicity.calibration(np.array([]), np.array([])) == (1.0, 0.0)

@@ -150,3 +150,22 @@ def split_kernel(
             yield flush()
 
     return run, schema
+
+
+TEXT_SCHEMA = pa.schema(
+    [("s3_key", pa.string()), ("page_num", pa.int64()), ("text", pa.string()), ("pages", pa.int64()), ("error", pa.string())]
+)
+
+
+def text_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(s3_key, content) -> a row for each page with its text, and one status row per document without a page_num."""
+    for batch in batches:
+        for key, content in zip(batch.column("s3_key").to_pylist(), batch.column("content")):
+            texts, error = [], None
+            try:
+                texts = [bytes.fromhex(shown.decode()).decode("utf-8", "replace") for shown in pdf.page_texts(content.as_py() or b"")]
+            except Exception as exc:  # any failure fails this document only
+                error = _error_text(exc)
+            rows = [(key, number, text, None, None) for number, text in enumerate(texts, 1)]
+            rows.append((key, None, None, None if error else len(texts), error))
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), TEXT_SCHEMA)], schema=TEXT_SCHEMA)

@@ -641,10 +641,7 @@ def split_pages(data: bytes) -> list[bytes]:
 
 
 def page_texts(data: bytes) -> list[bytes]:
-    """Hex text operands shown by each page's content, in page order.
-
-    A marker check for round trips, not general text extraction.
-    """
+    """The hex strings that each page's content shows, in page order; strings in other forms are left out."""
     doc = Document(data)
     out = []
     for _, node, _ in doc.pages():

@@ -92,6 +92,12 @@ def split_stored(keys: DataFrame, store: ObjectStore) -> DataFrame:
     return named.mapInArrow(run, _ddl(schema))
 
 
+def page_texts(objects: DataFrame) -> DataFrame:
+    """The text of every page, numbered from 1, and one row per document without a page_num: its pages or its error."""
+    ship_package(objects.sparkSession)
+    return objects.select("s3_key", "content").mapInArrow(kernels.text_kernel, _ddl(kernels.TEXT_SCHEMA))
+
+
 def pages_of(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("page_number").isNotNull()).drop("total_pages", "error")
 

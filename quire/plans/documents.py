@@ -227,5 +227,24 @@ def write_page_text(spark: SparkSession, root: str, out_uri: str | None = None)
     return spark.read.schema(schemas.PAGE_TEXTS).parquet(target)
 
 
+def extract_page_text(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the text of every page of the stored documents as page text records and return them.
+
+    Next to ``page_texts.parquet`` it writes ``document_errors.parquet`` (s3_key,
+    error) and, as the last step, ``outbox``: one JSON message per finished document.
+    """
+    out = out_dir or run_folder(spark, "extract")
+    rows = materialize(pg.page_texts(stored_objects(spark, root)), "texts")
+    target = join_path(out, "page_texts.parquet")
+    rows.where("page_num is not null").select("s3_key", "page_num", "text").write.mode("overwrite").parquet(target)
+    documents = rows.where("page_num is null")
+    documents.where("error is not null").select("s3_key", "error").write.mode("overwrite").parquet(
+        join_path(out, "document_errors.parquet")
+    )
+    finished = documents.where("error is null").select(F.to_json(F.struct("s3_key", "pages")).alias("body"))
+    finished.write.mode("overwrite").parquet(join_path(out, "outbox"))
+    return spark.read.schema(schemas.PAGE_TEXTS).parquet(target)
+
+
 # Reference SQL (DuckDB): what write_page_text returns; tests compare the job with it.
 WRITE_PAGE_TEXT_SQL = "SELECT s3_key, page_num, text FROM page_texts"

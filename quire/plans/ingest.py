@@ -31,8 +31,9 @@ from quire.operators import packing as pk
 from quire.operators import pages as pg
 from quire.operators import registry as reg
 from quire.operators import routing as rt
-from quire.operators.joins import restrict
+from quire.operators.joins import broadcastable, restrict
 from quire.plans.documents import materialize_split, pack, write_split
+from quire.schemas import PAGE_ROWS, ddl
 from quire.sources.objects import ObjectStore
 from quire.sources.tables import read_batches
 from quire.session import join_path, run_folder
@@ -73,8 +74,9 @@ def ingest_keys(
     lanes: int = 1,
     run_ts: Column | None = None,
     write_events: bool = True,
+    again: bool = False,
 ) -> DataFrame:
-    """Ingest a set of keys; returns one outcome per distinct key.
+    """Ingest a set of keys; returns one outcome per distinct key. With ``again``, documents already done too.
 
     ``objects`` is either a table of stored objects (s3_key, bucket, content),
     which is scanned with the requested keys broadcast into the scan when the
@@ -88,7 +90,7 @@ def ingest_keys(
 
     own_events = earlier(spark, out_root, "ledger_events", batch_id, _EVENTS_SCHEMA)
     done = led.done_keys(snapshot).unionByName(own_events.where(F.col("kind") == "done").select("s3_key"))
-    skipped = restrict(done, k, "s3_key").distinct()
+    skipped = restrict(done, k, "s3_key").distinct() if not again else k.limit(0)
     todo = k.join(skipped, "s3_key", "left_anti")
 
     split_root = batch_dir(out_root, "split", batch_id)
@@ -341,6 +343,50 @@ def reingest_unfinished(
     )
 
 
+def refresh_changed_documents(
+    spark: SparkSession,
+    root: str,
+    out_root: str | None = None,
+    batch_id: int = 0,
+    limit_bytes: int = pk.DEFAULT_LIMIT,
+    run_ts: str | None = None,
+) -> DataFrame:
+    """Ingest finished documents again whose object was replaced since; old and new page count of each.
+
+    Writes the next ledger snapshot to ``ledger_snapshot/batch_id=N``, in which a
+    refreshed document is as new as its object, so that a second run leaves it
+    alone. ``current_pages`` reads the pages without the replaced versions.
+    """
+    out = out_root or run_folder(spark, "refresh")
+    ts = run_time(run_ts)
+    snapshot, objects = sources.read_ledger_snapshot(spark, root), sources.read_source_objects(spark, root)
+    finished = snapshot.where("status = 'done'").select("s3_key", "last_updated", F.col("total_pages").alias("old_pages"))
+    stored = objects.select("s3_key", "last_modified")
+    changed = stored.join(finished, "s3_key").where("last_modified > last_updated").drop("last_updated")
+    changed = _write(changed, out, "changed", batch_id)
+    registry = sources.read_part_registry(spark, root)
+    outcomes = ingest_keys(spark, changed, objects, snapshot, registry, out, batch_id, limit_bytes, run_ts=ts, again=True)
+
+    # A changed document starts anew in the ledger; its failures so far stay counted.
+    kept = snapshot.join(changed.select("s3_key", "last_modified"), "s3_key", "left")
+    new = F.col("last_modified").isNotNull()
+    blank = {c: F.when(~new, F.col(c)) for c in ("status", "pages_processed", "total_pages")}
+    reset = kept.withColumns(blank | {"last_updated": F.greatest("last_updated", "last_modified")}).drop("last_modified")
+    events = read_batches(spark, join_path(out, "ledger_events"), _EVENTS_SCHEMA).where(F.col("batch_id") == batch_id)
+    _write(led.compact_ledger(reset, events.drop("batch_id", "ord")), out, "ledger_snapshot", batch_id)
+    return outcomes.join(changed, "s3_key").select("s3_key", "status", "old_pages", "pages", "error")
+
+
+def current_pages(spark: SparkSession, out_root: str) -> DataFrame:
+    """Page rows of all batches under ``out_root``, of each document only those of the last batch that ingested it."""
+    pages = read_batches(spark, join_path(out_root, "parts"), ddl(PAGE_ROWS))
+    outcomes = read_batches(spark, join_path(out_root, "outcomes"), "s3_key string, status string").where("status <> 'skipped'")
+    last = outcomes.groupBy("s3_key").agg(F.max("batch_id").alias("last"))
+    replaced = outcomes.join(last, "s3_key").where("batch_id < last").select(F.col("s3_key").alias("doc_id"), "batch_id")
+    replaced = F.broadcast(replaced) if broadcastable(replaced) else replaced
+    return pages.join(replaced, ["doc_id", "batch_id"], "left_anti").select(PAGE_ROWS.names)
+
+
 def ledger_events_from_outcomes(
     spark: SparkSession, root: str, run_ts: str | None = None, out_root: str | None = None, batch_id: int = 0
 ) -> DataFrame:

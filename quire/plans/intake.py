@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire import sources
 from quire.operators import messages as ops
 from quire.operators import objects as obj
 from quire.operators import ledger as led
+from quire.operators.enqueue import pack_keys
 from quire.operators.joins import materialize
 from quire.session import join_path, run_folder
 
@@ -89,6 +91,26 @@ def skip_done(spark: SparkSession, root: str) -> DataFrame:
     return led.skip_done(keys, sources.read_ledger_snapshot(spark, root))
 
 
+def enqueue_inventory(
+    spark: SparkSession, root: str, queue: str = "inventory", max_keys: int = 10_000, max_bytes: int = 256_000,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write work messages for all listed keys that are not done, and list them.
+
+    The messages are JSON Lines under ``messages``, which ingestion reads with format json.
+    """
+    listed = sources.read_inventory(spark, root).select(F.col("key").alias("s3_key"))
+    todo = listed.join(led.done_keys(sources.read_ledger_snapshot(spark, root)), "s3_key", "left_anti")
+    packed = materialize(pack_keys(todo, max_keys, max_bytes), "enqueue")
+    body = F.to_json(F.struct("s3_keys"))
+    now = F.current_timestamp()
+    packed.select(
+        F.sha2(body, 256).alias("message_id"), F.lit(queue).alias("queue"), body.alias("body"),
+        F.lit(1).alias("receive_count"), now.alias("sent_at"), now.alias("received_at"),
+    ).write.json(join_path(out_dir or run_folder(spark, "enqueued"), "messages"))
+    return packed
+
+
 # Reference SQL (DuckDB) for the jobs over plain columns; tests compare the jobs with it.
 READ_MESSAGES_SQL = "SELECT message_id, queue, body, receive_count, sent_at, received_at FROM work_messages"
 

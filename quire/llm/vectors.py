@@ -4,8 +4,9 @@ A tree halves the vectors again and again along random directions. Vectors close
 to a boundary go to both sides, so that a similar pair is seldom parted, and a
 pair that one tree parts meets in another. Vectors that share a leaf are compared
 exactly. The trees are fitted on a bounded sample; every vector is sent down all
-of them. A node whose vectors nearly all lie at its boundary is a group of near
-copies: it stays one leaf, which is compared block by block if it is large.
+of them. A node with many of its vectors at its boundary is a group of near copies,
+whose rows would multiply at every further level: it stays one leaf, which is
+compared block by block if it is large.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from quire.session import ship_package
 TREES = 8
 # Vectors that a leaf should hold, and vectors of one block of a leaf.
 LEAF, BLOCK = 800, 2048
+# Vectors that both sides of a node may hold together, as a multiple of the node's own.
+MOST_SPREAD = 1.3
 # Vectors that the trees are fitted on, at most this many and at most this many numbers in all.
 SAMPLE_VECTORS, SAMPLE_NUMBERS = 20_000, 16_000_000
 
@@ -43,7 +46,7 @@ def grow_tree(x: np.ndarray, share: float, similarity: float, rng: np.random.Gen
     value = x @ direction
     limit = float(np.median(value))
     left, right = value <= limit + margin, value > limit - margin
-    if min(left.mean(), right.mean()) > 0.9:
+    if left.mean() + right.mean() > MOST_SPREAD:
         return None
     return [direction, limit, margin, *(grow_tree(x[side], share, similarity, rng) for side in (left, right))]
 

@@ -7,7 +7,7 @@ import xxhash
 
 from quire.llm.components import connected_components
 from quire.llm.simhash import find_links, group_near_duplicates, link_sorted, plan_search
-from quire.llm.vectors import group_near_vectors
+from quire.llm.vectors import group_near_vectors, grow_tree, leaves_of
 
 
 def components(nodes, links):
@@ -100,3 +100,13 @@ def test_near_vectors_equal_brute_force(spark):
     assert np.mean([got[i][1] == c for i, c in named.items()]) >= 0.995
     assert all(kept == (i == c) for i, (_, c, kept) in got.items())
     assert group_near_vectors(df.limit(0)).count() == 0
+
+
+def test_loose_groups_do_not_multiply_in_a_tree():
+    draw = np.random.default_rng(7)
+    for cosine in (0.96, 0.97):
+        x = draw.standard_normal((9000, 64))
+        x[:3000] = x[0] / np.linalg.norm(x[0]) + np.sqrt((1 / cosine - 1) / 64) * x[:3000]
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        reached = list(leaves_of(grow_tree(x, 1.0, 0.95, draw), x))
+        assert len(reached) > 1 and sum(map(len, reached)) < 4 * len(x)

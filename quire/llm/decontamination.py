@@ -5,10 +5,15 @@ intact. Leaving out as many of its most frequent runs therefore leaves at least
 one intact among the others: these rare runs are the item's seeds. A text that
 holds a seed is looked at more closely, and where enough runs of the item stand
 together, the passage is aligned with the item word by word.
+
+Items of a few words are too short for that, since chance alone repeats most of
+their words: only exact copies of them count. In scripts that set no blanks
+between words, each character is a word.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,11 +22,49 @@ from pyspark.sql import functions as F
 
 from quire.llm.text import chain, map_texts, plain_words
 
-# Words of a run, and words that an item needs to be looked for.
+# Words of a run, and words that an item needs for edited copies to count.
 RUN, LEAST_WORDS = 3, 8
 # Words of test items that are searched for in one pass over the texts.
 BLOCK_WORDS = 2_000_000
 _TABLE_BITS = 22
+# Tibetan, Thai, Lao, Burmese, Khmer, other scripts of the region, kana and Chinese characters.
+_UNSPACED = (
+    (0x0E00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x2E80, 0x2FDF), (0x3005, 0x3007),
+    (0x3021, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA980, 0xA9FF), (0xAA60, 0xAA7F),
+    (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x16FE0, 0x18DFF), (0x1AFF0, 0x1B2FF), (0x20000, 0x3FFFF),
+)
+
+
+def _char_kinds() -> np.ndarray:
+    """For each code point: 1 if it is a word of its own, 2 if it parts words, else 0."""
+    kinds = np.zeros(0x110000, np.uint8)
+    for a, b in _UNSPACED:
+        kinds[a : b + 1] = 1
+    kinds[[c for c in range(0x80, 0x20000) if unicodedata.category(chr(c))[0] in "PZ"]] = 2
+    return kinds
+
+
+_KINDS = _char_kinds()
+
+
+def part_words(text: str) -> str:
+    """The text with blanks for punctuation beyond ASCII, and around each character of a script without blanks."""
+    if text.isascii():
+        return text
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    kinds = _KINDS[codes]
+    if not kinds.any():
+        return text
+    codes = np.where(kinds == 2, np.uint32(32), codes)
+    alone = kinds == 1
+    edge = np.flatnonzero(alone[1:] | alone[:-1]) + 1
+    return np.insert(codes, edge, 32).tobytes().decode("utf-32-le")
+
+
+def leak_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, and the number of words before each text, with the total at the end."""
+    words, _, _, first = plain_words([part_words(t) for t in texts])
+    return words, first
 
 
 def least_intact(words: int, similarity: float) -> int:
@@ -35,7 +78,7 @@ class Items:
     """Test items and an index of their word runs."""
 
     def __init__(self, ids: list, texts: list[str], similarity: float):
-        words, _, _, first = plain_words(texts)
+        words, first = leak_words(texts)
         self.ids, self.similarity = ids, similarity
         self.words = [words[a:b] for a, b in zip(first, first[1:])]
         self.least = np.array([least_intact(len(w), similarity) for w in self.words], np.int64)
@@ -104,6 +147,39 @@ class Items:
             yield *key, begin, end
 
 
+class ShortItems:
+    """Items of fewer than LEAST_WORDS words, found where all their words stand in order."""
+
+    def __init__(self, ids: list, texts: list[str]):
+        words, first = leak_words(texts)
+        self.ids = ids
+        size = np.diff(first)
+        # For each length: the items' hashes in order, and the items.
+        self.of_length = {}
+        for n in np.unique(size[size > 0]).tolist():
+            item = np.flatnonzero(size == n)
+            whole = chain(words, n)[first[item]]
+            order = np.argsort(whole, kind="stable")
+            self.of_length[n] = whole[order], item[order]
+
+    def copies(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, from word, to word) for the first copy of each item in each text."""
+        for n, (whole, item) in self.of_length.items():
+            runs = chain(words, n)
+            at = np.flatnonzero(whole[np.minimum(np.searchsorted(whole, runs), len(whole) - 1)] == runs)
+            of = np.searchsorted(first, at, "right") - 1
+            inside = at + n <= first[of + 1]
+            at, of = at[inside], of[inside]
+            # The first place of each hash in each text.
+            begin = np.searchsorted(whole, runs[at])
+            _, earliest = np.unique(of * len(whole) + begin, return_index=True)
+            end = np.searchsorted(whole, runs[at], "right")
+            for i in earliest.tolist():
+                a = int(at[i] - first[of[i]])
+                for k in item[begin[i] : end[i]].tolist():
+                    yield int(of[i]), k, a, a + n
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     """Smith-Waterman: the best local alignment's similarity and its word range in the passage.
 
@@ -134,9 +210,8 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
 def _blocks(items: DataFrame, key: str) -> Iterator[tuple[list, list[str]]]:
     ids, texts, size = [], [], 0
     for row in items.where("text is not null").select(key, "text").orderBy(key, "text").toLocalIterator():
-        words = len(row["text"].split())
         ids.append(row[key]), texts.append(row["text"])
-        size += words
+        size += len(part_words(row["text"]).split())
         if size >= BLOCK_WORDS:
             yield ids, texts
             ids, texts, size = [], [], 0
@@ -144,26 +219,33 @@ def _blocks(items: DataFrame, key: str) -> Iterator[tuple[list, list[str]]]:
         yield ids, texts
 
 
+def _chosen(ids: list, texts: list[str], choice: np.ndarray) -> tuple[list, list[str]]:
+    places = np.flatnonzero(choice).tolist()
+    return [ids[i] for i in places], [texts[i] for i in places]
+
+
 def find_leaks(
     df: DataFrame, items: DataFrame, similarity: float = 0.8, key: str = "doc_id", item_key: str = "item_id"
 ) -> DataFrame:
     """(key, item key, similarity, start_word, end_word): the best copy of each test item in each text that holds one.
 
-    Case, that of accented letters included, and ASCII punctuation are ignored. Items (key, text) with fewer than
-    eight words are not looked for, since chance alone repeats them; null texts
-    hold nothing. Items are taken in blocks of bounded size, each in two passes
+    Case, that of accented letters included, and punctuation are ignored. Each
+    character of a script without blanks is a word. Of items (key, text) with
+    fewer than eight words only exact copies count, since chance alone repeats
+    most of their words; null texts and items without a word hold nothing. Items are taken in blocks of bounded size, each in two passes
     over the texts: one counts how often their runs occur, one finds the copies.
     Repeated rows are reported as often as they occur.
     """
     out = None
     item_type = items.schema[item_key].dataType.simpleString()
     for ids, texts in _blocks(items, item_key):
-        long = [i for i, n in enumerate(np.diff(plain_words(texts)[3])) if n >= LEAST_WORDS]
-        index = Items([ids[i] for i in long], [texts[i] for i in long], similarity)
+        long = np.diff(leak_words(texts)[1]) >= LEAST_WORDS
+        index = Items(*_chosen(ids, texts, long), similarity)
+        short = ShortItems(*_chosen(ids, texts, ~long))
 
         def count(index):
             def work(texts):
-                runs, n = np.unique(index.find(plain_words(texts)[0])[1], return_counts=True)
+                runs, n = np.unique(index.find(leak_words(texts)[0])[1], return_counts=True)
                 rest = [[]] * (len(texts) - 1)
                 return [[runs.tolist(), *rest], [n.tolist(), *rest]]
 
@@ -176,21 +258,26 @@ def find_leaks(
             frequency[run] = n
         index.choose_seeds(frequency)
 
-        def search(index):
+        def search(state):
+            index, short = state
+
             def work(texts):
-                words, _, _, first = plain_words(texts)
+                words, first = leak_words(texts)
                 hits: list[dict] = [{} for _ in texts]
                 for of, item, a, b in index.passages(words, first):
                     same, begin, end = align(index.words[item], words[a:b])
                     shift = a - int(first[of])
                     if same >= index.similarity and same > hits[of].get(item, (0,))[0]:
                         hits[of][item] = (same, shift + begin, shift + end)
-                return [[[{"item": index.ids[i], "similarity": s, "a": a, "b": b} for i, (s, a, b) in h.items()] or None for h in hits]]
+                leaks = [[{"item": index.ids[i], "similarity": s, "a": a, "b": b} for i, (s, a, b) in h.items()] for h in hits]
+                for of, item, a, b in short.copies(words, first):
+                    leaks[of].append({"item": short.ids[item], "similarity": 1.0, "a": a, "b": b})
+                return [[found or None for found in leaks]]
 
             return work
 
         schema = f"leaks array<struct<item:{item_type},similarity:double,a:bigint,b:bigint>>"
-        leaks = map_texts(df, [key], schema, search, index).where("leaks is not null")
+        leaks = map_texts(df, [key], schema, search, (index, short)).where("leaks is not null")
         block = leaks.select(key, F.explode("leaks").alias("l")).select(
             key, F.col("l.item").alias(item_key), "l.similarity", F.col("l.a").alias("start_word"), F.col("l.b").alias("end_word")
         )

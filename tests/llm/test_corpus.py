@@ -36,6 +36,30 @@ def test_copied_and_edited_items_are_found(spark):
     assert find_leaks(df, tests.limit(0)).count() == 0 and find_leaks(df.limit(0), tests).count() == 0
 
 
+def test_exact_copies_of_short_items_are_found(spark):
+    # Invented test items and training texts.
+    items = {1: "Who wrote Faust?", 2: "Oxygen", 3: "中国的首都是哪里？", 4: "who wrote faust", 5: "¿?", 6: "เมืองหลวงของไทย", 7: "one two three four five six seven"}
+    texts = {
+        10: "He asked: “Who wrote Faust?” Who wrote Faust?",
+        11: "Who wrote about Faust, and who wrote",
+        12: "他问：「中国的首都是哪里？」然后走了。",
+        13: "中国的首都很大",
+        14: "oxygenated water, OXYGEN",
+        15: "ตอบว่าเมืองหลวงของไทยคือ",
+        16: "one two three four five six eight, zero one two three four five six seven",
+        17: "Faust",
+        18: None,
+    }
+    df = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").coalesce(1)
+    tests = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id): (r.similarity, r.start_word, r.end_word) for r in find_leaks(df, tests).collect()}
+    assert got == {
+        (10, 1): (1, 2, 5), (10, 4): (1, 2, 5), (12, 3): (1, 2, 10), (14, 2): (1, 2, 3), (15, 6): (1, 6, 21), (16, 7): (1, 8, 15),
+    }
+    short = tests.where("item_id < 3")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(df, short).collect()} == {(10, 1), (14, 2)}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     # Invented captures of one busy address and some odd ones.
     busy = [(i, "http://WWW.a.org:80/x/#f" if i % 2 else "http://a.org/x", 1000 + i, "response" if i % 50 == 0 else "revisit", {"X": str(i)}, None) for i in range(1, 400)]

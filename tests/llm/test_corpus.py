@@ -3,6 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from quire.llm import sharding
 from quire.llm.decontamination import find_leaks
 from quire.llm.revisits import canonical_url, resolve_revisits
 from quire.llm.sharding import shuffle_into_shards
@@ -98,6 +99,20 @@ def test_shards_hold_every_row_once_in_a_new_order(spark, workdir):
     assert shuffle_into_shards(df.limit(0), os.path.join(workdir, "c")).count() == 0
 
 
+def test_rows_that_share_a_key_are_spread_over_the_shards(spark, workdir, monkeypatch):
+    monkeypatch.setattr(sharding, "BUCKET_BYTES", 20_000)
+    # Invented rows: a third has no number, and half of those are equal in all columns.
+    rows = [(None if i % 3 == 0 else i, "same" if i % 6 == 0 else f"text {i}", {"a": "b"}) for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, meta map<string,string>")
+    first = shuffle_into_shards(df, os.path.join(workdir, "a"), 4, seed=1).collect()
+    again = shuffle_into_shards(df.repartition(3), os.path.join(workdir, "b"), 4, seed=1).collect()
+    assert sorted((r.doc_id or -1, r.text) for r in first) == sorted((i or -1, t) for i, t, _ in rows)
+    assert sorted(map(str, first)) == sorted(map(str, again))
+    for shard in range(4):
+        alone = [r.text for r in first if r.shard == shard and r.doc_id is None]
+        assert 150 < len(alone) < 350 and 60 < alone.count("same") < 190
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 

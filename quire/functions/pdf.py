@@ -640,18 +640,58 @@ def split_pages(data: bytes) -> list[bytes]:
     return list(each_page(data))
 
 
+# What matters in a content stream: names, text shown as a hex string, text shown otherwise; what can only look like it is skipped.
+_SHOWN = re.compile(
+    rb"""
+    (?P<skip>%[^\r\n]*|\bID\s.*?\sEI(?!\S))
+  | (?P<name>/[^\x00\t\n\x0c\r ()<>\[\]{}/%]*)(?P<drawn>\s+Do\b)?
+  | (?P<lit>\()
+  | <(?P<hex>[0-9A-Fa-f\s]*)>\s*Tj
+  | (?P<other>Tj|TJ|['"])
+    """,
+    re.X | re.S,
+)
+
+
+def _shown(content: bytes) -> tuple[bytes, list[str]]:
+    """The hex strings that a content stream shows and the names of the objects it draws; an error for text in other forms."""
+    shown, drawn, pos = b"", [], 0
+    while m := _SHOWN.search(content, pos):
+        pos = m.end()
+        if m["lit"]:
+            pos = _literal_end(content, pos)
+        elif m["other"]:
+            raise PdfError("text is shown in a form other than single hex strings")
+        elif m["drawn"]:
+            drawn.append(m["name"][1:].decode("latin-1"))
+        shown += m["hex"] or b""
+    return shown, drawn
+
+
+def _refuse_drawn_text(doc: Document, names: list[str], resources: object) -> None:
+    """Raise an error if one of the named objects, or one that it draws, is a form that shows text."""
+    pending, seen = [(name, resources) for name in names], set()
+    while pending:
+        name, resources = pending.pop()
+        objects = doc.resolve((doc.resolve(resources) or {}).get("XObject")) or {}
+        form = doc.resolve(objects.get(name))
+        if not isinstance(form, Stream) or doc.resolve(form.dict.get("Subtype")) != "Form" or id(form) in seen:
+            continue
+        seen.add(id(form))
+        shown, drawn = _shown(doc.decode(form))
+        if shown:
+            raise PdfError("text is shown by a form that the page draws")
+        pending += [(d, form.dict.get("Resources", resources)) for d in drawn]
+
+
 def page_texts(data: bytes) -> list[bytes]:
-    """The hex strings that each page's content shows, in page order; strings in other forms are left out."""
+    """The hex strings that each page's content shows, in page order; raises PdfError if a page shows text in another form."""
     doc = Document(data)
     out = []
-    for _, node, _ in doc.pages():
+    for _, node, inherited in doc.pages():
         contents = doc.resolve(node.get("Contents"))
-        parts = contents if isinstance(contents, list) else [contents]
-        shown = b""
-        for c in parts:
-            s = doc.resolve(c)
-            if isinstance(s, Stream):
-                for m in re.finditer(rb"<([0-9A-Fa-f\s]*)>\s*Tj", doc.decode(s)):
-                    shown += m.group(1)
+        parts = [doc.resolve(c) for c in (contents if isinstance(contents, list) else [contents])]
+        shown, drawn = _shown(b"\n".join(doc.decode(s) for s in parts if isinstance(s, Stream)))
+        _refuse_drawn_text(doc, drawn, node.get("Resources", inherited.get("Resources")))
         out.append(shown)
     return out

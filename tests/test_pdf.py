@@ -119,3 +119,29 @@ def test_a_large_document_comes_in_bounded_batches(monkeypatch):
     rows = pa.Table.from_batches(batches, schema).to_pylist()
     assert [r["page_bytes"] for r in rows[:-1]] == pdf.split_pages(data)
     assert rows[-1]["total_pages"] == 40 and rows[-1]["payload_bytes"] == len(data)
+
+
+def shows(content: bytes, form: bytes = b"0 0 m") -> bytes:
+    """A made-up one-page document with this content, which can draw a form as /X."""
+    return pdfs.build({
+        1: b"<< /Type /Catalog /Pages 2 0 R >>",
+        2: b"<< /Type /Pages /Kids [3 0 R] /Count 1 /Resources << /XObject << /X 5 0 R >> >> >>",
+        3: b"<< /Type /Page /Parent 2 0 R /Contents 4 0 R >>",
+        4: pdfs.stream(content),
+        5: pdfs.stream(form, "/Type /XObject /Subtype /Form"),
+    })
+
+
+@pytest.mark.parametrize("content", [b"(a) Tj", b"[<61> 5 (b)] TJ", b"[<61>] TJ", b"(a) '", b"1 2 (a) \"", b"<61> Tj (\\) Tj) Tj", b"<61> '"])
+def test_text_in_other_forms_is_an_error(content):
+    with pytest.raises(pdf.PdfError, match="other than"):
+        pdf.page_texts(shows(b"BT " + content + b" ET"))
+    with pytest.raises(pdf.PdfError):
+        pdf.page_texts(shows(b"/X Do", b"BT " + content + b" ET"))
+
+
+def test_text_drawn_by_a_form_is_an_error_and_look_alikes_are_not():
+    with pytest.raises(pdf.PdfError, match="form"):
+        pdf.page_texts(shows(b"q /X Do Q", pdfs.page_content("a")))
+    content = b"% (a) Tj\n/Span << /ActualText (it's (b) Tj) >> BDC /F'1 9 Tf <61> Tj EMC BI /W 1 ID (' Tj EI /X Do"
+    assert texts(shows(content, b"/X Do")) == ["a"]

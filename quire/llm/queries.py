@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import decontamination, language, lexicon, quality, sharding, simhash, token_counts, toxicity, vectors
+from quire.llm import decontamination, hosts, language, lexicon, quality, sharding, simhash, token_counts, toxicity, vectors
 from quire.session import run_folder
 from quire.sources.tables import table_path
 
@@ -92,3 +92,8 @@ def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def host_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Every document measured, and kept unless it fails the quality rules or its source mostly does."""
+    return hosts.judge_hosts(_table(spark, root, "documents"))

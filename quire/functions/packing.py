@@ -93,15 +93,3 @@ def assign_block(sizes: np.ndarray, limit: int, carry_in: int, closes_before: in
         j = int(nxt[j])
     rows = np.arange(m)
     return closes_before + np.searchsorted(np.asarray(boundaries, dtype=np.int64), rows, side="right")
-
-
-def assign_sequential(sizes, limit: int) -> list[int]:
-    """Plain sequential greedy packing of a whole sequence (used by tests)."""
-    out, part, open_bytes = [], 0, 0
-    for s in sizes:
-        out.append(part)
-        open_bytes += s
-        if open_bytes >= limit:
-            part += 1
-            open_bytes = 0
-    return out

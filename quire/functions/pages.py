@@ -9,11 +9,13 @@ batch. One unreadable document yields an error row and never stops the others.
 from __future__ import annotations
 
 import gzip
+import heapq
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain, islice, repeat
 
 import pyarrow as pa
+from pyspark import TaskContext
 
 from quire.functions import pdf
 
@@ -169,3 +171,53 @@ def text_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = [(key, number, text, None, None) for number, text in enumerate(texts, 1)]
             rows.append((key, None, None, None if error else len(texts), error))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), TEXT_SCHEMA)], schema=TEXT_SCHEMA)
+
+
+def size_kernel(sizes: Callable[[list[str]], list[int]]) -> Callable:
+    """Kernel: (s3_key) -> (s3_key, size), with the sizes that ``sizes`` finds for a list of keys."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array(sizes(batch.column(0).to_pylist()), pa.int64())
+            yield pa.record_batch([batch.column(0), found], ["s3_key", "size"])
+
+    return run
+
+
+def deal_kernel(tasks: int) -> Callable:
+    """Kernel: (s3_key, size) -> (s3_key, task): largest first, each to the task that has the fewest bytes so far.
+
+    Every partition begins at another task, so that what is left over does not pile up in the first ones.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+        if table is None:
+            return
+        table = table.sort_by([("size", "descending"), ("s3_key", "ascending")])
+        start = TaskContext.get().partitionId() * 7919
+        loads = [(0, k, (start + k) % tasks) for k in range(tasks)]
+        chosen = []
+        for size in table.column("size").to_pylist():
+            held, k, task = loads[0]
+            # An object takes time to open, however small it is.
+            heapq.heapreplace(loads, (held + size + (64 << 10), k, task))
+            chosen.append(task)
+        yield pa.record_batch([table.column("s3_key").combine_chunks(), pa.array(chosen, pa.int32())], ["s3_key", "task"])
+
+    return run
+
+
+def stored_text_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Kernel: (..., page_bytes) -> (..., text), the text of each gzipped one-page PDF."""
+
+    def text(page: pa.Scalar) -> str | None:
+        try:
+            shown = pdf.page_texts(gzip.decompress(page.as_py()))[0]
+            return bytes.fromhex(shown.decode()).decode("utf-8", "replace")
+        except Exception:  # any failure leaves this page without a text only
+            return None
+
+    for batch in batches:
+        texts = pa.array(map(text, batch.column("page_bytes")), pa.string())
+        yield pa.record_batch([*batch.columns[:-1], texts], [*batch.schema.names[:-1], "text"])

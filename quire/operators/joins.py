@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,15 +46,24 @@ def broadcastable(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes:
     return got["n"] <= max_rows and (got["b"] or 0) <= max_bytes
 
 
-def restrict(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+# Keys that are written into a filter, which Parquet holds against each row group's range and Bloom filter.
+FEW_KEYS = 100
+
+
+def restrict(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROADCAST_ROWS, few: int = 0) -> DataFrame:
     """Rows of ``big`` whose ``on`` value is among ``keys``.
 
     When the key list is small enough it is broadcast, so the wide rows of
     ``big`` (object bytes) are filtered in the scan stage and never shuffled.
-    Otherwise both sides are shuffled on the key. The key list is evaluated
-    twice (size check, join); callers materialise it first when it is costly.
+    Otherwise both sides are shuffled on the key. Up to ``few`` keys go into the
+    scan itself, which then skips files that hold none of them. The key list is
+    evaluated up to three times; callers materialise it first when it is costly.
     """
     k = keys.select(on).distinct()
+    if few:
+        values = [r[0] for r in k.where(F.col(on).isNotNull()).limit(few + 1).collect()]
+        if len(values) <= few:
+            return big.where(reduce(or_, (F.col(on) == v for v in values), F.lit(False)))
     if broadcastable(k, max_rows):
         return big.join(F.broadcast(k), on, "left_semi")
     return big.join(k, on, "left_semi")

@@ -48,7 +48,7 @@ MAX_BROADCAST_BLOCKS = 200_000
 MAX_DRIVER_PIECES = 100_000
 
 
-def estimate_sizes(records: DataFrame, row_overhead: int = 0) -> DataFrame:
+def estimate_sizes(records: DataFrame, row_overhead: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
     """Byte weight of each page row: key, source URI and payload bytes, plus 8 and an overhead.
 
     ``records`` are page records with ``payload_bytes``, so no payload is read.
@@ -59,7 +59,7 @@ def estimate_sizes(records: DataFrame, row_overhead: int = 0) -> DataFrame:
         + F.col("payload_bytes")
         + F.lit(ROW_FIXED_BYTES + row_overhead)
     )
-    return records.select("doc_id", "page_number", est.cast("bigint").alias("est_bytes"))
+    return records.select("doc_id", "page_number", est.cast("bigint").alias("est_bytes"), *keep)
 
 
 def lane_of(doc_id, lanes: int):

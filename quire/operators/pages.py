@@ -16,6 +16,7 @@ from pyspark.sql.types import BinaryType
 
 from quire.functions import pages as kernels
 from quire.functions.uris import source_uri
+from quire.operators.joins import materialize
 from quire.session import ship_package
 from quire.sources.objects import ObjectStore
 
@@ -81,15 +82,37 @@ def split_rows(objects: DataFrame, keep: tuple[str, ...] = (), compress: bool =
     return objects.select(*cols).mapInArrow(run, _ddl(schema))
 
 
+# Object bytes that one task reads, and keys whose sizes one task looks up and deals out.
+TASK_BYTES = 128 << 20
+DEALT_KEYS = 10_000
+
+
+def deal_by_size(keys: DataFrame, store: ObjectStore) -> DataFrame:
+    """Distinct ``keys`` in partitions that hold about equally many bytes of the store's objects.
+
+    Only names and sizes are looked up. Each object, largest first, goes to the
+    partition that has the fewest bytes so far, so only an object that is itself
+    larger than a partition's share makes one stand out.
+    """
+    spark = keys.sparkSession
+    ship_package(spark)
+    named = materialize(keys.select("s3_key").distinct(), "named")
+    lookups = -(-max(named.count(), 1) // DEALT_KEYS)
+    sizes = materialize(named.repartition(lookups).mapInArrow(kernels.size_kernel(store.sizes()), "s3_key string, size bigint"), "sizes")
+    count, total = sizes.agg(F.count(F.lit(1)), F.sum("size")).collect()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, -(-(total or 0) // TASK_BYTES))
+    tasks = max(min(tasks, count), 1)
+    dealt = sizes.coalesce(lookups).mapInArrow(kernels.deal_kernel(tasks), "s3_key string, task int")
+    return dealt.repartitionById(tasks, "task").select("s3_key")
+
+
 def split_stored(keys: DataFrame, store: ObjectStore) -> DataFrame:
     """``document_pages`` of the distinct ``keys``, each read from the store by the task that splits it.
 
-    Object bytes are never a column. Keys are spread over the tasks by hash.
+    Object bytes are never a column.
     """
-    ship_package(keys.sparkSession)
     run, schema = kernels.split_kernel([("bucket", pa.string())], read=store.reader())
-    named = keys.select("s3_key").distinct().repartition("s3_key").withColumn("bucket", F.lit(store.bucket))
-    return named.mapInArrow(run, _ddl(schema))
+    return deal_by_size(keys, store).withColumn("bucket", F.lit(store.bucket)).mapInArrow(run, _ddl(schema))
 
 
 def page_texts(objects: DataFrame) -> DataFrame:
@@ -98,6 +121,13 @@ def page_texts(objects: DataFrame) -> DataFrame:
     return objects.select("s3_key", "content").mapInArrow(kernels.text_kernel, _ddl(kernels.TEXT_SCHEMA))
 
 
+def stored_page_texts(pages: DataFrame) -> DataFrame:
+    """(part_key, s3_key, page_num from 1, text) of stored page rows; a page whose text cannot be read has a null text."""
+    ship_package(pages.sparkSession)
+    rows = pages.select("part_key", F.col("doc_id").alias("s3_key"), (F.col("page_number") + 1).alias("page_num"), "page_bytes")
+    return rows.mapInArrow(kernels.stored_text_kernel, "part_key string, s3_key string, page_num bigint, text string")
+
+
 def pages_of(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("page_number").isNotNull()).drop("total_pages", "error")
 

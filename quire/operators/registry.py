@@ -38,13 +38,6 @@ def notify_parts(part_keys: DataFrame) -> DataFrame:
     return k.select("s3_key", F.to_json(F.struct("s3_key")).alias("body"))
 
 
-def publish_parts(part_keys: DataFrame, registry: DataFrame, run_ts: Column) -> DataFrame:
-    """The registry after registering a run's parts: existing rows unchanged plus new ones."""
-    return registry.select("s3_key", "status", "timestamp").unionByName(
-        register_parts(part_keys, registry, run_ts)
-    )
-
-
 def flag_enqueued(part_keys: DataFrame, registry: DataFrame | None = None) -> DataFrame:
     """Whether the registry shows each part enqueued or processing (exact status)."""
     if registry is None:

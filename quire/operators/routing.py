@@ -9,7 +9,7 @@ retry limit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators.joins import broadcastable
@@ -135,19 +135,16 @@ def _acked_deliveries(reports: DataFrame) -> DataFrame:
 
 
 def redrive_messages(messages: DataFrame, reports: DataFrame, policies: DataFrame) -> DataFrame:
-    """Whole messages still unacknowledged after their queue's maximum deliveries.
+    """Whole messages still unacknowledged after their queue's maximum deliveries, as last delivered.
 
     ``policies`` (queue, dead_letter_queue, max_receive_count) has one row per
     queue and is broadcast after a size check; queues without a policy never
     redrive.
     """
-    per_msg = messages.groupBy("message_id").agg(
-        F.max("receive_count").alias("receive_count"),
-        F.min(F.struct("received_at", "body", "queue")).alias("_first"),
-    )
-    per_msg = per_msg.where(F.col("receive_count").isNotNull()).select(
-        "message_id", "receive_count", F.col("_first.queue").alias("queue"), F.col("_first.body").alias("body")
-    )
+    # The last delivery: the highest count, then the latest receipt, then the least queue and body.
+    last = F.min(F.struct((-F.col("receive_count")).alias("count"), (-F.unix_micros("received_at")).alias("received"), "queue", "body"))
+    per_msg = messages.where(F.col("receive_count").isNotNull()).groupBy("message_id").agg(last.alias("last"))
+    per_msg = per_msg.select("message_id", (-F.col("last.count")).cast("int").alias("receive_count"), "last.queue", "last.body")
     acked = _acked_deliveries(reports)
     pol = policies.select("queue", "dead_letter_queue", "max_receive_count")
     if broadcastable(pol):
@@ -177,3 +174,47 @@ def delivery_history(messages: DataFrame, reports: DataFrame) -> DataFrame:
         "last_received",
         F.coalesce(F.col("_acked"), F.lit(False)).alias("acked"),
     )
+
+
+# An hour after all others, for messages that are still waiting.
+NEVER = 1 << 40
+
+
+def queue_backlog(messages: DataFrame, reports: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
+    """Per queue and UTC hour in which a message was sent or settled: both counts, those waiting at its end and the oldest of these.
+
+    A message waits from its sending to the first delivery that was acknowledged
+    or dead-lettered. Messages are reduced to hours before anything is put in
+    order, so the windows below see one row for each queue and hour.
+    """
+    settled = deliveries(reports, max_retries).where("verdict <> 'retry'").groupBy("message_id").agg(F.min("last_ts").alias("settled"))
+    first = messages.groupBy("message_id").agg(F.min(F.struct("received_at", "queue")).alias("first"), F.min("sent_at").alias("sent"))
+    each = first.select("message_id", "first.queue", "sent").join(settled, "message_id", "left")
+
+    def hour(time: Column) -> Column:
+        return F.floor(F.unix_seconds(time) / 3600)
+
+    left = F.when(F.col("settled").isNull(), F.lit(NEVER)).otherwise(hour(F.greatest("sent", "settled")))
+    none, one = F.lit(0), F.lit(1)
+
+    def event(at: Column, sent: Column, settled: Column, leaves: Column) -> Column:
+        oldest = F.when(leaves == 1, F.col("sent"))
+        return F.struct(at.alias("hour"), sent.alias("n_sent"), settled.alias("n_settled"), leaves.alias("n_left"), oldest.alias("oldest"))
+
+    events = F.array(
+        event(hour(F.col("sent")), one, none, none),
+        event(F.coalesce(hour(F.col("settled")), F.lit(NEVER)), none, F.col("settled").isNotNull().cast("int"), none),
+        event(left, none, none, one),
+    )
+    hours = each.select("queue", F.inline(events)).groupBy("queue", "hour").agg(
+        F.sum("n_sent").alias("sent"), F.sum("n_settled").alias("settled"), F.sum("n_left").alias("left"), F.min("oldest").alias("oldest")
+    )
+    ordered = Window.partitionBy("queue").orderBy("hour")
+    waiting = F.sum(F.col("sent") - F.col("left")).over(ordered)
+    # Of the messages that leave later, the first one sent has waited longest; if it was not sent yet, none waits.
+    oldest = F.min("oldest").over(ordered.rowsBetween(1, Window.unboundedFollowing))
+    rows = hours.select("*", waiting.alias("waiting"), oldest.alias("oldest_sent")).where("sent + settled > 0 and hour < " + str(NEVER))
+    return rows.select(
+        "queue", F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "sent", "settled", "waiting",
+        F.when(F.col("waiting") > 0, F.col("oldest_sent")).alias("oldest_sent"),
+    )

@@ -7,9 +7,14 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from quire.sources.files import remove_folder
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -54,9 +59,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_temporary: ContextVar[str | None] = ContextVar("temporary", default=None)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run's written outputs."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{_temporary.get() or checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Tables that are materialised inside the block are deleted at its end; what it returns must not read them."""
+    if _temporary.get():
+        yield
+        return
+    folder = run_folder(spark, "run")
+    token = _temporary.set(folder)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        remove_folder(spark, folder)
 
 
 def join_path(*parts: str) -> str:

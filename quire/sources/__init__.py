@@ -4,6 +4,7 @@ from quire.sources.tables import (
     read_inventory,
     read_ledger_events,
     read_ledger_snapshot,
+    read_listing,
     read_messages,
     read_page_texts,
     read_part_registry,
@@ -17,6 +18,7 @@ __all__ = [
     "read_inventory",
     "read_ledger_events",
     "read_ledger_snapshot",
+    "read_listing",
     "read_messages",
     "read_page_texts",
     "read_part_registry",

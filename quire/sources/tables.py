@@ -37,13 +37,20 @@ def read_inventory(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     """The object listing.
 
     ``path`` is either a table root holding ``inventory.parquet`` or, for
-    ``fmt="csv"``, a CSV export with a header line. The schema is declared in
-    both cases; nothing is filtered or normalised.
+    ``fmt="csv"``, a CSV export with a header line.
+    """
+    return read_listing(spark, path if fmt == "csv" else table_path(path, "inventory"), fmt)
+
+
+def read_listing(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """An object listing, as a CSV export with a header line or as Parquet.
+
+    The schema is declared in both cases; nothing is filtered or normalised.
     """
     reader = spark.read.schema(schemas.INVENTORY)
     if fmt == "csv":
         return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    return reader.parquet(table_path(path, "inventory"))
+    return reader.parquet(path)
 
 
 def read_source_objects(spark: SparkSession, root: str) -> DataFrame:

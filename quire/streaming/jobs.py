@@ -9,10 +9,12 @@ doubled output.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from quire import schemas
@@ -25,7 +27,9 @@ from quire.operators import routing as rt
 from quire.operators.joins import broadcastable, materialize, restrict
 from quire.plans import ingest
 from quire.sources.objects import ObjectStore
-from quire.session import join_path, ship_package
+from quire.session import join_path, ship_package, temporary_tables
+from quire.sources.files import make_folder
+from quire.store import STORED, Store
 from quire.streaming import sinks
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -42,6 +46,10 @@ def _start(df: DataFrame, checkpoint: str, handler, trigger: dict | None, mode:
 
 
 # -- ingestion -------------------------------------------------------------
+# Micro-batches after which the store's ledger is folded, so that a stream reads as much in a year as on its first day.
+FOLD_EVERY = 50
+
+
 def ingest_stream(
     spark: SparkSession,
     messages: DataFrame,
@@ -52,31 +60,91 @@ def ingest_stream(
     checkpoint: str,
     limit_bytes: int = 128 << 20,
     trigger: dict | None = None,
+    retry: bool = False,
+    wait_seconds: float = rt.BACKOFF_SECONDS,
+    unreachable: Column | None = None,
 ):
-    """Run batch ingestion on every micro-batch of a message stream.
+    """Run batch ingestion on every micro-batch of a message stream, into a page store.
 
-    The micro-batch id is the batch id, so a replayed micro-batch overwrites
-    its own outputs, and keys done in earlier micro-batches are skipped.
-    ``objects`` is a table of stored objects or an ``ObjectStore`` from which
-    only each micro-batch's requested keys are read.
+    A micro-batch is one batch of the store. One that stopped half-way runs again
+    as a new batch, and one that was committed is not run twice. With ``retry``
+    the stream also takes up its failed messages again once they are due, at most
+    three deliveries in all; it needs a processing-time trigger, and runs without
+    new input too. ``objects`` is a table of stored objects or an ``ObjectStore``.
     """
+    store = Store(spark, out_root)
+    messages = messages.withColumn("batch_id", F.lit(None).cast("bigint"))
+    if retry:
+        messages = messages.unionByName(_returned_messages(store))
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        staged = join_path(out_root, "messages", f"batch_id={epoch_id}")
-        batch.write.mode("overwrite").parquet(staged)
-        delivered = spark.read.schema(schemas.WORK_MESSAGES).parquet(staged)
-        ingest.ingest_messages(
-            spark, delivered, objects, snapshot, registry, out_root, epoch_id, limit_bytes
-        )
+    def handle(df: DataFrame, epoch: int) -> None:
+        if store.epochs().get(checkpoint, -1) >= epoch:
+            return
+        with temporary_tables(spark):
+            delivered = materialize(df, "delivered")
+            # Messages that an unfinished batch gave back are given back again by the one that did its work.
+            delivered = delivered.where(F.col("batch_id").isNull() | store.committed(F.col("batch_id"))).drop("batch_id")
+            if delivered.isEmpty():
+                return
+            batch = store.begin()
+            ingest.ingest_messages(
+                batch, delivered, objects, snapshot, registry, None, limit_bytes,
+                wait_seconds=wait_seconds, unreachable=unreachable,
+            )
+            batch.commit("messages", epochs={checkpoint: epoch})
+            if len(store.since_fold()) > FOLD_EVERY:
+                store.fold(snapshot)
 
     return _start(messages, checkpoint, handle, trigger)
 
 
+def _returned_messages(store: Store) -> DataFrame:
+    """Messages that the store's batches gave back, as a stream in which each appears when it is due.
+
+    Until then a message waits in the stream's state, under a timer.
+    """
+    _keep_state_on_disk(store.spark)
+    folder = join_path(store.root, "retries")
+    make_folder(store.spark, folder)
+    schema = f"{STORED['retries']}, batch_id bigint"
+    returned = store.spark.readStream.schema(schema).parquet(folder)
+    names = [n for n in returned.columns if n != "eligible_at"]
+    row = ", ".join(f"{n} {t}" for n, t in returned.dtypes if n != "eligible_at")
+
+    def wait(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            held = pd.DataFrame([state.get], columns=names)
+            state.remove()
+            yield held.assign(**{n: pd.to_datetime(held[n], unit="us", utc=True) for n in ("sent_at", "received_at")})
+            return
+        latest = max((r for pdf in pdfs for r in pdf.itertuples(index=False)), key=lambda r: (r.receive_count, r.batch_id))
+        # Times as numbers, which state holds without a time zone.
+        values = {n: getattr(latest, n) for n in names}
+        state.update(tuple(_micros(v) if n in ("sent_at", "received_at") else v for n, v in values.items()))
+        state.setTimeoutDuration(max(1, int(latest.eligible_at.timestamp() * 1000) - state.getCurrentProcessingTimeMs()))
+
+    held = row.replace("timestamp", "bigint")
+    return returned.groupBy("message_id").applyInPandasWithState(
+        wait, row, held, "append", GroupStateTimeout.ProcessingTimeTimeout
+    )
+
+
+def _micros(time: pd.Timestamp) -> int | None:
+    return None if pd.isna(time) else time.value // 1000
+
+
 def ingest_stream_view(spark: SparkSession, out_root: str) -> DataFrame:
     """Page rows written over the whole stream."""
-    from quire.operators.packing import read_parts
+    return Store(spark, out_root).pages().drop("part_key")
+
 
-    return read_parts(spark, join_path(out_root, "parts")).select("doc_id", "page_number", "s3_source", "page_bytes")
+def settled_messages(spark: SparkSession, out_root: str) -> DataFrame:
+    """The last delivery of every message that a store ingested, with its verdict and the keys that failed."""
+    deliveries = Store(spark, out_root).read("deliveries")
+    last = deliveries.groupBy("message_id").agg(
+        F.max_by(F.struct("receive_count", "verdict", "failed_keys"), F.struct("receive_count", "batch_id")).alias("last")
+    )
+    return last.select("message_id", "last.*")
 
 
 # -- ledger state ----------------------------------------------------------

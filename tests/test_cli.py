@@ -3,7 +3,8 @@ import subprocess
 import sys
 
 from quire import cli
-from quire.operators import packing as pk
+from quire.session import checkpoint_root
+from quire.store import Store
 from tests.conftest import sf
 
 
@@ -12,7 +13,13 @@ def test_batch_settle_and_compact_commands(spark, workdir, capsys):
     assert cli.main(["ingest-batch", "--root", root, "--out", os.path.join(workdir, "i"), "--limit-bytes", "65536"]) == 0
     out = capsys.readouterr().out
     assert "success" in out
-    assert pk.read_parts(spark, os.path.join(workdir, "i", "parts")).count() > 0
+    pages = Store(spark, os.path.join(workdir, "i")).pages()
+    found = pages.count()
+    # A second run into the same store keeps the first one's pages and finds nothing new.
+    assert cli.main(["ingest-batch", "--root", root, "--out", os.path.join(workdir, "i")]) == 0
+    assert "success" not in capsys.readouterr().out and pages.count() == found > 0
+    assert cli.main(["compact-ledger", "--root", root, "--out", os.path.join(workdir, "i")]) == 0
+    assert cli.main(["repair", "--root", root, "--out", os.path.join(workdir, "i")]) == 0
     assert cli.main(["settle", "--root", root, "--out", os.path.join(workdir, "s")]) == 0
     assert "ack" in capsys.readouterr().out
     assert cli.main(["compact-ledger", "--root", root, "--out", os.path.join(workdir, "c")]) == 0
@@ -25,9 +32,11 @@ def test_stream_command_once(spark, workdir):
     spark.read.parquet(os.path.join(root, "work_messages.parquet")).repartition(2).write.parquet(inbox)
     args = ["ingest-stream", "--root", root, "--messages", inbox, "--out", os.path.join(workdir, "o"),
             "--checkpoint", os.path.join(workdir, "ck"), "--once", "--files-per-trigger", "1"]
+    left = os.listdir(checkpoint_root(spark).removeprefix("file:"))
     assert cli.main(args) == 0
-    assert os.path.isdir(os.path.join(workdir, "o", "outcomes", "batch_id=0"))
-    assert os.path.isdir(os.path.join(workdir, "o", "outcomes", "batch_id=1"))
+    store = Store(spark, os.path.join(workdir, "o"))
+    assert store.batches("messages") == [0, 1] and store.epochs() == {os.path.join(workdir, "ck"): 1}
+    assert os.listdir(checkpoint_root(spark).removeprefix("file:")) == left
 
 
 def test_session_follows_the_submitted_configuration():

@@ -7,11 +7,24 @@ from quire.functions import packing as kern
 from quire.operators import packing as pk
 
 
+def assign_sequential(sizes, limit: int) -> list[int]:
+    """Plain sequential greedy packing of a whole sequence (used by tests)."""
+    out, part, open_bytes = [], 0, 0
+    for s in sizes:
+        out.append(part)
+        open_bytes += s
+        if open_bytes >= limit:
+            part += 1
+            open_bytes = 0
+    return out
+
+
+
 @pytest.mark.parametrize(
     "sizes,parts", [([6] * 6, [0, 0, 1, 1, 2, 2]), ([5, 5, 1], [0, 0, 1]), ([1, 25, 1], [0, 0, 1]), ([], [])]
 )
 def test_greedy_examples(sizes, parts):
-    assert kern.assign_sequential(sizes, 10) == parts
+    assert assign_sequential(sizes, 10) == parts
     assert kern.assign_block(np.array(sizes, dtype=np.int64), 10, 0, 0).tolist() == parts
 
 
@@ -29,7 +42,7 @@ def test_blocks_compose_to_the_sequential_scan():
             (piece,) = [p for p in kern.block_pieces(block, limit) if p[0] <= carry < p[1]]
             carry = carry + int(block.sum()) if piece[3] == -1 else int(piece[3])
             closes += int(piece[2])
-        assert got == kern.assign_sequential(sizes.tolist(), limit)
+        assert got == assign_sequential(sizes.tolist(), limit)
 
 
 def sizes_frame(spark, n, seed):
@@ -47,7 +60,7 @@ def sizes_frame(spark, n, seed):
 def test_distributed_packing_is_exact(spark, limit, block, driver_pieces):
     rows, df = sizes_frame(spark, 120, limit)
     ordered = sorted(rows, key=lambda r: (r[0].encode("utf-8"), r[1]))
-    expected = dict(zip([(r[0], r[1]) for r in ordered], kern.assign_sequential([r[2] for r in ordered], limit)))
+    expected = dict(zip([(r[0], r[1]) for r in ordered], assign_sequential([r[2] for r in ordered], limit)))
     parts = pk.assign_parts(df, limit, block_bytes=block, partitions=5, driver_pieces=driver_pieces)
     got = {(r["doc_id"], r["page_number"]): r["part_seq"] for r in parts.collect()}
     assert got == expected
@@ -62,7 +75,7 @@ def test_lanes_pack_independently(spark):
     sizes = {(r[0], r[1]): r[2] for r in rows}
     for lane, rs in by_lane.items():
         rs.sort(key=lambda r: (r["doc_id"].encode("utf-8"), r["page_number"]))
-        expected = kern.assign_sequential([sizes[(r["doc_id"], r["page_number"])] for r in rs], 900)
+        expected = assign_sequential([sizes[(r["doc_id"], r["page_number"])] for r in rs], 900)
         assert [r["part_seq"] for r in rs] == expected
         assert len({r["doc_id"] for r in rs} & {r["doc_id"] for l2, x in by_lane.items() if l2 != lane for r in x}) == 0
 

@@ -1,3 +1,4 @@
+import datetime as dt
 import glob
 import gzip
 import os
@@ -6,10 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quire import schemas
 from quire.functions import pdf
 from quire.operators import packing as pk
 from quire.operators import pages
 from quire.plans import documents, ingest
+from quire.sources.files import claim_name
+from quire.sources.objects import ObjectStore
+from quire.store import Store
 from tests.conftest import sf
 
 RUN = "2026-12-01T00:00:00Z"
@@ -65,42 +70,115 @@ def test_parts_one_file_each_and_within_limit(spark, workdir):
 
 def test_ingest_batch_rerun_adds_no_pages(spark, workdir):
     root = sf("sf0.001")
-    first = ingest.ingest_batch(spark, root, out_root=workdir, batch_id=0, limit_bytes=4096, run_ts=RUN)
-    first_rows = sorted(map(tuple, first.collect()))
-    outcomes = {r[0]: dict(zip(first.columns, r)) for r in first_rows}
-    pages = pk.read_parts(spark, os.path.join(workdir, "parts")).count()
-    assert pages == sum(r["pages"] or 0 for r in outcomes.values())
-    again = ingest.ingest_batch(spark, root, out_root=workdir, batch_id=0, limit_bytes=4096, run_ts=RUN)
-    assert sorted(map(tuple, again.collect())) == first_rows
-    assert pk.read_parts(spark, os.path.join(workdir, "parts")).count() == pages
-    # a later batch sees the first batch's done marks and skips those keys
-    later = {r["s3_key"]: r for r in ingest.ingest_batch(spark, root, out_root=workdir, batch_id=1, limit_bytes=4096, run_ts=RUN).collect()}
-    assert all(later[k]["status"] == "skipped" for k, r in outcomes.items() if r["status"] == "success")
-    assert pk.read_parts(spark, os.path.join(workdir, "parts")).count() == pages
-    registry = spark.read.parquet(os.path.join(workdir, "registry"))
-    assert registry.count() == registry.select("s3_key").distinct().count()
-    events = spark.read.parquet(os.path.join(workdir, "ledger_events")).where(F.col("batch_id") == 0)
+    store = Store(spark, workdir)
+    first = ingest.ingest_batch(spark, root, out_root=workdir, limit_bytes=4096, run_ts=RUN)
+    outcomes = {r["s3_key"]: r for r in first.collect()}
+    pages = store.pages().count()
+    assert pages == sum(r["pages"] or 0 for r in outcomes.values()) > 0
+    # a later run sees what the first one finished and skips it
+    later = {r["s3_key"]: r for r in ingest.ingest_batch(spark, root, out_root=workdir, limit_bytes=4096, run_ts=RUN).collect()}
+    assert all(later[k]["status"] == ("failed" if r["status"] == "failed" else "skipped") for k, r in outcomes.items())
+    assert store.pages().count() == pages
+    registry = store.registry()
+    assert registry.count() == store.read("part_list").count() == registry.select("s3_key").distinct().count() > 0
+    assert {r["part_key"] for r in store.pages().select("part_key").distinct().collect()} == {r["s3_key"] for r in registry.collect()}
+    events = store.read("ledger_events").where(F.col("batch_id") == 0)
     assert events.where(F.col("kind") == "done").count() == sum(r["status"] == "success" for r in outcomes.values())
 
 
-def test_rerun_after_a_crash_before_ledger_events(spark, workdir):
-    """A batch that stopped after writing its parts is completed by a rerun, without doubled pages."""
+def test_a_run_that_stopped_shows_nothing_and_is_made_good(spark, workdir, monkeypatch):
     root = sf("sf0.001")
-    objects = spark.read.parquet(f"{root}/source_objects.parquet")
-    # The first attempt got as far as writing parts, then stopped.
-    rows = documents.materialize_split(objects, os.path.join(workdir, "split", "batch_id=0"))
-    records = pages.page_records(pages.pages_of(rows), "payload_bytes")
-    documents.pack(records, workdir, batch_id=0, limit_bytes=4096)
-    before = pk.read_parts(spark, os.path.join(workdir, "parts")).count()
-    assert not os.path.exists(os.path.join(workdir, "ledger_events"))
-    out = ingest.backfill_inventory(spark, root, out_root=workdir, batch_id=0, limit_bytes=4096, run_ts=RUN)
-    after = pk.read_parts(spark, os.path.join(workdir, "parts"))
-    assert after.count() == after.select("doc_id", "page_number").distinct().count()
-    success = out.where(F.col("status") == "success").agg(F.sum("pages")).collect()[0][0]
-    assert after.count() == success
-    assert before >= after.count() > 0
-    events = spark.read.parquet(os.path.join(workdir, "ledger_events"))
-    assert events.where(F.col("kind") == "done").count() == out.where(F.col("status") == "success").count()
+    store = Store(spark, workdir)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    # Made up for the test: the first run stops once its parts are written, the second before it is committed.
+    for name in ("_write_states", "ingest_keys"):
+        with monkeypatch.context() as m:
+            m.setattr(ingest, name, stop)
+            with pytest.raises(RuntimeError):
+                ingest.backfill_inventory(spark, root, out_root=workdir, limit_bytes=4096, run_ts=RUN)
+    assert os.path.isdir(os.path.join(workdir, "parts", "batch_id=0"))
+    assert store.pages().count() == 0 and store.registry().count() == 0 and store.batches() == []
+    out = ingest.backfill_inventory(spark, root, out_root=workdir, limit_bytes=4096, run_ts=RUN)
+    assert store.batches() == [2]
+    assert store.pages().count() == out.agg(F.sum("pages")).collect()[0][0]
+
+
+def made_up_messages(spark, *bodies):
+    """Work messages made up for a test, one for each body."""
+    rows = [(f"m{i}", "q", body, 1) for i, body in enumerate(bodies)]
+    at = F.lit(RUN).cast("timestamp")
+    messages = spark.createDataFrame(rows, "message_id string, queue string, body string, receive_count int")
+    return messages.withColumn("sent_at", at).withColumn("received_at", at)
+
+
+def document(text, day):
+    from tests import pdfs
+
+    content = pdfs.simple(text) if text else b"broken"
+    return ("a.pdf", "b", bytearray(content), dt.datetime(2026, 12, day, tzinfo=dt.timezone.utc))
+
+
+def test_a_failed_refresh_keeps_the_old_pages_until_a_good_object_comes(spark, workdir):
+    out, schema = os.path.join(workdir, "out"), "s3_key string, bucket string, content binary, last_modified timestamp"
+    store = Store(spark, out)
+
+    def tables(name, row):
+        root = os.path.join(workdir, name)
+        spark.createDataFrame([row], schema).write.parquet(f"{root}/source_objects.parquet")
+        made_up_messages(spark, "a.pdf").write.parquet(f"{root}/work_messages.parquet")
+        for empty in ("ledger_snapshot", "part_registry"):
+            spark.createDataFrame([], schemas.TABLES[empty]).write.parquet(f"{root}/{empty}.parquet")
+        return root
+
+    first = ingest.ingest_batch(spark, tables("first", document(["one", "two"], 1)), out, run_ts=RUN)
+    assert [r["status"] for r in first.collect()] == ["success"]
+    refreshed = ingest.refresh_changed_documents(spark, tables("broken", document(None, 2)), out, run_ts="2026-12-03T00:00:00Z")
+    assert [r["status"] for r in refreshed.collect()] == ["failed"] and store.pages().count() == 2
+    good = tables("good", document(["new"], 4))
+    assert [r["status"] for r in ingest.ingest_batch(spark, good, out, run_ts="2026-12-05T00:00:00Z").collect()] == ["success"]
+    assert store.pages().count() == 1
+    assert ingest.refresh_changed_documents(spark, good, out).count() == 0
+    # A withdrawn document has no pages and is ingested again once it is listed again.
+    listing = spark.createDataFrame([("b", "a.pdf", None, dt.datetime(2026, 12, 4, tzinfo=dt.timezone.utc), None, None)], schemas.INVENTORY)
+    objects = spark.read.parquet(f"{good}/source_objects.parquet")
+    for rows, action, pages in ((listing.limit(0), "gone", 0), (listing, "new", 1), (listing, "kept", 1)):
+        assert [r["action"] for r in ingest.sync_listing(spark, rows, objects, None, None, out).collect()] == [action]
+        assert store.pages().count() == pages
+
+
+def test_late_batches_and_folds(spark, workdir):
+    store = Store(spark, workdir)
+    claim_name(spark, os.path.join(workdir, "batches", "000599", "000599999.begun"))
+    objects = spark.createDataFrame([document(["x"], 1)], "s3_key string, bucket string, content binary, last_modified timestamp")
+    for _ in range(2):
+        batch = store.begin()
+        ingest.ingest_keys(batch, objects, objects)
+        batch.commit("test", epochs={"stream": batch.id})
+        assert store.fold().count() == 1
+    assert store.batches() == [600_000, 600_001, 600_002, 600_003] and store.epochs() == {"stream": 600_002}
+    assert store.read("outcomes").orderBy("batch_id").select("status").collect() == [("success",), ("skipped",)]
+    # Only the last fold is read from now on.
+    assert {int(f.split("batch_id=")[1].split("/")[0]) for f in store._changes("ledger").inputFiles()} == {600_003}
+
+
+def test_objects_are_dealt_by_size(spark, workdir):
+    folder = os.path.join(workdir, "objects")
+    os.makedirs(folder)
+    sizes = {f"{i:04d}": (i * 7919) % 50_000 + (900_000 if i == 5 else 0) for i in range(2000)}
+    for name, size in sizes.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.truncate(size)
+    keys = spark.createDataFrame([(k,) for k in [*sizes, *list(sizes)[:9], "none", "a//b"]], "s3_key string")
+    dealt = pages.deal_by_size(keys, ObjectStore(folder, "b")).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r["s3_key"] for r in dealt) == sorted([*sizes, "none", "a//b"])
+    loads = {}
+    for r in dealt:
+        loads[r["task"]] = loads.get(r["task"], 0) + sizes.get(r["s3_key"], 0)
+    assert len(loads) == spark.sparkContext.defaultParallelism
+    assert max(loads.values()) < 1.2 * sum(loads.values()) / len(loads)
 
 
 def test_pdf_work_runs_on_the_scan_without_moving_bytes(spark, workdir):
@@ -137,7 +215,6 @@ def test_manifest_lines_are_raw_utf8_and_appended(spark, workdir):
 
 
 def test_ingest_from_an_object_store_reads_requested_keys(spark, workdir):
-    from quire.sources.objects import ObjectStore
     from tests import pdfs
 
     store = os.path.join(workdir, "store")
@@ -156,19 +233,20 @@ def test_ingest_from_an_object_store_reads_requested_keys(spark, workdir):
     empty_ledger = spark.createDataFrame([], "s3_key string, status string, attempts bigint, pages_processed bigint, "
                                              "total_pages bigint, last_error string, last_updated timestamp")
     empty_registry = spark.createDataFrame([], "s3_key string, status string, timestamp bigint")
-    out = os.path.join(workdir, "out")
-    outcomes = ingest.ingest_messages(spark, msgs, ObjectStore(store, "docs"), empty_ledger, empty_registry, out,
-                                      run_ts=ingest.run_time(RUN))
+    held = Store(spark, os.path.join(workdir, "out"))
+    batch = held.begin()
+    outcomes = ingest.ingest_messages(batch, msgs, ObjectStore(store, "docs"), empty_ledger, empty_registry, ingest.run_time(RUN))
+    batch.commit("test")
     got = {r["s3_key"]: (r["status"], r["pages"]) for r in outcomes.collect()}
     assert got == {"in/a.pdf": ("success", 2), "in/b c.pdf": ("success", 3), "in/bad.pdf": ("failed", None),
                    "in/zero.pdf": ("success", 0), "in/none.pdf": ("failed", None)}
-    written = pk.read_parts(spark, os.path.join(out, "parts"))
+    written = held.pages()
     assert sorted((r["doc_id"], r["page_number"], r["s3_source"]) for r in written.collect()) == [
         ("in/a.pdf", 0, "s3://docs/in/a.pdf"), ("in/a.pdf", 1, "s3://docs/in/a.pdf"),
         ("in/b c.pdf", 0, "s3://docs/in/b c.pdf"), ("in/b c.pdf", 1, "s3://docs/in/b c.pdf"),
         ("in/b c.pdf", 2, "s3://docs/in/b c.pdf"),
     ]
-    dead = spark.read.parquet(os.path.join(out, "dead_letters")).collect()
+    dead = held.read("dead_letters").collect()
     assert [(r["message_id"], r["failed_keys"]) for r in dead] == [("m2", ["in/bad.pdf"])]
 
 
@@ -196,16 +274,19 @@ def test_batch_of_only_invalid_messages(spark, workdir):
         "message_id string, queue string, body string, receive_count int",
     ).withColumn("sent_at", F.current_timestamp()).withColumn("received_at", F.current_timestamp())
     root = sf("sf0.001")
+    store = Store(spark, workdir)
+    batch = store.begin()
     outcomes = ingest.ingest_messages(
-        spark, msgs, spark.read.parquet(f"{root}/source_objects.parquet"),
+        batch, msgs, spark.read.parquet(f"{root}/source_objects.parquet"),
         spark.read.parquet(f"{root}/ledger_snapshot.parquet"), spark.read.parquet(f"{root}/part_registry.parquet"),
-        workdir, run_ts=ingest.run_time(RUN),
+        ingest.run_time(RUN),
     )
+    batch.commit("test")
     assert outcomes.count() == 0
-    dead = sorted((r["message_id"], r["reason"], r["failed_keys"]) for r in spark.read.parquet(os.path.join(workdir, "dead_letters")).collect())
+    dead = sorted((r["message_id"], r["reason"], r["failed_keys"]) for r in store.read("dead_letters").collect())
     assert dead == [("m1", "invalid_message", []), ("m2", "invalid_message", []), ("m3", "invalid_message", [])]
     assert not os.path.exists(os.path.join(workdir, "parts"))
-    assert spark.read.parquet(os.path.join(workdir, "ledger_events")).count() == 0
+    assert store.read("ledger_events").count() == 0
 
 
 def test_manifest_time_is_utc_in_any_session_zone(spark):
@@ -238,8 +319,8 @@ def test_round_trip_takes_up_only_unfinished_documents(spark, workdir):
     times = ("2027-01-01T00:00:00Z", "2027-01-02T00:00:00Z")
     last = {r["s3_key"]: r for r in ingest.ledger_round_trip(spark, root, times, workdir, 65536).collect()}
     first, second = (
-        {r["s3_key"]: r["status"] for r in spark.read.parquet(os.path.join(workdir, "outcomes", f"batch_id={i}")).collect()}
-        for i in (0, 1)
+        {r["s3_key"]: r["status"] for r in Store(spark, workdir).read("outcomes").where(F.col("batch_id") == i).collect()}
+        for i in Store(spark, workdir).batches("messages")
     )
     assert set(first.values()) == {"success", "failed", "skipped"}
     for key, status in first.items():
@@ -248,30 +329,25 @@ def test_round_trip_takes_up_only_unfinished_documents(spark, workdir):
 
 
 def test_a_failed_document_succeeds_on_its_retry(spark, workdir):
-    from quire import schemas
-    from quire.sources.objects import ObjectStore
     from tests import pdfs
 
     store, root, out = (os.path.join(workdir, name) for name in ("store", "tables", "out"))
     os.makedirs(store)
     # made-up messages for the test: one document arrives late, one never
-    rows = [("late", "q", "late.pdf", 1), ("never", "q", "never.pdf", 1)]
-    messages = spark.createDataFrame(rows, "message_id string, queue string, body string, receive_count int")
-    at = F.lit(RUN).cast("timestamp")
-    messages.withColumn("sent_at", at).withColumn("received_at", at).write.parquet(f"{root}/work_messages.parquet")
+    made_up_messages(spark, "late.pdf", "never.pdf").write.parquet(f"{root}/work_messages.parquet")
     for name in ("worker_reports", "ledger_snapshot", "part_registry"):
         spark.createDataFrame([], schemas.TABLES[name]).write.parquet(f"{root}/{name}.parquet")
 
-    def again(batch_id, time):
-        settled = ingest.ingest_retries(spark, root, f"2026-12-01T00:{time}Z", out, batch_id, store=ObjectStore(store, "docs"))
+    def again(time):
+        settled = ingest.ingest_retries(spark, root, f"2026-12-01T00:{time}Z", out, store=ObjectStore(store, "docs"))
         return sorted((r["message_id"], r["receive_count"], r["verdict"]) for r in settled.collect())
 
-    ingest.ingest_batch(spark, root, out, 0, run_ts=RUN, store=ObjectStore(store, "docs"))
+    ingest.ingest_batch(spark, root, out, run_ts=RUN, store=ObjectStore(store, "docs"))
     with open(os.path.join(store, "late.pdf"), "wb") as f:
         f.write(pdfs.simple(["one", "two"]))
-    assert again(1, "00:10") == []
-    assert again(2, "01:00") == [("late", 2, "ack"), ("never", 2, "retry")]
-    assert again(3, "02:00") == [("never", 3, "dead")]
-    assert again(4, "03:00") == []
-    assert pk.read_parts(spark, os.path.join(out, "parts")).count() == 2
-    assert [r["body"] for r in spark.read.parquet(os.path.join(out, "dead_letters")).collect()] == ["never.pdf"]
+    assert again("00:10") == []
+    assert again("01:00") == [("m0", 2, "ack"), ("m1", 2, "retry")]
+    assert again("02:00") == [("m1", 3, "dead")]
+    assert again("03:00") == []
+    assert Store(spark, out).pages().count() == 2
+    assert [r["body"] for r in Store(spark, out).read("dead_letters").collect()] == ["never.pdf"]

@@ -41,6 +41,7 @@ def test_verdicts(spark):
         (routing.settle_messages, routing.SETTLE_MESSAGES_SQL),
         (routing.dead_letters, routing.DEAD_LETTERS_SQL),
         (routing.redrive_messages, routing.REDRIVE_MESSAGES_SQL),
+        (routing.queue_backlog, routing.QUEUE_BACKLOG_SQL),
         (routing.settle_deliveries, routing.SETTLE_DELIVERIES_SQL),
         (routing.delivery_history, routing.DELIVERY_HISTORY_SQL),
         (registry.flag_enqueued, registry.FLAG_ENQUEUED_SQL),

@@ -10,6 +10,7 @@ from quire.functions import pdf
 from quire.operators import enqueue
 from quire.operators import messages as msg
 from quire.plans import documents, ingest, intake, ledger
+from quire.store import Store
 from tests.conftest import sf
 from tests.helpers import assert_same
 from tests.test_consistency import page_count, table
@@ -66,7 +67,7 @@ def test_page_texts(spark, workdir, name):
 
 
 def test_changed_documents_are_refreshed_once(spark, workdir):
-    root, out, tables = sf("sf0.01"), f"{workdir}/out", f"{workdir}/tables"
+    root = sf("sf0.01")
     done = {r["s3_key"]: r for r in table(root, "ledger_snapshot") if r["status"] == "done"}
     want = {}
     for r in table(root, "source_objects"):
@@ -77,20 +78,20 @@ def test_changed_documents_are_refreshed_once(spark, workdir):
     assert want
     # The documents' first version: every page of them is in an earlier batch.
     objects, snapshot = sources.read_source_objects(spark, root), sources.read_ledger_snapshot(spark, root)
-    registry = sources.read_part_registry(spark, root)
-    ingest.ingest_keys(spark, objects.select("s3_key"), objects, snapshot, registry, out, 0, 262144, again=True)
-    got = ingest.refresh_changed_documents(spark, root, out, 1, 262144).collect()
+    store = Store(spark, workdir)
+    batch = store.begin()
+    ingest.ingest_keys(batch, objects, objects, limit_bytes=262144)
+    batch.commit("first")
+    batch = store.begin()
+    batch.write("ledger", snapshot)
+    batch.commit("ledger")
+    got = ingest.refresh_changed_documents(spark, root, workdir, 262144).collect()
     assert {r["s3_key"]: (r["status"], r["old_pages"], r["pages"]) for r in got} == want
     assert all((r["error"] is not None) == (r["status"] == "failed") for r in got)
-    pages = ingest.current_pages(spark, out)
+    pages = store.pages()
     found = collections.Counter(r["doc_id"] for r in pages.select("doc_id").collect())
     assert {k: found[k] for k in want} == {k: v[2] or 0 for k, v in want.items()}
     assert pages.select("doc_id", "page_number").distinct().count() == pages.count()
-
-    spark.read.parquet(f"{out}/ledger_snapshot/batch_id=1").write.parquet(f"{tables}/ledger_snapshot.parquet")
-    for name in ("source_objects", "part_registry"):
-        sources.tables.read_table(spark, root, name).write.parquet(f"{tables}/{name}.parquet")
-    states = {r["s3_key"]: r for r in sources.read_ledger_snapshot(spark, tables).collect()}
-    assert len(states) == snapshot.count()
+    states = {r["s3_key"]: r for r in store.ledger().collect()}
     assert all(states[k]["status"] == ("done" if v[0] == "success" else "failed") for k, v in want.items())
-    assert ingest.refresh_changed_documents(spark, tables, out, 2, 262144).count() == 0
+    assert ingest.refresh_changed_documents(spark, root, workdir, 262144).count() == 0

@@ -10,7 +10,10 @@ the carry is known.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 import numpy as np
+import pyarrow as pa
 
 
 def fresh_chains(sizes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,3 +96,30 @@ def assign_block(sizes: np.ndarray, limit: int, carry_in: int, closes_before: in
         j = int(nxt[j])
     rows = np.arange(m)
     return closes_before + np.searchsorted(np.asarray(boundaries, dtype=np.int64), rows, side="right")
+
+
+class PartBorders:
+    """Finds the part of a page by the first page of each part: rows (lane, part_seq, doc_id, page_number) in order."""
+
+    def __init__(self, table: pa.Table):
+        self.table = table
+        self._lanes = table.column("lane").to_numpy()
+        self._pages = table.column("page_number").to_numpy()
+        self._docs = table.column("doc_id").combine_chunks() if table.num_rows else None
+        self._held: tuple = (None, None, 0, -1, 0)
+
+    def find(self, lane: int, doc: str, page: int) -> int:
+        """The row of the part that holds a page. Pages that follow each other in a document mostly share it."""
+        held_lane, held_doc, first, last, row = self._held
+        if lane == held_lane and doc == held_doc and first <= page <= last:
+            return row
+        low, high = np.searchsorted(self._lanes, [lane, lane + 1])
+        row = bisect_right(range(high), (doc, page), int(low), key=self._key) - 1
+        following = self._key(row + 1) if row + 1 < high else None
+        # Up to the next part's first page, if that lies in the same document.
+        last = following[1] - 1 if following and following[0] == doc else np.inf
+        self._held = (lane, doc, page, last, row)
+        return row
+
+    def _key(self, row: int) -> tuple[str, int]:
+        return self._docs[row].as_py(), int(self._pages[row])

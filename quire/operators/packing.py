@@ -29,6 +29,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -355,51 +356,39 @@ MAX_SHIPPED_BYTES = 256 << 20
 
 
 def attach_parts(records: DataFrame, assigned: DataFrame, lanes: int = 1) -> tuple[DataFrame, int]:
-    """Page records with lane and part_seq from an assignment.
+    """Page records with lane, part_seq and part_no from an assignment; part_no numbers all parts from 0.
 
     A part is a contiguous run of (doc_id, page_number) within its lane, so
     its first key identifies it. When the parts are few enough (one row each,
-    size-checked) their first keys are shipped to the tasks and each record
-    finds its part by binary search where it is read, so the payload is
-    shuffled only once, by the writer. Otherwise the assignment is joined.
+    size-checked) their first keys are shipped to the tasks as Arrow arrays and
+    each record finds its part by binary search where it is read, so the payload
+    is shuffled only once, by the writer. Otherwise the assignment is joined.
     Returns the labelled records and the number of parts.
     """
     ship_package(records.sparkSession)
-    firsts = assigned.groupBy("lane", "part_seq").agg(F.min(F.struct("doc_id", "page_number")).alias("first"))
-    flat = firsts.select("lane", "part_seq", F.col("first.doc_id").alias("doc_id"))
-    if not broadcastable(flat, MAX_SHIPPED_PARTS, MAX_SHIPPED_BYTES):
-        return records.join(assigned.drop("est_bytes"), ["doc_id", "page_number"]), part_count(assigned)
-    table: dict[int, tuple[list, list]] = {}
-    collected = firsts.collect()
-    for r in sorted(collected, key=lambda r: (r["lane"], r["part_seq"])):
-        keys, seqs = table.setdefault(r["lane"], ([], []))
-        keys.append((r["first"]["doc_id"], r["first"]["page_number"]))
-        seqs.append(r["part_seq"])
-    shipped = records.sparkSession.sparkContext.broadcast(table)
-    out_schema = StructType(list(records.schema.fields)).add("lane", IntegerType()).add("part_seq", LongType())
+    first = F.min(F.struct("doc_id", "page_number"))
+    firsts = assigned.groupBy("lane", "part_seq").agg(first.alias("first")).select("lane", "part_seq", "first.*")
+    if not broadcastable(firsts, MAX_SHIPPED_PARTS, MAX_SHIPPED_BYTES):
+        # Numbers may leave gaps here; they only deal parts to tasks.
+        number = F.col("part_seq") * lanes + F.col("lane")
+        return records.join(assigned.drop("est_bytes").withColumn("part_no", number), ["doc_id", "page_number"]), part_count(assigned)
+    borders = firsts.orderBy("lane", "part_seq").toArrow().combine_chunks()
+    shipped = records.sparkSession.sparkContext.broadcast(borders)
+    out_schema = StructType(list(records.schema.fields)).add("lane", IntegerType()).add("part_seq", LongType()).add("part_no", LongType())
     names = list(records.columns)
 
     def label(batches):
-        import bisect
-
-        import pyarrow as pa
-
-        parts = shipped.value
+        parts = kern.PartBorders(shipped.value)
         for batch in batches:
             # Only the key columns are read in Python; the payload column is passed on as it is.
-            docs = batch.column("doc_id").to_pylist()
-            nums = batch.column("page_number").to_pylist()
-            lanes_col = batch.column("_lane").to_pylist()
-            seqs = []
-            for doc, page, lane in zip(docs, nums, lanes_col):
-                keys, seq_of = parts[lane]
-                seqs.append(seq_of[bisect.bisect_right(keys, (doc, page)) - 1])
+            keys = (batch.column(n).to_pylist() for n in ("_lane", "doc_id", "page_number"))
+            found = pa.array([parts.find(*key) for key in zip(*keys)], pa.int64())
             cols = [batch.column(n) for n in names]
-            cols += [pa.array(lanes_col, pa.int32()), pa.array(seqs, pa.int64())]
-            yield pa.RecordBatch.from_arrays(cols, names=[*names, "lane", "part_seq"])
+            cols += [parts.table.column(n).take(found).combine_chunks() for n in ("lane", "part_seq")]
+            yield pa.RecordBatch.from_arrays([*cols, found], names=[*names, "lane", "part_seq", "part_no"])
 
     with_lane = records.withColumn("_lane", lane_of(F.col("doc_id"), lanes))
-    return with_lane.mapInArrow(label, out_schema), len(collected)
+    return with_lane.mapInArrow(label, out_schema), borders.num_rows
 
 
 def part_count(assigned: DataFrame) -> int:
@@ -411,18 +400,19 @@ def part_count(assigned: DataFrame) -> int:
 def write_parts(parts: DataFrame, out_dir: str, batch_id: int = 0, num_parts: int | None = None) -> str:
     """Write each (lane, part_seq) as one Snappy Parquet file of the four page columns.
 
-    ``parts`` holds page records plus lane and part_seq. Files land under
+    ``parts`` holds page records plus lane, part_seq and part_no. Files land under
     ``{out_dir}/batch_id={batch_id}/lane=L/part_seq=S/``, so names are fixed
     by batch, lane and sequence; rewriting a batch replaces only that batch's
-    folder. Empty input writes no part. ``num_parts`` (see ``part_count``)
-    sizes the shuffle so each write task holds about one part. Returns the
-    batch folder.
+    folder. Empty input writes no part. With ``num_parts`` given, part_no deals
+    the parts to as many write tasks, one each. Returns the batch folder.
     """
     path = join_path(out_dir, f"batch_id={batch_id}")
-    rows = parts.select("doc_id", "page_number", "s3_source", "page_bytes", "lane", "part_seq")
-    # About one part per write task: every row of a part lands in one task.
-    tasks = min(max(num_parts or 0, 1), MAX_WRITE_TASKS) if num_parts else None
-    shuffled = rows.repartition(tasks, "lane", "part_seq") if tasks else rows.repartition("lane", "part_seq")
+    rows = parts.select("doc_id", "page_number", "s3_source", "page_bytes", "lane", "part_seq", *["part_no"] * bool(num_parts))
+    if num_parts:
+        tasks = min(num_parts, MAX_WRITE_TASKS)
+        shuffled = rows.repartitionById(tasks, F.pmod("part_no", F.lit(tasks)).cast("int")).drop("part_no")
+    else:
+        shuffled = rows.drop("part_no").repartition("lane", "part_seq")
     (
         shuffled
         .sortWithinPartitions("lane", "part_seq", "doc_id", "page_number")

@@ -92,7 +92,7 @@ def merge_small_parts(spark: SparkSession, out_root: str, limit_bytes: int = pk.
         moved = materialize(joined.join(groups.select("into"), "into", "left_semi").select("s3_key", "into"), "moved")
         merged = groups.select(batch.part_key(F.lit(0), F.col("into")).alias("s3_key"), "first_key", "merged", "rows", "est_bytes")
         if not groups.isEmpty():
-            rows = _rows_of(store, moved).select("doc_id", "page_number", "s3_source", "page_bytes", F.lit(0).alias("lane"), F.col("into").alias("part_seq"))
+            rows = _rows_of(store, moved).select("doc_id", "page_number", "s3_source", "page_bytes", F.lit(0).alias("lane"), F.col("into").alias("part_seq"), F.col("into").alias("part_no"))
             pk.write_parts(rows, f"{store.root}/parts", batch.id, groups.count())
             batch.tables.append("parts")
             batch.write("part_list", merged)

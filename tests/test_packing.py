@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quire.functions import packing as kern
@@ -8,7 +9,7 @@ from quire.operators import packing as pk
 
 
 def assign_sequential(sizes, limit: int) -> list[int]:
-    """Plain sequential greedy packing of a whole sequence (used by tests)."""
+    """Plain sequential greedy packing of a whole sequence."""
     out, part, open_bytes = [], 0, 0
     for s in sizes:
         out.append(part)
@@ -19,7 +20,6 @@ def assign_sequential(sizes, limit: int) -> list[int]:
     return out
 
 
-
 @pytest.mark.parametrize(
     "sizes,parts", [([6] * 6, [0, 0, 1, 1, 2, 2]), ([5, 5, 1], [0, 0, 1]), ([1, 25, 1], [0, 0, 1]), ([], [])]
 )
@@ -116,3 +116,13 @@ def test_lost_and_doubled_pages_are_named(spark):
     assert {r[0]: tuple(r)[1:] for r in pk.page_faults(rows, ledger).collect()} == {
         "lost": (4, [1, 3], [], []), "twice": (2, [], [0, 1], []), "more": (None, [], [], [0, 7]), "gone": (2, [0, 1], [], []),
     }
+
+
+def test_part_borders_in_little_memory():
+    rng = random.Random(3)
+    pages = sorted({(lane, "é" * rng.randint(0, 2) + str(rng.randint(0, 40)), rng.randint(0, 30)) for lane in range(3) for _ in range(600)})
+    starts = sorted({0, *(i for i in range(1, len(pages)) if pages[i][0] != pages[i - 1][0]), *rng.sample(range(len(pages)), 200)})
+    lanes, docs, numbers = zip(*(pages[i] for i in starts))
+    borders = kern.PartBorders(pa.table({"lane": pa.array(lanes, pa.int32()), "part_seq": starts, "doc_id": docs, "page_number": numbers}))
+    for order in (range(len(pages)), rng.sample(range(len(pages)), len(pages))):
+        assert all(borders.find(*pages[i]) == sum(s <= i for s in starts) - 1 for i in order)

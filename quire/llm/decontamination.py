@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -180,27 +181,51 @@ class ShortItems:
                     yield int(of[i]), k, a, a + n
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
+def _scores(above: np.ndarray, words: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    """Rows of the alignment's score table for some words of the item, below the row ``above``, which comes first."""
+    steps = np.arange(len(passage) + 1, dtype=np.int32)
+    score = np.empty((len(words) + 1, len(passage) + 1), np.int32)
+    score[0] = above
+    for i, word in enumerate(words, 1):
+        row = np.maximum(score[i - 1] - 1, 0)
+        row[1:] = np.maximum(row[1:], score[i - 1, :-1] + np.where(passage == word, 1, -1))
+        score[i] = np.maximum.accumulate(row + steps) - steps
+    return score
+
+
+def align(item: np.ndarray, passage: np.ndarray, rows: int = 256) -> tuple[float, int, int]:
     """Smith-Waterman: the best local alignment's similarity and its word range in the passage.
 
     A match earns 1; a change, a missing or an added word costs 1. Similarity is
     the matches' share of the alignment or of the item, whichever is longer.
+    Only ``rows`` rows of the score table are held at a time, or the root of
+    their number if that is more, and the first row of each such stretch; the
+    way back computes the stretches that it crosses again.
     """
-    steps = np.arange(len(passage) + 1, dtype=np.int32)
-    score = np.zeros((len(item) + 1, len(passage) + 1), np.int32)
-    for i, word in enumerate(item, 1):
-        row = np.maximum(score[i - 1] - 1, 0)
-        row[1:] = np.maximum(row[1:], score[i - 1, :-1] + np.where(passage == word, 1, -1))
-        score[i] = np.maximum.accumulate(row + steps) - steps
-    i, j = (int(x) for x in np.unravel_index(score.argmax(), score.shape))
+    rows = max(rows, isqrt(len(item)))
+    borders = [np.zeros(len(passage) + 1, np.int32)]
+    best, i, j, top = 0, 0, 0, 0
+    for a in range(0, len(item), rows):
+        score = _scores(borders[-1], item[a : a + rows], passage)
+        borders.append(score[-1].copy())
+        k = int(score.argmax())
+        if score.flat[k] > best:
+            best, i, j = int(score.flat[k]), a + k // score.shape[1], k % score.shape[1]
+        top = a
     end, matches, columns = j, 0, 0
-    while score[i, j] > 0:
+    while i > 0:
+        if not top < i <= top + rows:
+            top = (i - 1) // rows * rows
+            score = _scores(borders[top // rows], item[top : top + rows], passage)
+        k = i - top
+        if score[k, j] == 0:
+            break
         columns += 1
         same = item[i - 1] == passage[j - 1]
-        if score[i, j] == score[i - 1, j - 1] + (1 if same else -1):
+        if score[k, j] == score[k - 1, j - 1] + (1 if same else -1):
             matches += same
             i, j = i - 1, j - 1
-        elif score[i, j] == score[i - 1, j] - 1:
+        elif score[k, j] == score[k - 1, j] - 1:
             i -= 1
         else:
             j -= 1

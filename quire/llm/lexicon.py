@@ -16,6 +16,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +34,8 @@ from quire.session import run_folder
 LEXICON_WORDS = 65_536
 # Other words that a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+# Letters from which a word's merges are kept in a heap.
+LONG_WORD = 200
 # The rank of two neighbours that never merge.
 NEVER = 1 << 30
 
@@ -53,6 +56,8 @@ class WordMerger:
     def encode(self, word: str) -> list[int]:
         parts = [self.letter[b] for b in word.encode()]
         parts[-1] += self.suffix
+        if len(parts) > LONG_WORD:
+            return self._encode_long(parts)
         rank = self.rank.get
         ranks = [rank(pair, NEVER) for pair in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) != NEVER:
@@ -65,6 +70,27 @@ class WordMerger:
                 ranks[i] = rank((parts[i], parts[i + 1]), NEVER)
         return [self.vocab[p] for p in parts if p in self.vocab]
 
+    def _encode_long(self, parts: list[str | None]) -> list[int]:
+        """The same merges in the same order, by a heap of pairs and linked neighbours: n log n steps for n letters."""
+        n = len(parts)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        pairs = [(r, i) for i, pair in enumerate(zip(parts, parts[1:])) if (r := self.rank.get(pair)) is not None]
+        heapify(pairs)
+        while pairs:
+            least, i = heappop(pairs)
+            j = after[i]
+            # The pair may have changed since it was noted.
+            if parts[i] is None or j == n or self.rank.get((parts[i], parts[j])) != least:
+                continue
+            parts[i], parts[j] = parts[i] + parts[j], None
+            after[i] = after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < n and (r := self.rank.get((parts[a], parts[b]))) is not None:
+                    heappush(pairs, (r, a))
+        return [self.vocab[p] for p in parts if p is not None and p in self.vocab]
+
 
 def normal(text: str) -> str:
     """Composed characters in lower case, each character by itself (so a final sigma is an ordinary one)."""

@@ -1,10 +1,12 @@
 import os
 import random
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from quire.llm import sharding
-from quire.llm.decontamination import find_leaks
+from quire.llm.decontamination import align, find_leaks
 from quire.llm.revisits import canonical_url, resolve_revisits
 from quire.llm.sharding import shuffle_into_shards
 
@@ -129,3 +131,43 @@ def test_pipeline_keeps_clean_documents(spark):
     assert corpus_pipeline.known_language(spark, odd, "").where("doc_id >= 1000000").count() == 0
     tokens = corpus_pipeline.run(spark, sf("sf0.001"))
     assert 0.5 * docs.count() < tokens.count() < docs.count()
+
+
+def whole_table(item, passage):
+    """Smith-Waterman cell by cell; ties go to a pair of words, then to a missing word."""
+    score = [[0] * (len(passage) + 1) for _ in range(len(item) + 1)]
+    best = (0, 0, 0)
+    for i, a in enumerate(item, 1):
+        for j, b in enumerate(passage, 1):
+            score[i][j] = max(0, score[i - 1][j - 1] + (1 if a == b else -1), score[i - 1][j] - 1, score[i][j - 1] - 1)
+            best = max(best, (score[i][j], -i, -j))
+    i, j = -best[1], -best[2]
+    end, matches, columns = j, 0, 0
+    while score[i][j]:
+        columns += 1
+        same = item[i - 1] == passage[j - 1]
+        if score[i][j] == score[i - 1][j - 1] + (1 if same else -1):
+            i, j, matches = i - 1, j - 1, matches + same
+        elif score[i][j] == score[i - 1][j] - 1:
+            i -= 1
+        else:
+            j -= 1
+    return matches / max(columns, len(item), 1), j, end
+
+
+def test_alignment_equals_the_whole_table():
+    draw = np.random.default_rng(4)
+    for _ in range(150):
+        item, passage = draw.integers(0, 4, draw.integers(1, 40)), draw.integers(0, 4, draw.integers(1, 50))
+        assert align(item, passage) == align(item, passage, 3) == whole_table(item.tolist(), passage.tolist())
+
+
+def test_long_items_are_aligned_in_little_memory():
+    # Made up for the test: an item of 30,000 words, copied with an edit every hundred words.
+    item = np.arange(30_000)
+    passage = np.concatenate([np.full(500, -1), np.where(item % 100 == 50, -2, item), np.full(500, -1)])
+    tracemalloc.start()
+    similarity, begin, end = align(item, passage)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (round(similarity, 4), begin, end) == (0.99, 500, 30_500) and peak < 100 << 20

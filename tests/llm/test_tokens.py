@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from quire.llm import lexicon
 from quire.llm.lexicon import compile_lexicon, encode_texts, look_up
 from quire.llm.text import char_classes
 from quire.llm.token_counts import PrefixCounter, count_tokens
@@ -75,3 +76,17 @@ def test_lexicon_holds_exactly_its_words(words):
     assert (place[len(words) :] == -1).all()
     if len(words) > 2:
         assert len(lexicon["final"]) < len({w[:i] for w in words for i in range(len(w) + 1)})
+
+
+def test_long_words_merge_like_short_ones(monkeypatch):
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        merger = lexicon.WordMerger(f.read())
+    draw = random.Random(8)
+    words = ["".join(draw.choice(letters) for _ in range(n)) for letters in ("ab", "acgt", "theinrüé") for n in (1, 2, 3, 9, 40, 190) for _ in range(9)]
+    wanted = [merger.encode(w) for w in words]
+    # Made up for the test: a protein of a million letters.
+    protein = "".join(draw.choices("acdefghiklmnpqrstvwy", k=1_000_000))
+    assert "".join(merger.names[i] for i in merger.encode(protein)).removesuffix(merger.suffix) == protein
+    monkeypatch.setattr(lexicon, "LONG_WORD", 0)
+    assert [merger.encode(w) for w in words] == wanted

@@ -153,8 +153,9 @@ class Store:
     def committed(self, batch_id: Column) -> Column:
         """Whether a number is that of a committed batch."""
         done = self._finished()
-        gaps = sorted(set(range(done[-1])) - set(done)) if done else []
-        return (batch_id <= (done[-1] if done else -1)) & ~batch_id.isin(gaps)
+        folder = join_path(self.root, "batches")
+        begun = {int(n.split(".")[0]) for g in files.names_in(self.spark, folder) for n in files.names_in(self.spark, join_path(folder, g))}
+        return (batch_id <= (done[-1] if done else -1)) & ~batch_id.isin(sorted(begun - set(done)))
 
     def read(self, table: str) -> DataFrame:
         """Rows that all committed batches wrote to a table, with their batch_id."""

@@ -188,6 +188,77 @@ def fold_ledger(events: DataFrame) -> DataFrame:
     )
 
 
+# Length of a stretch of a key's time, of which a stream keeps the events together.
+STRETCH_SECONDS = 60
+
+
+def fold_stretches(events: DataFrame) -> DataFrame:
+    """One row per key and stretch of time in which it has events: what these did, up to their first done.
+
+    Made for streams: the state of a stretch is its set of events, so a late
+    event touches one stretch only, and a key with many events is spread over
+    as many tasks as it has stretches.
+    """
+    event = F.struct(F.unix_micros("ts").alias("ts"), "seq", "kind", "n", _truncate(F.col("error")).alias("error"))
+    stretch = F.floor(F.unix_seconds("ts") / STRETCH_SECONDS).alias("stretch")
+    kept = events.groupBy("s3_key", stretch).agg(F.collect_set(event).alias("events"))
+    ordered = kept.select("s3_key", "stretch", F.array_sort("events").alias("events"))
+    done_at = F.array_position(F.transform("events", lambda e: e["kind"]), "done")
+    cut = ordered.withColumn("done_at", F.coalesce(done_at, F.lit(0)).cast("int"))
+    applied = F.when(F.col("done_at") > 0, F.slice("events", 1, F.col("done_at"))).otherwise(F.col("events"))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("events", lambda e: e["kind"].isin(*kinds))
+
+    def last(kind_events: str, field: str) -> Column:
+        return F.try_element_at(kind_events, F.lit(-1))[field]
+
+    parts = cut.select(
+        "s3_key", "stretch", (F.col("done_at") > 0).alias("done"), applied.alias("events")
+    ).select(
+        "s3_key", "stretch", "done", of("page").alias("pages"), of("fail").alias("fails"),
+        of("start", "fail", "done").alias("changes"), of(*KINDS).alias("known"),
+    )
+    return parts.select(
+        "s3_key",
+        "stretch",
+        "done",
+        last("changes", "kind").alias("kind"),
+        F.size("fails").cast("bigint").alias("fails"),
+        last("fails", "error").alias("error"),
+        F.aggregate("pages", F.lit(0).cast("bigint"), lambda total, e: total + F.coalesce(e["n"], F.lit(0))).alias("pages"),
+        F.size("pages").cast("bigint").alias("page_events"),
+        F.when(F.col("done"), last("changes", "n")).alias("total"),
+        F.timestamp_micros(last("known", "ts")).alias("ts"),
+    )
+
+
+STRETCHES = (
+    "s3_key string, stretch bigint, done boolean, kind string, fails bigint, error string, pages bigint, "
+    "page_events bigint, total bigint, ts timestamp"
+)
+
+
+def join_stretches(stretches: DataFrame) -> DataFrame:
+    """The ledger that the stretches of all keys give, equal to ``fold_ledger`` of their events, and each key's page events."""
+    cuts = stretches.groupBy("s3_key").agg(F.min(F.when(F.col("done"), F.col("stretch"))).alias("cut"), F.max("stretch").alias("last"))
+    slices = F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice")
+    # As in applied_events: only keys with something to leave out, by key and slice.
+    cuts = cuts.where("last > cut").select("s3_key", "cut", slices)
+    sliced = stretches.withColumn("slice", F.pmod("stretch", F.lit(SLICES)).cast("int"))
+    applied = sliced.join(cuts, ["s3_key", "slice"], "left").where("cut is null or stretch <= cut")
+    agg = applied.groupBy("s3_key").agg(
+        F.max_by("kind", F.when(F.col("kind").isNotNull(), F.col("stretch"))).alias("e_status_kind"),
+        F.sum("fails").alias("attempts"),
+        F.sum("pages").alias("pages_processed"),
+        F.max_by("total", F.when(F.col("done"), F.col("stretch"))).alias("total_pages"),
+        F.max_by("error", F.when(F.col("fails") > 0, F.col("stretch"))).alias("last_error"),
+        F.max("ts").alias("last_updated"),
+        F.sum("page_events").alias("page_events"),
+    )
+    return agg.withColumn("status", _status_of_kind()).select(*LEDGER_COLUMNS, "page_events")
+
+
 def compact_ledger(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """Fold new events onto the last snapshot: the next snapshot, done terminal."""
     done_keys = snapshot.where(F.col("status") == "done").select("s3_key")

@@ -15,10 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from quire import schemas
-from quire.functions import ledger_fold
 from quire.functions import messages as mf
 from quire.operators import ledger as led
 from quire.operators import messages as msg
@@ -27,7 +25,7 @@ from quire.operators import routing as rt
 from quire.operators.joins import broadcastable, materialize, restrict
 from quire.plans import ingest
 from quire.sources.objects import ObjectStore
-from quire.session import join_path, ship_package, temporary_tables
+from quire.session import join_path, temporary_tables
 from quire.sources.files import make_folder
 from quire.store import STORED, Store
 from quire.streaming import sinks
@@ -158,79 +156,38 @@ def _keep_state_on_disk(spark: SparkSession) -> None:
         spark.conf.set(name, _DISK_STATE)
 
 
-def _event_columns(pdf: pd.DataFrame) -> tuple:
-    return (
-        pdf["ts_us"].tolist(),
-        pdf["seq"].tolist(),
-        pdf["kind"].tolist(),
-        [None if pd.isna(v) else int(v) for v in pdf["n"]],
-        [None if (v is None or (isinstance(v, float) and pd.isna(v))) else v for v in pdf["error"]],
-    )
-
-
-def _keyed_events(events: DataFrame) -> DataFrame:
-    """Events as kept in keyed state: time in microseconds, error cut to what the ledger keeps."""
-    return events.select(
-        "s3_key",
-        F.unix_micros("ts").alias("ts_us"),
-        "seq",
-        "kind",
-        "n",
-        F.substring("error", 1, ledger_fold.ERROR_CHARS).alias("error"),
-    )
-
-
-def _advance(key, pdfs, state):
-    """Merge a micro-batch's events into the key's state; returns the folded row."""
-    events = tuple(list(c) for c in state.get) if state.exists else ledger_fold.EMPTY
-    new = ledger_fold.EMPTY
-    for pdf in pdfs:
-        new = tuple(a + b for a, b in zip(new, _event_columns(pdf)))
-    events = ledger_fold.merge_events(events, new)
-    state.update(events)
-    return {"s3_key": key[0], **ledger_fold.fold(events)}
-
-
-def _fold_stream(events: DataFrame, columns: str, out_dir: str, checkpoint: str, trigger: dict | None):
-    """Start the keyed fold of an event stream; each changed key's row has the given columns."""
-    ship_package(events.sparkSession)
+def _fold_stream(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None):
+    """Start the fold of an event stream; each micro-batch writes the stretches of time that it changed."""
     _keep_state_on_disk(events.sparkSession)
-    names = StructType.fromDDL(columns).names
-
-    def fold_state(key, pdfs, state):
-        row = _advance(key, pdfs, state)
-        row["last_updated"] = None if row["last_updated"] is None else pd.Timestamp(row["last_updated"], unit="us", tz="UTC")
-        yield pd.DataFrame({c: pd.Series([row[c]], dtype=object) for c in names})
-
-    folded = _keyed_events(events).groupBy("s3_key").applyInPandasWithState(
-        fold_state, columns, ledger_fold.STATE_DDL, "update", GroupStateTimeout.NoTimeout
-    )
-    return _start(folded, checkpoint, lambda df, epoch: sinks.write_epoch(df, out_dir, epoch), trigger, "update")
+    return _start(led.fold_stretches(events), checkpoint, lambda df, epoch: sinks.write_epoch(df, out_dir, epoch), trigger, "update")
 
 
-_PROGRESS = "s3_key string, pages_processed bigint, page_events bigint"
+def _folded(spark: SparkSession, out_dir: str) -> DataFrame:
+    return led.join_stretches(sinks.latest(sinks.read_log(spark, out_dir, led.STRETCHES), ["s3_key", "stretch"]))
 
 
 def stream_ledger(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Live ledger from the event stream, in keyed state that never expires.
 
     A late event lands in its (ts, seq) place, however late it is, and a late
-    done cuts what follows it.
+    done cuts what follows it. State is kept per key and minute, so an update
+    costs the same however long a key's history is.
     """
-    return _fold_stream(events, schemas.ddl(schemas.LEDGER), out_dir, checkpoint, trigger)
+    return _fold_stream(events, out_dir, checkpoint, trigger)
 
 
 def stream_ledger_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.latest(sinks.read_log(spark, out_dir, schemas.ddl(schemas.LEDGER)), ["s3_key"])
+    return _folded(spark, out_dir).drop("page_events")
 
 
 def stream_page_progress(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Live pages processed per document, counting up to the first done in (ts, seq) order; 0 before the first page."""
-    return _fold_stream(events, _PROGRESS, out_dir, checkpoint, trigger)
+    # Errors would only fill the state.
+    return _fold_stream(events.withColumn("error", F.lit(None).cast("string")), out_dir, checkpoint, trigger)
 
 
 def stream_page_progress_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.latest(sinks.read_log(spark, out_dir, _PROGRESS), ["s3_key"])
+    return _folded(spark, out_dir).select("s3_key", "pages_processed", "page_events")
 
 
 # -- messages --------------------------------------------------------------

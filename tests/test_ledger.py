@@ -1,3 +1,6 @@
+import random
+from datetime import datetime, timedelta, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +141,20 @@ def test_no_task_gets_all_events_of_a_key(spark):
             spark.conf.set(k, v)
     assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 302
     assert (row["status"], row["pages_processed"], row["total_pages"]) == ("done", 300, 300)
+
+
+def test_stretches_join_to_the_folded_ledger(spark):
+    # Random events, some within one minute, with repeated rows, null counts and errors, unknown kinds and early dones.
+    rng = random.Random(5)
+    rows = []
+    for seq in range(3000):
+        kind = rng.choices(["start", "page", "fail", "done", "other"], [3, 9, 3, 0.4, 1])[0]
+        key = "hot" if seq % 3 == 0 else f"k{rng.randrange(150)}"
+        if key == "hot" and kind == "done" and seq < 2500:
+            kind = "page"
+        ts = datetime(2026, 9, 1, tzinfo=timezone.utc) + timedelta(seconds=rng.randrange(40 * 60) // 7 * 7)
+        rows.append((key, kind, rng.choice([None, 1, 2, 7]), rng.choice([None, "e" * 1500, f"boom {seq}"]), ts, seq))
+    rows += rng.sample(rows, 300)
+    events = spark.createDataFrame(rows, EVENTS)
+    joined = led.join_stretches(led.fold_stretches(events))
+    assert {r.s3_key: tuple(r)[:-1] for r in joined.collect()} == {r.s3_key: tuple(r) for r in led.fold_ledger(events).collect()}

@@ -81,6 +81,9 @@ def test_events_land_in_place_however_late(spark, workdir):
         (jobs.stream_page_progress, jobs.stream_page_progress_view, ["s3_key", "pages_processed", "page_events"]),
     ):
         start(sources.event_stream(spark, inbox, 1), out + start.__name__, ck + start.__name__).awaitTermination()
+        # An update writes the one minute that it touches, whatever else the key has.
+        written = spark.read.parquet(out + start.__name__).groupBy("batch_id").count()
+        assert [r["count"] for r in written.collect()] == [1] * 6
         got = sorted(map(tuple, view(spark, out + start.__name__).select(columns).collect()))
         if start is jobs.stream_ledger:
             assert got == sorted(map(tuple, led.fold_ledger(events).select(columns).collect()))

@@ -18,7 +18,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quire.llm.text import SPACE, char_classes, map_texts, segments, split_words, token_starts
 
@@ -125,6 +126,18 @@ class PrefixCounter:
             out[a + 1 : b + 1] = out[a] + self._at_chars(text[a:b])[1:]
         return out
 
+    def every_prefix(self, text: str) -> np.ndarray:
+        """``prefixes`` with each whole special string as one token; one that the prefix cuts is ordinary text."""
+        pieces, _, after = segments([text], self.specials)
+        out, total = [np.zeros(1, np.int64)], 0
+        for piece, special in zip(pieces, after):
+            counts = total + self.prefixes(piece + special)
+            if special:
+                counts[-1] = counts[len(piece)] + 1
+            out.append(counts[1:])
+            total = counts[-1]
+        return np.concatenate(out)
+
     def _at_chars(self, word: str) -> np.ndarray:
         ends = np.cumsum([0, *(len(c.encode()) for c in word)])
         return np.array(self.word_prefixes(word.encode()))[ends]
@@ -197,3 +210,25 @@ def count_tokens(df: DataFrame, tokenizer_file: str, limit: int = 1024, key: str
 
     columns = "n_bytes bigint, n_tokens bigint, over_limit boolean, fit_chars bigint"
     return map_texts(df, [key], columns, make, (spec, char_classes().tobytes()))
+
+
+def store_prefix_counts(df: DataFrame, tokenizer_file: str, key: str = "doc_id") -> DataFrame:
+    """Per row of ``df`` (key, text): ``prefix_tokens``, whose entry i is the number of tokens of the first i characters.
+
+    Written once, this answers every later question of length, budget or
+    truncation without the tokenizer (``fitting_chars``). Null and empty texts have
+    the one entry 0. Rows are treated as by ``count_tokens``.
+    """
+    spec = Path(tokenizer_file).read_text(encoding="utf-8")
+
+    def make(state):
+        counter = _counter(*state)
+        return lambda texts: [[counter.every_prefix(t).astype(np.int32) for t in texts]]
+
+    return map_texts(df, [key], "prefix_tokens array<int>", make, (spec, char_classes().tobytes()))
+
+
+def fitting_chars(budget: int | Column, counts: str = "prefix_tokens") -> Column:
+    """Characters of the longest prefix with at most ``budget`` tokens (0 or more), from stored prefix counts."""
+    limit = budget if isinstance(budget, Column) else F.lit(budget)
+    return F.size(counts) - F.array_position(F.reverse(F.transform(counts, lambda n: n <= limit)), True)

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from quire.llm import lexicon
 from quire.llm.lexicon import compile_lexicon, encode_texts, look_up
 from quire.llm.text import char_classes
-from quire.llm.token_counts import PrefixCounter, count_tokens
+from quire.llm.token_counts import PrefixCounter, count_tokens, fitting_chars, store_prefix_counts
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PIECES = ["a", " ", "  ", "\n", "\t", "'", "'s", "'re", "'LL", "don't", "É", "漢字", "1", "23", "!", "...", "the ", "hello", " world", "<|endoftext|>", "😀", "Σ", "İ"]
@@ -51,6 +51,22 @@ def test_count_tokens_equals_the_tokenizer(spark):
     assert count_tokens(table(spark, texts).limit(0), path).count() == 0
 
 
+def test_stored_counts_answer_any_budget(spark):
+    path = os.path.join(FOLDER, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    texts = [t for t in odd_texts(60, 4) if len(t or "") < 1000] + ["hello <|endoftext|><|endoftext|> world <|endoftext"]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    stored = store_prefix_counts(rows, path)
+    got = stored.select("*", *[fitting_chars(b).alias(f"fit{b}") for b in (0, 3, 1000)]).collect()
+    assert len(got) == len(texts)
+    for row in got:
+        text = texts[row.doc_id] or ""
+        wanted = [len(library.encode(text[:i]).ids) for i in range(len(text) + 1)]
+        assert row.prefix_tokens == wanted, text
+        assert [row.fit0, row.fit3, row.fit1000] == [max(i for i, n in enumerate(wanted) if n <= b) for b in (0, 3, 1000)]
+    assert store_prefix_counts(rows.limit(0), path).count() == 0
+
+
 def test_encoding_equals_the_tokenizer(spark):
     path = os.path.join(FOLDER, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)

@@ -86,8 +86,10 @@ def shuffle_into_shards(df: DataFrame, out: str, shards: int = 8, seed: int = 0,
         if held:
             yield from shuffled(pa.Table.from_batches(held))
 
+    others = [F.col(f"`{c}`") for c in names if c not in (key, "text")]
+    order = F.xxhash64(key, "text", *([F.to_json(F.struct(*others))] if others else []))
     scattered = (
-        placed.select(*names, F.xxhash64(key, "text").alias("_order"), "_bucket")
+        placed.select(*names, order.alias("_order"), "_bucket")
         .repartitionById(buckets, "_bucket")
         .sortWithinPartitions("_bucket", key, "_order")
         .drop("_order")

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -7,7 +8,7 @@ import xxhash
 
 from quire.llm.components import connected_components
 from quire.llm.simhash import find_links, group_near_duplicates, link_sorted, plan_search
-from quire.llm.vectors import group_near_vectors, grow_tree, leaves_of
+from quire.llm.vectors import group_near_vectors, grow_tree, leaves_of, place_vectors
 
 
 def components(nodes, links):
@@ -108,5 +109,24 @@ def test_loose_groups_do_not_multiply_in_a_tree():
         x = draw.standard_normal((9000, 64))
         x[:3000] = x[0] / np.linalg.norm(x[0]) + np.sqrt((1 / cosine - 1) / 64) * x[:3000]
         x /= np.linalg.norm(x, axis=1, keepdims=True)
-        reached = list(leaves_of(grow_tree(x, 1.0, 0.95, draw), x))
+        reached = list(leaves_of(grow_tree(x, 1.0, 0.95, 3), x, 0.95, 3))
         assert len(reached) > 1 and sum(map(len, reached)) < 4 * len(x)
+
+
+def test_large_leaves_are_split_again(spark):
+    draw = np.random.default_rng(8)
+    x = draw.standard_normal((6000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    change = draw.standard_normal((1000, 64))
+    change -= (change * x[:1000]).sum(1, keepdims=True) * x[:1000]
+    change /= np.linalg.norm(change, axis=1, keepdims=True)
+    near = 0.952 * x[:1000] + np.sqrt(1 - 0.952**2) * change  # pairs only just similar enough
+    group = x[0] + 0.01 * draw.standard_normal((900, 64))
+    rows = [(i, v) for i, v in enumerate(np.vstack([x, near, group]).tolist())]
+    nodes = spark.createDataFrame(rows, "node bigint, v array<float>")
+    placed = {r.node: set(r.leaves) for r in place_vectors(nodes, 0.95, leaf=50, sample=200).collect()}
+    assert len(placed) == len(rows)
+    assert np.mean([bool(placed[i] & placed[6000 + i]) for i in range(1000)]) >= 0.99
+    held = Counter(leaf for i, leaves in placed.items() if 0 < i < 6000 for leaf in leaves)
+    assert max(held.values()) <= 600 and np.mean(list(held.values())) < 100
+    assert all(placed[7000] & placed[i] for i in range(7001, 7900))

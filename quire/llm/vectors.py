@@ -176,7 +176,7 @@ def _split_large(placed: DataFrame, nodes: DataFrame, similarity: float, leaf: i
                     yield pa.RecordBatch.from_arrays([node, pa.array(np.full(len(reached), inner))], ["node", "leaf"])
 
     last = placed.select("node", F.explode("leaves").alias("leaf"))
-    settled = last.limit(0)
+    settled = None
     while True:
         large = materialize(last.groupBy("leaf").count().where(F.col("count") > LARGE * leaf), "large-leaves")
         if large.isEmpty():
@@ -187,8 +187,11 @@ def _split_large(placed: DataFrame, nodes: DataFrame, similarity: float, leaf: i
         trees = materialize(trees.where(F.size("tree") > 1), "leaf-trees")
         # A merge join hands the rows of a leaf on together, so its tree is walked once for many vectors.
         split = inside.join(trees.hint("merge"), "leaf").select("node", "leaf", "v", "tree")
-        settled = settled.unionByName(last.join(trees, "leaf", "left_anti").select("node", "leaf"))
+        whole = last.join(trees, "leaf", "left_anti").select("node", "leaf")
+        settled = whole if settled is None else settled.unionByName(whole)
         last = materialize(split.mapInArrow(descend, "node bigint, leaf bigint"), "inner-leaves")
+    if settled is None:
+        return placed
     return materialize(settled.unionByName(last).groupBy("node").agg(F.collect_set("leaf").alias("leaves")), "leaves")
 
 

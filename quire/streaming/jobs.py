@@ -9,12 +9,8 @@ doubled output.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quire import schemas
 from quire.functions import messages as mf
@@ -26,8 +22,7 @@ from quire.operators.joins import broadcastable, materialize, restrict
 from quire.plans import ingest
 from quire.sources.objects import ObjectStore
 from quire.session import join_path, temporary_tables
-from quire.sources.files import make_folder
-from quire.store import STORED, Store
+from quire.store import Store
 from quire.streaming import sinks
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -71,64 +66,49 @@ def ingest_stream(
     new input too. ``objects`` is a table of stored objects or an ``ObjectStore``.
     """
     store = Store(spark, out_root)
-    messages = messages.withColumn("batch_id", F.lit(None).cast("bigint"))
     if retry:
-        messages = messages.unionByName(_returned_messages(store))
+        messages = messages.unionByName(_clock(messages))
 
     def handle(df: DataFrame, epoch: int) -> None:
         if store.epochs().get(checkpoint, -1) >= epoch:
             return
         with temporary_tables(spark):
-            delivered = materialize(df, "delivered")
-            # Messages that an unfinished batch gave back are given back again by the one that did its work.
-            delivered = delivered.where(F.col("batch_id").isNull() | store.committed(F.col("batch_id"))).drop("batch_id")
-            if delivered.isEmpty():
+            due, taken_up = _due_messages(store) if retry else (None, [])
+            if not taken_up and df.isEmpty():
                 return
+            delivered = materialize(df.unionByName(due) if taken_up else df, "delivered")
             batch = store.begin()
             ingest.ingest_messages(
                 batch, delivered, objects, snapshot, registry, None, limit_bytes,
                 wait_seconds=wait_seconds, unreachable=unreachable,
             )
-            batch.commit("messages", epochs={checkpoint: epoch})
+            batch.commit("messages", epochs={checkpoint: epoch}, taken_up=taken_up)
             if len(store.since_fold()) > FOLD_EVERY:
                 store.fold(snapshot)
 
     return _start(messages, checkpoint, handle, trigger)
 
 
-def _returned_messages(store: Store) -> DataFrame:
-    """Messages that the store's batches gave back, as a stream in which each appears when it is due.
+def _clock(messages: DataFrame) -> DataFrame:
+    """A stream without rows that still has something new every second, so that micro-batches run without new messages."""
+    ticks = messages.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return ticks.where(F.lit(False)).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in messages.schema))
 
-    Until then a message waits in the stream's state, under a timer.
-    """
-    _keep_state_on_disk(store.spark)
-    folder = join_path(store.root, "retries")
-    make_folder(store.spark, folder)
-    schema = f"{STORED['retries']}, batch_id bigint"
-    returned = store.spark.readStream.schema(schema).parquet(folder)
-    names = [n for n in returned.columns if n != "eligible_at"]
-    row = ", ".join(f"{n} {t}" for n, t in returned.dtypes if n != "eligible_at")
-
-    def wait(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            held = pd.DataFrame([state.get], columns=names)
-            state.remove()
-            yield held.assign(**{n: pd.to_datetime(held[n], unit="us", utc=True) for n in ("sent_at", "received_at")})
-            return
-        latest = max((r for pdf in pdfs for r in pdf.itertuples(index=False)), key=lambda r: (r.receive_count, r.batch_id))
-        # Times as numbers, which state holds without a time zone.
-        values = {n: getattr(latest, n) for n in names}
-        state.update(tuple(_micros(v) if n in ("sent_at", "received_at") else v for n, v in values.items()))
-        state.setTimeoutDuration(max(1, int(latest.eligible_at.timestamp() * 1000) - state.getCurrentProcessingTimeMs()))
-
-    held = row.replace("timestamp", "bigint")
-    return returned.groupBy("message_id").applyInPandasWithState(
-        wait, row, held, "append", GroupStateTimeout.ProcessingTimeTimeout
-    )
 
+def _due_messages(store: Store) -> tuple[DataFrame | None, list[int]]:
+    """Messages that the store's batches gave back and that are due by now, and the numbers of these batches.
 
-def _micros(time: pd.Timestamp) -> int | None:
-    return None if pd.isna(time) else time.value // 1000
+    All messages of a batch are due at the same time. One that a later batch gave
+    back again waits for that batch.
+    """
+    waiting = store.returned()
+    if not waiting:
+        return None, []
+    held = store.rows_of("retries", waiting)
+    due = [r[0] for r in held.where(F.col("eligible_at") <= ingest.run_time()).select("batch_id").distinct().collect()]
+    names = schemas.WORK_MESSAGES.names
+    latest = held.groupBy("message_id").agg(F.max_by(F.struct(*names, "batch_id"), F.struct("receive_count", "batch_id")).alias("m"))
+    return latest.where(F.col("m.batch_id").isin(due)).select(*(f"m.{n}" for n in names)), sorted(due)
 
 
 def ingest_stream_view(spark: SparkSession, out_root: str) -> DataFrame:

@@ -4,6 +4,7 @@ import shutil
 
 from quire import schemas
 from quire.operators import ledger as led
+from quire.store import Store
 from quire.streaming import jobs, sources
 from tests.conftest import sf
 
@@ -107,3 +108,29 @@ def test_json_message_files_stream_like_the_table(spark, workdir):
     assert len([p for p in q.recentProgress if p["numInputRows"]]) >= 2
     got = spark.read.schema(schemas.WORK_MESSAGES).parquet(out)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, table.collect()))
+
+
+def test_returned_messages_are_taken_up_once_when_due(spark, workdir):
+    store = Store(spark, workdir)
+
+    def give_back(rows, **facts):
+        batch = store.begin()
+        # Made-up messages: (id, next delivery, due).
+        values = ", ".join(f"('{m}', 'q', 'k', {n}, timestamp'2026-01-01', timestamp'{due}', timestamp'{due}')" for m, n, due in rows)
+        names = "message_id, queue, body, receive_count, sent_at, received_at, eligible_at"
+        batch.write("retries", spark.sql(f"SELECT * FROM VALUES {values} AS t({names})"))
+        batch.commit("messages", **facts)
+        return batch.id
+
+    def due():
+        rows, batches = jobs._due_messages(store)
+        return sorted((r["message_id"], r["receive_count"]) for r in rows.collect()) if batches else [], batches
+
+    assert due() == ([], [])
+    first = give_back([("a", 2, "2026-02-01"), ("b", 2, "2026-02-01")])
+    later = give_back([("b", 3, "2999-01-01")])
+    assert due() == ([("a", 2)], [first])
+    store.fold()
+    assert due() == ([("a", 2)], [first])
+    again = give_back([("a", 3, "2026-03-01")], taken_up=[first])
+    assert due() == ([("a", 3)], [again]) and store.returned() == [later, again]

@@ -121,6 +121,24 @@ def test_a_large_document_comes_in_bounded_batches(monkeypatch):
     assert rows[-1]["total_pages"] == 40 and rows[-1]["payload_bytes"] == len(data)
 
 
+def test_a_task_gets_objects_in_batches_of_bounded_size(spark, monkeypatch):
+    from quire.operators import pages
+
+    schema = pages.kernels.count_schema([])
+
+    def sizes(extra):
+        def run(batches):
+            for batch in batches:
+                yield pa.record_batch([pa.array([""]), pa.array([batch.nbytes]), pa.array([None], pa.string())], schema=schema)
+
+        return run, schema
+
+    monkeypatch.setattr(pages.kernels, "count_kernel", sizes)
+    objects = spark.range(0, 400, 1, 1).selectExpr("cast(id AS string) AS s3_key", "cast(repeat('x', 100000) AS binary) AS content")
+    got = [r["total_pages"] for r in pages.count_pages(objects).collect()]
+    assert sum(got) > 40_000_000 and max(got) < 2 * pages.BATCH_BYTES
+
+
 def shows(content: bytes, form: bytes = b"0 0 m") -> bytes:
     """A made-up one-page document with this content, which can draw a form as /X."""
     return pdfs.build({

@@ -112,6 +112,7 @@ def test_a_large_document_comes_in_bounded_batches(monkeypatch):
     from quire.functions import pages as kernels
 
     monkeypatch.setattr(kernels, "OUTPUT_BATCH_BYTES", 2000)
+    monkeypatch.setattr(kernels, "HELD_BYTES", 2000)
     data = pdfs.simple([f"page {i}" for i in range(40)])
     run, schema = kernels.split_kernel([], compress=False)
     batches = list(run(iter([pa.RecordBatch.from_pydict({"s3_key": ["a"], "content": [data]})])))

@@ -126,3 +126,11 @@ def test_part_borders_in_little_memory():
     borders = kern.PartBorders(pa.table({"lane": pa.array(lanes, pa.int32()), "part_seq": starts, "doc_id": docs, "page_number": numbers}))
     for order in (range(len(pages)), rng.sample(range(len(pages)), len(pages))):
         assert all(borders.find(*pages[i]) == sum(s <= i for s in starts) - 1 for i in order)
+
+
+def test_packing_makes_its_small_tables_without_python_workers(spark):
+    sizes = spark.range(200).selectExpr("'a' as doc_id", "id as page_number", "10L as est_bytes")
+    for block_bytes in (None, 150):
+        parts = pk.assign_parts(sizes, 50, block_bytes=block_bytes)
+        assert "ExistingRDD" not in parts._jdf.queryExecution().executedPlan().toString()
+        assert {(r["page_number"], r["part_seq"]) for r in parts.collect()} == {(n, n // 5) for n in range(200)}

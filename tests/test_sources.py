@@ -1,5 +1,8 @@
 import os
 
+from pyspark.sql import functions as F
+
+from quire.operators.pages import spread
 from quire.sources import read_inventory
 from quire.sources.objects import fetch_from_folder, read_object_folder
 from tests import pdfs
@@ -57,3 +60,18 @@ def test_store_names_its_objects_exactly(spark, workdir):
         assert read(absent) is None, absent
     listed = {r["s3_key"] for r in read_object_folder(spark, workdir, "docs").collect()}
     assert {"a+b.pdf", "e%20f.pdf", "50%off.pdf", "c d.pdf"} <= listed
+
+
+def test_objects_of_one_row_group_are_dealt_to_all_cores(spark, workdir):
+    path = os.path.join(workdir, "objects")
+    spark.range(400).selectExpr("cast(id as string) as s3_key", "cast(sha2(cast(id as string), 512) as binary) as content").coalesce(1).write.parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    try:
+        objects = spark.read.parquet(path)
+        assert objects.rdd.getNumPartitions() >= 4
+        held = spread(objects).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum(r["count"] for r in held) == 400
+    assert len(held) >= 4 and max(r["count"] for r in held) <= 100
